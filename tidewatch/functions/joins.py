@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (scaling policies, declared outages) hold one row per service or
+# incident. Above this many rows they are joined with a shuffle instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it under ``limit_rows``.
+
+    The count is a cheap job on a dimension table. A side above the limit is returned
+    unmarked so the planner (and adaptive execution, which sees the real size) picks a
+    shuffle join instead.
+    """
+    n = df.limit(limit_rows + 1).count()
+    return F.broadcast(df) if n <= limit_rows else df
