@@ -116,6 +116,10 @@ def _replay_group(pdf: pd.DataFrame, start: int) -> pd.DataFrame:
     actions = np.empty(n, dtype=object)
     count = start
     last_down = None
+    if n and "start_replicas" in pdf.columns and pd.notna(pdf["start_replicas"].iloc[0]):
+        count = int(pdf["start_replicas"].iloc[0])
+        first_down = pdf["start_last_down_us"].iloc[0]
+        last_down = None if pd.isna(first_down) else int(first_down)
     for i in range(n):
         d = int(desired[i])
         if d > count:
@@ -145,14 +149,23 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1) -> D
     Input columns: tick_id, ``key``, ``time_col``, desired, cooldown_s. Scale-ups
     apply at once; a scale-down applies only when no scale-down happened yet or at
     least cooldown_s seconds passed since the last one (a scale-up never restarts
-    the cooldown); otherwise the count is held. The count starts at ``start``.
+    the cooldown); otherwise the count is held. The count starts at ``start``, or,
+    when the input carries them, at ``start_replicas`` with the last scale-down at
+    ``start_last_down`` (the state left by an earlier replay).
     """
+    extra = []
+    if "start_replicas" in df.columns:
+        extra = [
+            F.col("start_replicas").cast("int").alias("start_replicas"),
+            F.unix_micros(F.col("start_last_down")).alias("start_last_down_us"),
+        ]
     prepared = df.select(
         F.col("tick_id").cast("bigint").alias("tick_id"),
         F.col(key).alias("key"),
         F.unix_micros(F.col(time_col)).alias("tick_us"),
         F.col("desired").cast("int").alias("desired"),
         (F.col("cooldown_s").cast("bigint") * F.lit(1_000_000)).alias("cooldown_us"),
+        *extra,
     )
     out = prepared.groupBy("key").applyInPandas(lambda pdf: _replay_group(pdf, start), REPLAY_SCHEMA)
     return out.select(

@@ -360,3 +360,32 @@ SELECT service, count(*) FILTER (WHERE p95_latency <= slo_p95_ms) AS windows_ok,
   quantile_cont(points / 60.0, 0.99) FILTER (WHERE p95_latency <= slo_p95_ms) AS p99_rps
 FROM w GROUP BY service
 """
+
+STREAM_INGEST_SQL = POINT_UPSERT_SQL
+
+STREAM_TUMBLING_METRICS_SQL = NORMALIZE_SQL + """, up AS (
+  SELECT service, time, endpoint, method, status, host,
+    arg_max(latency, entry_id) AS latency, arg_max(count, entry_id) AS count, arg_max(bytes, entry_id) AS bytes
+  FROM points GROUP BY service, time, endpoint, method, status, host
+), w AS (
+  SELECT service, make_timestamp((epoch_us(time) // 1000000) * 1000000 + 1000000) AS window_end,
+    count(latency) AS n, avg(latency) AS latency, sum(bytes) AS byt, sum(count) AS req,
+    sum(count) FILTER (WHERE status LIKE '4%' OR status LIKE '5%') AS err
+  FROM up GROUP BY ALL
+)
+SELECT service, window_end, n / 1.0 AS rps, latency,
+  coalesce(100.0 * err / req, 0.0) AS error_rate, coalesce(byt / 1.0 / 1024.0, 0.0) AS throughput
+FROM w
+"""
+
+STREAM_SLIDING_LOAD_SQL = NORMALIZE_SQL + """, up AS (
+  SELECT service, time, endpoint, method, status, host, arg_max(latency, entry_id) AS latency
+  FROM points GROUP BY service, time, endpoint, method, status, host
+), copies AS (
+  SELECT service, latency,
+    make_timestamp((epoch_us(time) // 10000000) * 10000000 + k * 10000000) AS window_end
+  FROM up, (SELECT unnest([1, 2, 3]) AS k)
+)
+SELECT service, window_end, count(*) AS requests, count(*) / 30.0 AS rps, avg(latency) AS latency
+FROM copies GROUP BY service, window_end
+"""
