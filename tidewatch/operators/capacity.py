@@ -237,3 +237,56 @@ def ratio_replicas(ticks: DataFrame, policy: DataFrame) -> DataFrame:
         metric.alias("metric"),
         F.greatest(F.col("min_replicas"), F.least(raw, F.col("max_replicas"))).alias("desired"),
     )
+
+
+STATE_STABLE = "STABLE"
+STATE_UP = "SCALING_UP"
+STATE_DOWN = "SCALING_DOWN"
+STATE_PANIC = "PANIC"
+
+STATES_SCHEMA = T.StructType([
+    T.StructField("tick_id", T.LongType()),
+    T.StructField("state", T.StringType()),
+])
+
+
+def _states_group(pdf: pd.DataFrame, up_cool_us: int) -> pd.DataFrame:
+    pdf = pdf.sort_values(["tick_us", "tick_id"], kind="stable")
+    n = len(pdf)
+    out = np.empty(n, dtype=object)
+    last_up = None
+    last_down = None
+    t = pdf["tick_us"].to_numpy()
+    panic = pdf["panic"].to_numpy()
+    want_up = pdf["want_up"].to_numpy()
+    want_down = pdf["want_down"].to_numpy()
+    down_cool = pdf["down_cooldown_us"].to_numpy()
+    for i in range(n):
+        if panic[i]:
+            out[i], last_up = STATE_PANIC, t[i]
+        elif want_up[i] and (last_up is None or t[i] - last_up >= up_cool_us):
+            out[i], last_up = STATE_UP, t[i]
+        elif want_down[i] and (last_down is None or t[i] - last_down >= down_cool[i]):
+            out[i], last_down = STATE_DOWN, t[i]
+        else:
+            out[i] = STATE_STABLE
+    return pd.DataFrame({"tick_id": pdf["tick_id"].to_numpy(), "state": out})
+
+
+def scaling_states(ticks: DataFrame, key: str, up_cooldown_s: int) -> DataFrame:
+    """STABLE, SCALING_UP, SCALING_DOWN or PANIC per tick, folded per ``key`` in time order.
+
+    Input columns: tick_id, ``key``, tick_at, panic, want_up, want_down, cooldown_s
+    (the scale-down cooldown). PANIC fires at once and counts as a scale-up; a
+    scale-up needs ``up_cooldown_s`` since the previous one, a scale-down
+    cooldown_s since the previous scale-down.
+    """
+    prepared = ticks.select(
+        "tick_id", F.col(key).alias("key"), F.unix_micros("tick_at").alias("tick_us"),
+        F.coalesce("panic", F.lit(False)).alias("panic"),
+        F.coalesce("want_up", F.lit(False)).alias("want_up"),
+        F.coalesce("want_down", F.lit(False)).alias("want_down"),
+        (F.col("cooldown_s").cast("bigint") * F.lit(1_000_000)).alias("down_cooldown_us"),
+    )
+    cool = int(up_cooldown_s) * 1_000_000
+    return prepared.groupBy("key").applyInPandas(lambda pdf: _states_group(pdf, cool), STATES_SCHEMA)

@@ -213,3 +213,67 @@ SELECT tick_id, deployment, tick_at, window_rps / replicas_running AS metric,
            p.max_replicas)) AS desired
 FROM ticks t JOIN scaling_policy p ON t.service = p.service
 """
+
+
+def scaling_states(spark: SparkSession, tables_dir: str, up_threshold: float = 80.0, down_threshold: float = 30.0,
+                   up_cooldown_s: int = 30, slo_window_s: int = 60) -> DataFrame:
+    """Scaling state per tick with separate up and down thresholds and cooldowns.
+
+    Utilisation comes from the tick's rate and running replicas; PANIC fires when the
+    service's p95 latency objective is breached in the minute of the tick (from the
+    metric store) or when the previous tick's rate missed this tick's demand by more
+    than the service's tolerance. Up needs utilisation above ``up_threshold`` and
+    ``up_cooldown_s`` since the last scale-up; down needs utilisation below
+    ``down_threshold`` with more than the minimum replicas running and the policy
+    cooldown since the last scale-down.
+    """
+    from tidewatch.plans.monitor import _slo_windows
+    from tidewatch.functions.columns import bucket_start
+    from tidewatch.functions.joins import broadcast_if_small
+
+    d = decisions(spark, tables_dir)
+    breaches = _slo_windows(spark, tables_dir, slo_window_s).where(F.col("p95_latency") > F.col("slo_p95_ms")).select(
+        "service", F.col("window_start").alias("_minute"), F.lit(True).alias("slo_breach")
+    )
+    r = F.col("replicas_running")
+    util = F.when(r.isNull() | (r * F.col("capacity_rps") == 0), F.lit(None).cast("double")).otherwise(
+        F.lit(100.0) * F.col("demand") / (r * F.col("capacity_rps"))
+    )
+    rows = d.withColumn("_minute", bucket_start("tick_at", slo_window_s)).join(
+        broadcast_if_small(breaches.cache()), ["service", "_minute"], "left"
+    ).select(
+        "tick_id", "deployment", "service", "tick_at", "cooldown_s", "min_replicas", r.alias("replicas_running"),
+        util.alias("utilisation"),
+        F.coalesce("slo_breach", F.lit(False)).alias("slo_breach"),
+        F.col("is_anomaly").alias("forecast_miss"),
+    )
+    flagged = rows.select(
+        "*",
+        (F.col("slo_breach") | F.col("forecast_miss")).alias("panic"),
+        (F.col("utilisation") > up_threshold).alias("want_up"),
+        ((F.col("utilisation") < down_threshold) & (F.col("replicas_running") > F.col("min_replicas"))).alias("want_down"),
+    )
+    states = cap.scaling_states(flagged, "deployment", up_cooldown_s)
+    return flagged.join(states, "tick_id").select(
+        "tick_id", "deployment", "service", "tick_at", "utilisation", "slo_breach", "forecast_miss", "state"
+    )
+
+DAILY_CAPACITY_REVIEW_SQL = (
+    "WITH h AS (" + CLUSTER_HEALTH_SQL.replace("SELECT tick_id, deployment, tick_at, utilisation",
+                                               "SELECT tick_id, deployment, service, tick_at, utilisation")
+    + "), s AS (" + SCALING_DECISIONS_SQL + """),
+dep AS (SELECT DISTINCT deployment, service FROM controller_ticks),
+u AS (
+  SELECT service, CAST(tick_at AS DATE) AS date, 1 AS is_h, CAST(status = 'OVERLOAD (SCALING UP)' AS INTEGER) AS ov,
+         utilisation, 0 AS up, 0 AS down, CAST(NULL AS INTEGER) AS rep
+  FROM h
+  UNION ALL
+  SELECT dep.service, CAST(s.tick_at AS DATE), 0, 0, NULL, CAST(action = 'up' AS INTEGER),
+         CAST(action = 'down' AS INTEGER), replicas
+  FROM s JOIN dep ON s.deployment = dep.deployment
+)
+SELECT service, date, CAST(sum(is_h) AS BIGINT) AS ticks, CAST(sum(ov) AS BIGINT) AS overload_ticks,
+  avg(utilisation) AS mean_utilisation, CAST(sum(up) AS BIGINT) AS scale_ups, CAST(sum(down) AS BIGINT) AS scale_downs,
+  max(rep) AS peak_replicas
+FROM u GROUP BY service, date
+""")

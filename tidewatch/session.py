@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewatch") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewatch",
+                  driver_memory: str = "12g") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     The jobs are written for UTC; adaptive execution is left on so that Spark can
@@ -19,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
