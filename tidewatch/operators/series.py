@@ -53,9 +53,11 @@ def dense_series(
     us = F.unix_micros(F.col(ts))
     idx = ((us - F.pmod(us, wus)) / wus).cast("bigint")
 
+    # The per-bucket aggregate feeds both the axis bounds and the join; it is cached
+    # (it is small: one row per key and non-empty bucket) so the raw rows are scanned once.
     agg = df.withColumn("idx", idx).groupBy(*keys, "idx").agg(
         F.count(F.lit(1)).alias("_rows"), *[c.alias(n) for n, c in aggs.items()]
-    )
+    ).cache()
     bounds = agg.groupBy(*keys).agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
     chunks = bounds.select(
         *keys, "_lo", "_hi",

@@ -9,7 +9,10 @@ the Python process, so the scoring, inspection and planning jobs reuse them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +35,7 @@ FAMILIES = {
 }
 
 _FITTED: dict = {}
+_LOCK = threading.Lock()
 
 
 class Fitted:
@@ -61,18 +65,67 @@ def _validation_flag(train: DataFrame, share: float = 0.2) -> DataFrame:
     ).drop("_k")
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _fingerprint(spark: SparkSession, tables_dir: str, family: str, width_s: int, fraction: float) -> str:
+    """Identity of a fit: the access table's files (names, sizes, times), family, width, split and preset."""
+    fs, p = _hadoop_fs(spark, f"{tables_dir.rstrip('/')}/access_log.parquet")
+    files = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+    parts = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files)
+    preset = FAMILIES[family][2]
+    text = "|".join([*parts, family, str(width_s), str(fraction), repr(preset)])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _model_dir(spark: SparkSession, tables_dir: str, family: str, width_s: int, fraction: float) -> str:
+    return f"{shared_dir(spark)}/model-store/{_fingerprint(spark, tables_dir, family, width_s, fraction)}"
+
+
+def _load_models(spark: SparkSession, path: str) -> tuple[dict, dict] | None:
+    fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    if not fs.exists(p):
+        return None
+    index = spark.read.json(f"{path}/index").collect()
+    models = {r.site: PipelineModel.load(f"{path}/site={r.site}") for r in index}
+    used = {r.site: int(r.trees_used) for r in index if r.trees_used is not None}
+    return models, used
+
+
+def _save_models(spark: SparkSession, path: str, models: dict, used: dict | None) -> None:
+    for site, model in models.items():
+        model.write().overwrite().save(f"{path}/site={site}")
+    rows = [(site, (used or {}).get(site)) for site in sorted(models)]
+    spark.createDataFrame(rows, "site string, trees_used int").coalesce(1).write.mode("overwrite").json(f"{path}/index")
+    fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def fitted(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60, fraction: float = 0.8) -> Fitted:
-    """Fit (or reuse) one model per site for a family: 'residual', 'direct' or 'early_stop'."""
+    """Fit (or reuse) one model per site for a family: 'residual', 'direct' or 'early_stop'.
+
+    Fits are kept in the process and stored under the shared folder keyed by the
+    access table's files and the fit settings, so later runs load them instead of
+    training again.
+    """
     key = (tables_dir, family, width_s, fraction)
-    if key in _FITTED:
-        return _FITTED[key]
+    with _LOCK:
+        if key in _FITTED:
+            return _FITTED[key]
     features, label, preset = FAMILIES[family]
     table = feature_table(spark, tables_dir, family, width_s, fraction)
     train = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test")
-    trees_used = None
-    if preset.patience is None:
-        models = fc.fit_per_key(train, "site", features, label, preset)
+    store = _model_dir(spark, tables_dir, family, width_s, fraction)
+    loaded = _load_models(spark, store)
+    if loaded is not None:
+        models, trees_used = loaded
+    elif preset.patience is None:
+        models, trees_used = fc.fit_per_key(train, "site", features, label, preset), None
+        _save_models(spark, store, models, None)
     else:
         flagged = _validation_flag(train).checkpoint(eager=True)
         fit_rows = flagged.where(~F.col("is_validation"))
@@ -84,8 +137,10 @@ def fitted(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60,
             watch = val if val.limit(1).count() > 0 else fit_rows.where(F.col("site") == site)
             trees_used[site] = fc.best_rounds(model, watch, preset.patience)
         models = fc.fit_per_key(fit_rows, "site", features, label, preset, trees=trees_used)
+        _save_models(spark, store, models, trees_used)
     result = Fitted(models, train, test, trees_used)
-    _FITTED[key] = result
+    with _LOCK:
+        _FITTED[key] = result
     return result
 
 
@@ -228,12 +283,13 @@ def _scored_counts(f: Fitted, family: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str, widths_min: tuple[int, ...] = (1, 5, 15)) -> DataFrame:
     """Direct, early-stopped and residual models at 1, 5 and 15 minutes, scored on counts per site."""
+    grid = [(family, m) for family in ("direct", "early_stop", "residual") for m in widths_min]
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        fits = list(pool.map(lambda c: fitted(spark, tables_dir, c[0], c[1] * 60), grid))
     parts = []
-    for family in ("direct", "early_stop", "residual"):
-        for m in widths_min:
-            f = fitted(spark, tables_dir, family, m * 60)
-            metrics = feat.regression_metrics(_scored_counts(f, family), ["site"], "actual", "predicted")
-            parts.append(metrics.select(F.lit(family).alias("family"), F.lit(m).cast("int").alias("width_min"), "*"))
+    for (family, m), f in zip(grid, fits):
+        metrics = feat.regression_metrics(_scored_counts(f, family), ["site"], "actual", "predicted")
+        parts.append(metrics.select(F.lit(family).alias("family"), F.lit(m).cast("int").alias("width_min"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

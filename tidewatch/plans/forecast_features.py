@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from tidewatch.operators import features as feat
 from tidewatch.operators import series
 from tidewatch.plans.access import access_log, chronological_split_rows
+from tidewatch.session import shared_dir
 
 KEYS = ["site"]
 
 
 def rate_series(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
-    return series.request_rate(access_log(spark, tables_dir), width_s)
+    """Dense request-rate series per site, written once to the shared checkpoint folder.
+
+    The feature jobs read it several times (values, blocks, lags); the checkpoint
+    makes them read the small bucketed table instead of re-aggregating raw rows.
+    """
+    shared_dir(spark)
+    return series.request_rate(access_log(spark, tables_dir), width_s).checkpoint(eager=True)
 
 
 def split_rate_series(spark: SparkSession, tables_dir: str, width_s: int = 60, fraction: float = 0.8) -> DataFrame:
