@@ -17,6 +17,9 @@ CASES = {
     "cluster_health": (capacity.cluster_health, capacity.CLUSTER_HEALTH_SQL),
     "replicas_ratio": (capacity.replicas_ratio, capacity.REPLICAS_RATIO_SQL),
     "endpoint_replica_plan": (traffic.endpoint_replica_plan, traffic.ENDPOINT_REPLICA_PLAN_SQL),
+    "host_traffic_share": (traffic.host_traffic_share, traffic.HOST_TRAFFIC_SHARE_SQL),
+    "status_mix_hourly": (traffic.status_mix_hourly, traffic.STATUS_MIX_HOURLY_SQL),
+    "daily_capacity_review": (capacity.daily_capacity_review, capacity.DAILY_CAPACITY_REVIEW_SQL),
     "access_log_scan": (access.access_log_scan, access.ACCESS_LOG_SCAN_SQL),
     "table_profile": (access.table_profile, access.TABLE_PROFILE_SQL),
     "value_domain": (access.value_domain, access.VALUE_DOMAIN_SQL),

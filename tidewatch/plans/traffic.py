@@ -196,3 +196,69 @@ SELECT site, endpoint, timestamp, demand, forecast,
   greatest(min_replicas, least(CASE WHEN is_anomaly THEN reactive ELSE proactive END, max_replicas)) AS desired
 FROM rules
 """
+
+
+def host_traffic_share(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """Per site and UTC day, the ``top_n`` client hosts by requests with their share of the day.
+
+    Host names are compared case-insensitively (logs carry the same host in upper and
+    lower case). Counts are partially aggregated before the shuffle and the rank
+    filter becomes a per-task group limit, so a relay host sending a large share of
+    all requests costs no more than any other.
+    """
+    from tidewatch.functions.columns import utc_date
+
+    log = access_log(spark, tables_dir)
+    per_host = log.groupBy("site", utc_date("timestamp").alias("date"), F.lower("host").alias("host")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    day = Window.partitionBy("site", "date")
+    ranked = per_host.withColumn(
+        "rank", F.row_number().over(day.orderBy(F.col("requests").desc(), F.col("host"))).cast("int")
+    ).withColumn("share", F.col("requests") / F.sum("requests").over(day))
+    return ranked.where(F.col("rank") <= top_n).select("site", "date", "rank", "host", "requests", "share")
+
+
+def status_mix_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC hour: requests and the percentage of 2xx/1xx, 3xx, 4xx and 5xx answers."""
+    from tidewatch.functions.columns import bucket_start
+
+    log = access_log(spark, tables_dir)
+    s = F.col("status")
+    agg = log.groupBy("site", bucket_start("timestamp", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(s < 300).alias("_ok"),
+        F.count_if((s >= 300) & (s < 400)).alias("_redirect"),
+        F.count_if((s >= 400) & (s < 500)).alias("_client"),
+        F.count_if(s >= 500).alias("_server"),
+    )
+    def pct(c: str):
+        return F.lit(100.0) * F.col(c) / F.col("requests")
+
+    return agg.select(
+        "site", "hour_start", "requests",
+        pct("_ok").alias("ok_pct"), pct("_redirect").alias("redirect_pct"),
+        pct("_client").alias("client_error_pct"), pct("_server").alias("server_error_pct"),
+    )
+
+
+HOST_TRAFFIC_SHARE_SQL = """
+WITH h AS (
+  SELECT site, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS date, lower(host) AS host, count(*) AS requests
+  FROM access_log GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site, date ORDER BY requests DESC, host) AS INTEGER) AS rank,
+         requests / sum(requests) OVER (PARTITION BY site, date) AS share
+  FROM h
+)
+SELECT site, date, rank, host, requests, share FROM r WHERE rank <= 10
+"""
+
+STATUS_MIX_HOURLY_SQL = """
+SELECT site, make_timestamp((epoch_us(timestamp) // 3600000000) * 3600000000) AS hour_start, count(*) AS requests,
+  100.0 * count(*) FILTER (WHERE status < 300) / count(*) AS ok_pct,
+  100.0 * count(*) FILTER (WHERE status >= 300 AND status < 400) / count(*) AS redirect_pct,
+  100.0 * count(*) FILTER (WHERE status >= 400 AND status < 500) / count(*) AS client_error_pct,
+  100.0 * count(*) FILTER (WHERE status >= 500) / count(*) AS server_error_pct
+FROM access_log GROUP BY ALL
+"""
