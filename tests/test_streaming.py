@@ -45,3 +45,47 @@ def test_windows_equal_batch(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
     per_point = got.agg(F.sum("requests")).first()[0]
     assert per_point == 3 * pts.count()
+
+
+def _bursty(spark, n_files):
+    # Made-up messages: bursts of load separated by silent minutes, delivered in several files.
+    t0 = 1709251200
+    rows, eid = [], 0
+    for burst in range(n_files):
+        start = t0 + burst * 400
+        for i in range(60 + 40 * burst):
+            eid += 1
+            ts = start + i * (0.25 if burst % 2 == 0 else 1.5)
+            payload = f'{{"host": "h{eid % 5}", "request": "GET /x{eid % 3} HTTP/1.0", "timestamp": "{ts:.3f}", "latency": "{eid % 90}"}}'
+            rows.append((eid, "svc", dt.datetime.fromtimestamp(int(ts), UTC), payload))
+    return rows
+
+
+def test_stream_scaling_equals_batch_replay(spark, scratch):
+    from tidewatch.operators import capacity as cap
+
+    tables = os.path.join(scratch, "tables")
+    rows = _bursty(spark, 4)
+    cut = len(rows) // 3
+    for part in (rows[:cut], rows[cut: 2 * cut], rows[2 * cut:]):
+        spark.createDataFrame(part, REQUEST_EVENTS).write.mode("append").parquet(os.path.join(tables, "request_events.parquet"))
+    policy = spark.createDataFrame([("svc", 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30)],
+                                   "service string, capacity_rps double, scale_buffer double, deviation_tolerance double, "
+                                   "min_replicas int, max_replicas int, cooldown_s int, slo_p95_ms double, "
+                                   "decision_period_s int, window_s int")
+    policy.write.parquet(os.path.join(tables, "scaling_policy.parquet"))
+    got = live.stream_scaling(spark, tables, os.path.join(scratch, "scaling"))
+
+    windows = live.sliding_load_batch(live.all_points(spark, tables))
+    span = windows.groupBy("service").agg(F.min("window_end").alias("a"), F.max("window_end").alias("b"))
+    ticks = span.select("service", F.explode(F.sequence("a", "b", F.expr("INTERVAL 10 SECONDS"))).alias("tick_at"))
+    rows_b = ticks.join(windows.select("service", F.col("window_end").alias("tick_at"), "rps"), ["service", "tick_at"], "left")
+    rows_b = rows_b.withColumn("demand", F.coalesce("rps", F.lit(0.0))).withColumn("forecast", F.col("demand"))
+    rows_b = cap.with_desired(rows_b.join(policy, "service")).withColumn("tick_id", F.unix_micros("tick_at"))
+    replay = cap.replay_cooldown(rows_b.select("tick_id", "service", "tick_at", "desired", "cooldown_s"), "service", "tick_at")
+    expected = replay.join(rows_b.select("service", "tick_at", "demand"), ["service", "tick_at"])
+    cols = ["service", "tick_at", "demand", "desired", "replicas", "action"]
+    a = sorted(tuple(r) for r in got.select(*cols).collect())
+    b = sorted(tuple(r) for r in expected.select(*cols).collect())
+    assert len(a) == len(b) and a == b
+    assert {r[5] for r in a} >= {"up", "down"}
