@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import utc_date
+from tidewatch.functions.columns import bucket_start, utc_date
+from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import capacity as cap
+from tidewatch.plans.monitor import slo_windows
 from tidewatch.session import ensure_utc
 from tidewatch.sources.tables import read_table
 
@@ -227,12 +229,8 @@ def scaling_states(spark: SparkSession, tables_dir: str, up_threshold: float = 8
     ``down_threshold`` with more than the minimum replicas running and the policy
     cooldown since the last scale-down.
     """
-    from tidewatch.plans.monitor import _slo_windows
-    from tidewatch.functions.columns import bucket_start
-    from tidewatch.functions.joins import broadcast_if_small
-
     d = decisions(spark, tables_dir)
-    breaches = _slo_windows(spark, tables_dir, slo_window_s).where(F.col("p95_latency") > F.col("slo_p95_ms")).select(
+    breaches = slo_windows(spark, tables_dir, slo_window_s).where(F.col("p95_latency") > F.col("slo_p95_ms")).select(
         "service", F.col("window_start").alias("_minute"), F.lit(True).alias("slo_breach")
     )
     r = F.col("replicas_running")

@@ -329,12 +329,12 @@ def training_run(spark: SparkSession, tables_dir: str, model_version: str = "1.0
         if differing:
             raise RuntimeError(f"reloaded model of {site} scores differently")
     record.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
-    with open_text(spark, f"{out}/run.json") as fh:
+    with HadoopTextFile(spark, f"{out}/run.json") as fh:
         fh.write(json.dumps({"model_version": model_version, "trained_at": trained_at, "sites": sorted(f.models)}))
     return spark.read.schema(record.schema).json(f"{out}/metrics").select(*record.columns)
 
 
-class open_text:
+class HadoopTextFile:
     """Write a small text file next to the models through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):

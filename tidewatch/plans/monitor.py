@@ -167,7 +167,8 @@ def policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scaling_policy")
 
 
-def _slo_windows(spark: SparkSession, tables_dir: str, width_s: int) -> DataFrame:
+def slo_windows(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
+    """Per service with an objective and per non-empty window: latency points, exact p95 and the objective."""
     pol = policy(spark, tables_dir).where(F.col("slo_p95_ms").isNotNull()).select(
         F.col("service").alias("bucket"), "slo_p95_ms"
     )
@@ -178,7 +179,7 @@ def _slo_windows(spark: SparkSession, tables_dir: str, width_s: int) -> DataFram
 
 def slo_breach(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
     """Windows whose exact p95 latency exceeds the service's objective."""
-    w = _slo_windows(spark, tables_dir, width_s)
+    w = slo_windows(spark, tables_dir, width_s)
     return w.where(F.col("p95_latency") > F.col("slo_p95_ms")).select(
         "service", "window_start", "points", "p95_latency", "slo_p95_ms"
     )
@@ -186,7 +187,7 @@ def slo_breach(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataF
 
 def capacity_estimate(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
     """Per service: the smallest throughput among windows meeting the objective, and its p95 and p99."""
-    w = _slo_windows(spark, tables_dir, width_s)
+    w = slo_windows(spark, tables_dir, width_s)
     ok = F.col("p95_latency") <= F.col("slo_p95_ms")
     rps = F.when(ok, F.col("points") / F.lit(float(width_s)))
     return w.groupBy("service").agg(

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import live_endpoint
+from tidewatch.functions.columns import bucket_start, live_endpoint, utc_date
 from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import capacity as cap
 from tidewatch.operators import series
@@ -206,8 +206,6 @@ def host_traffic_share(spark: SparkSession, tables_dir: str, top_n: int = 10) ->
     filter becomes a per-task group limit, so a relay host sending a large share of
     all requests costs no more than any other.
     """
-    from tidewatch.functions.columns import utc_date
-
     log = access_log(spark, tables_dir)
     per_host = log.groupBy("site", utc_date("timestamp").alias("date"), F.lower("host").alias("host")).agg(
         F.count(F.lit(1)).alias("requests")
@@ -221,8 +219,6 @@ def host_traffic_share(spark: SparkSession, tables_dir: str, top_n: int = 10) ->
 
 def status_mix_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and UTC hour: requests and the percentage of 2xx/1xx, 3xx, 4xx and 5xx answers."""
-    from tidewatch.functions.columns import bucket_start
-
     log = access_log(spark, tables_dir)
     s = F.col("status")
     agg = log.groupBy("site", bucket_start("timestamp", 3600).alias("hour_start")).agg(
