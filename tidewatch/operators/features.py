@@ -32,12 +32,6 @@ def _w(keys: list[str], order: str = "pos") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def previous(col: str, n: int, keys: list[str]) -> list[Column]:
-    """[x[t-1], ..., x[t-n]] as doubles, NULL where the bucket does not exist."""
-    w = _w(keys)
-    return [F.lag(F.col(col), k).over(w).cast("double") for k in range(1, n + 1)]
-
-
 def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str, float],
               block: int = EWMA_BLOCK) -> DataFrame:
     """Exponential averages of past values only: e[0] NULL, e[1] = y[0], e[t] = (1-a) e[t-1] + a y[t-1].
@@ -105,31 +99,47 @@ def with_baseline(rate: DataFrame, keys: list[str], value: str = "request_rate")
     return e.withColumn("baseline", baseline).withColumn("residual", F.col(value) - F.col("baseline"))
 
 
-def rolling_columns(col: str, keys: list[str], sizes=(3, 5), stats=("mean", "std", "max", "min")) -> dict[str, Column]:
-    """Statistics of the n buckets before each bucket (never the bucket itself); NULL unless all n exist."""
-    prev = previous(col, max(sizes), keys)
-    fns = {"mean": mean_of, "std": sample_std, "max": max_of, "min": min_of}
-    out = {}
+def with_previous(df: DataFrame, col: str, n: int, keys: list[str], prefix: str) -> DataFrame:
+    """Add ``{prefix}1`` .. ``{prefix}n``: the value 1..n buckets earlier as doubles (NULL where missing).
+
+    Later stages refer to these columns by name, which keeps every expression small
+    (the optimizer never sees one lag expression copied into many formulas).
+    """
+    w = _w(keys)
+    return df.select("*", *[F.lag(F.col(col), k).over(w).cast("double").alias(f"{prefix}{k}") for k in range(1, n + 1)])
+
+
+ROLL_FUNCTIONS = {"mean": mean_of, "std": sample_std, "max": max_of, "min": min_of}
+
+
+def with_rolling(df: DataFrame, prefix: str, sizes=(3, 5), stats=("mean", "std", "max", "min")) -> DataFrame:
+    """Statistics of the n previous buckets from the ``prefix`` lag columns; NULL unless all n exist."""
+    cols = []
     for n in sizes:
+        values = [F.col(f"{prefix}{k}") for k in range(1, n + 1)]
         for s in stats:
-            out[f"roll_{s}_{n}"] = fns[s](prev[:n])
-    return out
-
-
-def dynamics_columns(col: str, keys: list[str], roll: dict[str, Column]) -> dict[str, Column]:
-    """Differences of the previous buckets, acceleration, burst strength and range expansion."""
-    x1, x2, x3 = previous(col, 3, keys)
-    diff_1 = x1 - x2
-    diff_2 = x1 - x3
-    abs_diff_1 = F.abs(diff_1)
-    return {
-        "diff_1": diff_1,
-        "diff_2": diff_2,
-        "acceleration": diff_1 - diff_2,
-        "abs_diff_1": abs_diff_1,
-        "burst_strength": abs_diff_1 / (roll["roll_std_3"] + F.lit(EPS_STRENGTH)),
-        "range_expand": roll["roll_max_5"] - roll["roll_min_5"],
-    }
+            cols.append(ROLL_FUNCTIONS[s](values).alias(f"roll_{s}_{n}"))
+    return df.select("*", *cols)
+
+
+DYNAMICS = ["diff_1", "diff_2", "acceleration", "abs_diff_1", "burst_strength", "range_expand"]
+
+
+def with_dynamics(df: DataFrame, prefix: str) -> DataFrame:
+    """Differences of the previous buckets, acceleration, burst strength and range expansion.
+
+    Needs the ``prefix`` lag columns 1..3 and roll_std_3, roll_max_5, roll_min_5.
+    """
+    p1, p2, p3 = (F.col(f"{prefix}{k}") for k in (1, 2, 3))
+    step1 = df.select("*", (p1 - p2).alias("diff_1"), (p1 - p3).alias("diff_2"))
+    step2 = step1.select(
+        "*", (F.col("diff_1") - F.col("diff_2")).alias("acceleration"), F.abs("diff_1").alias("abs_diff_1")
+    )
+    return step2.select(
+        "*",
+        (F.col("abs_diff_1") / (F.col("roll_std_3") + F.lit(EPS_STRENGTH))).alias("burst_strength"),
+        (F.col("roll_max_5") - F.col("roll_min_5")).alias("range_expand"),
+    )
 
 
 RESIDUAL_FEATURES = [
@@ -151,14 +161,15 @@ def residual_features(rate: DataFrame, keys: list[str], value: str = "request_ra
     Rows with any missing feature are dropped, which removes each key's first 6 buckets.
     """
     base = with_baseline(rate, keys, value)
-    prev = previous("residual", 5, keys)
-    roll = rolling_columns("residual", keys, stats=("std", "max", "min"))
-    dyn = dynamics_columns("residual", keys, roll)
-    cols = {
-        "lag_1": prev[0], "lag_2": prev[1], "lag_3": prev[2], "lag_5": prev[4],
-        **roll, **dyn,
-    }
-    out = base.select(*base.columns, *[c.alias(n) for n, c in cols.items()])
+    staged = with_previous(base, "residual", 5, keys, "_r")
+    staged = with_rolling(staged, "_r", stats=("std", "max", "min"))
+    staged = with_dynamics(staged, "_r")
+    out = staged.select(
+        *base.columns,
+        *[F.col(f"_r{k}").alias(f"lag_{k}") for k in (1, 2, 3, 5)],
+        *[c for c in RESIDUAL_FEATURES if c.startswith("roll_")],
+        *DYNAMICS,
+    )
     return out.dropna(subset=["baseline", "residual", *RESIDUAL_FEATURES])
 
 
@@ -167,22 +178,21 @@ def direct_features(rate: DataFrame, keys: list[str], value: str = "request_rate
 
     Rows with any missing feature are dropped, which removes each key's first 10 buckets.
     """
-    prev = previous(value, 10, keys)
-    roll = rolling_columns(value, keys, stats=("mean", "std", "max"))
-    x1, x2 = prev[0], prev[1]
+    staged = with_previous(rate, value, 10, keys, "_y")
+    staged = with_rolling(staged, "_y", stats=("mean", "std", "max"))
     hour = F.hour("timestamp")
     angle = F.lit(2 * math.pi) * hour / F.lit(24.0)
-    cols = {
-        "lag_1": prev[0], "lag_2": prev[1], "lag_3": prev[2], "lag_5": prev[4], "lag_10": prev[9],
-        **roll,
-        "diff_1": x1 - x2,
-        "abs_diff_1": F.abs(x1 - x2),
-        "hour": hour.cast("int"),
-        "minute": F.minute("timestamp").cast("int"),
-        "hour_sin": F.sin(angle),
-        "hour_cos": F.cos(angle),
-    }
-    out = rate.select(*rate.columns, *[c.alias(n) for n, c in cols.items()])
+    out = staged.select(
+        *rate.columns,
+        *[F.col(f"_y{k}").alias(f"lag_{k}") for k in (1, 2, 3, 5, 10)],
+        "roll_mean_3", "roll_std_3", "roll_max_3", "roll_mean_5", "roll_std_5", "roll_max_5",
+        (F.col("_y1") - F.col("_y2")).alias("diff_1"),
+        F.abs(F.col("_y1") - F.col("_y2")).alias("abs_diff_1"),
+        hour.cast("int").alias("hour"),
+        F.minute("timestamp").cast("int").alias("minute"),
+        F.sin(angle).alias("hour_sin"),
+        F.cos(angle).alias("hour_cos"),
+    )
     return out.dropna(subset=DIRECT_FEATURES)
 
 

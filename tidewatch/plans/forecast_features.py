@@ -32,17 +32,16 @@ def split_rate_series(spark: SparkSession, tables_dir: str, width_s: int = 60, f
 def rolling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sample deviation, max and min of the previous 3 and 5 buckets of each site's rate."""
     rate = rate_series(spark, tables_dir)
-    roll = feat.rolling_columns("request_rate", KEYS)
+    staged = feat.with_rolling(feat.with_previous(rate, "request_rate", 5, KEYS, "_x"), "_x")
     order = [f"roll_{s}_{n}" for n in (3, 5) for s in ("mean", "std", "max", "min")]
-    return rate.select("site", "timestamp", "request_rate", *[roll[c].alias(c) for c in order])
+    return staged.select("site", "timestamp", "request_rate", *order)
 
 
 def burst_dynamics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences, acceleration, burst strength and range expansion from the previous buckets."""
     rate = rate_series(spark, tables_dir)
-    roll = feat.rolling_columns("request_rate", KEYS)
-    dyn = feat.dynamics_columns("request_rate", KEYS, roll)
-    return rate.select("site", "timestamp", *[c.alias(n) for n, c in dyn.items()])
+    staged = feat.with_rolling(feat.with_previous(rate, "request_rate", 5, KEYS, "_x"), "_x")
+    return feat.with_dynamics(staged, "_x").select("site", "timestamp", *feat.DYNAMICS)
 
 
 def ewma(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -34,9 +35,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All jobs read and label time in UTC; make the session agree."""
+    """Prepare the session for the jobs.
+
+    All jobs read and label time in UTC, so the session zone is set to UTC. Constraint
+    propagation is switched off: the feature tables carry many derived columns and
+    NULL filters, and inferring constraints over them costs more planning time than
+    it can save (the jobs state their filters explicitly).
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
