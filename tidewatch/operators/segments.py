@@ -216,22 +216,22 @@ MAX_LAG = 70
 def autocorrelation(series: DataFrame, group: list[str], order: str, value: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Sample autocorrelation at lags 0..max_lag with the 95% band, per group.
 
-    NULL values are removed and the rest renumbered in time order. Each value is
-    copied to the positions it pairs with (max_lag + 1 copies) and joined on
-    (group, position): a shuffle on a high-cardinality key, so one long series is
-    spread over all tasks. Lag sums are partially aggregated.
+    NULL values are removed, so lags count the remaining rows. The input is one row
+    per bucket, so each group's series is bounded by its time span; one shuffle puts
+    a group in one partition, where ``lead`` gives every lagged product in a single
+    ordered pass and one aggregation sums them (partition-local, no second shuffle).
     """
     v = series.select(*group, order, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    v = v.withColumn("_t", F.row_number().over(Window.partitionBy(*group).orderBy(order)) - 1)
-    stats = v.groupBy(*group).agg(F.avg("_x").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    d = v.join(stats, group).select(*group, "_t", "_n", (F.col("_x") - F.col("_m")).alias("_d"))
-    ahead = d.select(
-        *group, F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"), "_t", F.col("_d").alias("_dk")
-    ).withColumn("_t", F.col("_t") - F.col("lag")).where(F.col("_t") >= 0)
-    sums = d.join(ahead, [*group, "_t"]).groupBy(*group, "lag", "_n").agg(F.sum(F.col("_d") * F.col("_dk")).alias("_c"))
-    w0 = Window.partitionBy(*group)
-    acf = sums.withColumn("_c0", F.max(F.when(F.col("lag") == 0, F.col("_c"))).over(w0)).where(F.col("_c0") != 0)
-    acf = acf.withColumn("acf", F.col("_c") / F.col("_c0"))
+    whole = Window.partitionBy(*group)
+    d = v.select(*group, order, (F.col("_x") - F.avg("_x").over(whole)).alias("_d"), F.count(F.lit(1)).over(whole).alias("_n"))
+    w = Window.partitionBy(*group).orderBy(order)
+    prods = [(F.col("_d") * F.lead("_d", k).over(w)).alias(f"_p{k}") for k in range(max_lag + 1)]
+    sums = d.select(*group, "_n", *prods).groupBy(*group).agg(
+        F.first("_n").alias("_n"), *[F.sum(f"_p{k}").alias(f"_c{k}") for k in range(max_lag + 1)]
+    )
+    lags = F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_c{k}").alias("_c")) for k in range(max_lag + 1)]))
+    long = sums.select(*group, "_n", F.col("_c0"), lags.alias("_l")).select(*group, "_n", "_c0", "_l.lag", "_l._c")
+    acf = long.where(F.col("_c").isNotNull() & (F.col("_c0") != 0)).withColumn("acf", F.col("_c") / F.col("_c0"))
     wl = Window.partitionBy(*group).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     sq = F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))).over(wl)
     band = F.when(F.col("lag") == 0, F.lit(None).cast("double")).otherwise(
