@@ -130,7 +130,7 @@ def chronological_split(spark: SparkSession, tables_dir: str, fraction: float =
     )
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 ACCESS_LOG_SCAN_SQL = """
 SELECT host, timestamp AT TIME ZONE 'UTC' AS timestamp, request, status, bytes, site FROM access_log

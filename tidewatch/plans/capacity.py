@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The SQL
 constants state the same results in plain SQL over the stored tables and serve as
-test oracles.
+tests.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def daily_capacity_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 DECISION_ROWS_SQL = """
 WITH ticks AS (

@@ -127,7 +127,7 @@ def traffic_eda_report(spark: SparkSession, tables_dir: str, outage_id: int = DE
     return report
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 GAPS_SQL = """
 WITH o AS (SELECT * FROM outage_windows WHERE outage_id = 7001),

@@ -119,7 +119,7 @@ def interval_breach(spark: SparkSession, tables_dir: str, level: float = 0.95) -
     )
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 RATE_SQL = """
 WITH agg AS (

@@ -214,7 +214,7 @@ def latency_percentiles_approx(spark: SparkSession, tables_dir: str, width_s: in
                       F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 NORMALIZE_SQL = r"""
 WITH msg AS (SELECT DISTINCT entry_id, service, received_at, payload FROM request_events),

@@ -96,7 +96,7 @@ def endpoint_replica_plan(spark: SparkSession, tables_dir: str, width_s: int = 9
     return planned.select("site", "endpoint", "timestamp", "demand", "forecast", "mode", "desired")
 
 
-# --- SQL statements of the same results, used as test oracles -------------------
+# --- The same results stated in plain SQL, checked against the jobs by the tests ---
 
 def _dense_sql(width_s: int, aggs: str, fills: str, source: str = "access_log", key: str = "site",
                extra_where: str = "") -> str:
