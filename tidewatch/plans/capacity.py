@@ -1,8 +1,8 @@
 """Capacity jobs over the controller tick log and the per-service scaling policy.
 
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The SQL
-constants state the same results in plain SQL over the stored tables and serve as
-tests.
+constants state the same results in plain SQL over the stored tables; the tests
+compare the jobs with them.
 """
 
 from __future__ import annotations
