@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import MICROS, bucket_index
+from tidewatch.functions.columns import MICROS
 
 # Buckets per generated chunk of a dense axis.
 AXIS_CHUNK = 4096
