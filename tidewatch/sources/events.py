@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import live_endpoint, live_method
+from tidewatch.functions.frames import settle
 
 PAYLOAD_SCHEMA = (
     "struct<host string, request string, status string, bytes string, timestamp string, "
@@ -29,10 +30,14 @@ def _number(text: Column, to: str) -> Column:
     return F.when(text.rlike(NUMBER), F.trim(text).try_cast(to))
 
 
-def normalize_columns(payload: Column, received_at: Column) -> dict[str, Column]:
-    """Typed point fields of one message, plus ``keep`` (false for messages to drop)."""
-    m = F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    is_object = m.isNotNull() & m["_corrupt"].isNull() & F.trim(payload).rlike(r"(?s)^\{.*\}$")
+def normalize_columns(m: Column, received_at: Column, braced: Column) -> dict[str, Column]:
+    """Typed point fields of one message, plus ``keep`` (false for messages to drop).
+
+    ``m`` is the payload parsed with PAYLOAD_SCHEMA; ``braced`` tells whether the
+    trimmed payload text is enclosed in braces (trailing text after a JSON object makes
+    it something other than an object).
+    """
+    is_object = m.isNotNull() & m["_corrupt"].isNull() & braced
     lat_raw = m["latency"]
     latency = F.when(lat_raw.isNull(), F.lit(0.0)).otherwise(_number(lat_raw, "double"))
     by_raw = m["bytes"]
@@ -56,8 +61,13 @@ def normalize_columns(payload: Column, received_at: Column) -> dict[str, Column]
 
 def normalize(events: DataFrame) -> DataFrame:
     """Typed metric points of the decodable messages, one per message (entry_id)."""
-    cols = normalize_columns(F.col("payload"), F.col("received_at"))
-    out = events.select("entry_id", "service", *[c.alias(n) for n, c in cols.items()])
+    parsed = events.select(
+        "entry_id", "service", "received_at",
+        F.from_json("payload", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_m"),
+        F.trim("payload").rlike(r"(?s)^\{.*\}$").alias("_braced"),
+    )
+    cols = normalize_columns(F.col("_m"), F.col("received_at"), F.col("_braced"))
+    out = settle(parsed.select("entry_id", "service", *[c.alias(n) for n, c in cols.items()]))
     return out.where("keep").select(*POINT_COLUMNS)
 
 
