@@ -56,3 +56,32 @@ def test_health_rules(spark):
     assert [r.status for r in rows] == ["OVERLOAD (SCALING UP)", "HEAVY LOAD", "UNDERUTILIZED (SCALING DOWN)", "HEALTHY"]
     assert [r.load_band for r in rows] == ["red", "amber", "blue", "blue"]
     assert [r.latency_level for r in rows] == ["critical", "warning", None, "normal"]
+
+
+def test_desired_stays_within_limits_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(
+            st.floats(min_value=0, max_value=1e5, allow_nan=False),
+            st.floats(min_value=-10, max_value=1e5, allow_nan=False),
+            st.integers(min_value=1, max_value=5),
+            st.integers(min_value=5, max_value=50),
+        ),
+        min_size=1, max_size=40,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        df = spark.createDataFrame(
+            [(d, f, 50.0, 0.1, 0.15, lo, hi) for d, f, lo, hi in rows],
+            "demand double, forecast double, capacity_rps double, scale_buffer double, "
+            "deviation_tolerance double, min_replicas int, max_replicas int",
+        )
+        for r in cap.with_desired(df).collect():
+            assert r.min_replicas <= r.desired <= r.max_replicas
+            assert r.mode == (cap.REACTIVE if r.is_anomaly else cap.PROACTIVE)
+
+    check()

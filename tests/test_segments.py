@@ -7,6 +7,7 @@ UTC = dt.timezone.utc
 
 
 def _rows(spark, n=400, seed=3):
+    # Random access rows made up for the test, with repeated timestamps and one exact repeat.
     rnd = random.Random(seed)
     t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
     rows = []
