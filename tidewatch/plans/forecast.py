@@ -89,7 +89,7 @@ def _load_models(spark: SparkSession, path: str) -> tuple[dict, dict] | None:
     fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
     if not fs.exists(p):
         return None
-    index = spark.read.json(f"{path}/index").collect()
+    index = spark.read.schema("site string, trees_used int").json(f"{path}/index").collect()
     models = {r.site: PipelineModel.load(f"{path}/site={r.site}") for r in index}
     used = {r.site: int(r.trees_used) for r in index if r.trees_used is not None}
     return models, used
