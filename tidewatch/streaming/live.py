@@ -137,7 +137,8 @@ def sliding_load_batch(points: DataFrame, size_s: int = SLIDING_SIZE_S, step_s:
 def _final_watermark(q: StreamingQuery) -> dt.datetime | None:
     marks = []
     for p in q.recentProgress or []:
-        wm = (p.get("eventTime") or {}).get("watermark") if isinstance(p, dict) else None
+        event_time = p.get("eventTime") if isinstance(p, dict) else getattr(p, "eventTime", None)
+        wm = (event_time or {}).get("watermark")
         if wm:
             marks.append(dt.datetime.fromisoformat(wm.replace("Z", "+00:00")))
     return max(marks) if marks else None
