@@ -65,6 +65,7 @@ CASES = {
     "latest_per_series": (monitor.latest_per_series, monitor.LATEST_PER_SERIES_SQL),
     "slo_breach": (monitor.slo_breach, monitor.SLO_BREACH_SQL),
     "capacity_estimate": (monitor.capacity_estimate, monitor.CAPACITY_ESTIMATE_SQL),
+    "endpoint_latency_profile": (monitor.endpoint_latency_profile, monitor.ENDPOINT_LATENCY_PROFILE_SQL),
     "stream_ingest": (live.stream_ingest, monitor.STREAM_INGEST_SQL),
     "stream_tumbling_metrics": (live.stream_tumbling_metrics, monitor.STREAM_TUMBLING_METRICS_SQL),
     "stream_sliding_load": (live.stream_sliding_load, monitor.STREAM_SLIDING_LOAD_SQL),

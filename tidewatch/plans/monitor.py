@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import utc_date
 from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import monitor as mon
 from tidewatch.session import ensure_utc, run_dir
@@ -390,3 +391,26 @@ STREAM_SLIDING_LOAD_SQL = NORMALIZE_SQL + """, up AS (
 SELECT service, window_end, count(*) AS requests, count(*) / 30.0 AS rps, avg(latency) AS latency
 FROM copies GROUP BY service, window_end
 """
+
+
+def endpoint_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service, endpoint and UTC day: points, mean latency and exact p50 and p95.
+
+    Finds the slow endpoints behind an objective breach. The percentile state holds
+    one counter per distinct latency value of the group, so a busy endpoint does not
+    grow it beyond the value domain.
+    """
+    p = points(spark, tables_dir).where(F.col("latency").isNotNull())
+    return p.groupBy(F.col("bucket").alias("service"), "endpoint", utc_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg("latency").alias("mean_latency"),
+        F.percentile("latency", 0.5).alias("p50_latency"),
+        F.percentile("latency", 0.95).alias("p95_latency"),
+    )
+
+
+ENDPOINT_LATENCY_PROFILE_SQL = POINTS_SQL + """
+SELECT bucket AS service, endpoint, CAST(time AS DATE) AS date, count(*) AS points, avg(latency) AS mean_latency,
+  quantile_cont(latency, 0.5) AS p50_latency, quantile_cont(latency, 0.95) AS p95_latency
+FROM points WHERE latency IS NOT NULL GROUP BY ALL
+"""
