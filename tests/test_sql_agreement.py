@@ -20,6 +20,7 @@ CASES = {
     "host_traffic_share": (traffic.host_traffic_share, traffic.HOST_TRAFFIC_SHARE_SQL),
     "status_mix_hourly": (traffic.status_mix_hourly, traffic.STATUS_MIX_HOURLY_SQL),
     "daily_capacity_review": (capacity.daily_capacity_review, capacity.DAILY_CAPACITY_REVIEW_SQL),
+    "deployment_tick_quality": (capacity.deployment_tick_quality, capacity.DEPLOYMENT_TICK_QUALITY_SQL),
     "access_log_scan": (access.access_log_scan, access.ACCESS_LOG_SCAN_SQL),
     "table_profile": (access.table_profile, access.TABLE_PROFILE_SQL),
     "value_domain": (access.value_domain, access.VALUE_DOMAIN_SQL),

@@ -7,7 +7,7 @@ compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import bucket_start, utc_date
@@ -275,3 +275,58 @@ SELECT service, date, CAST(sum(is_h) AS BIGINT) AS ticks, CAST(sum(ov) AS BIGINT
   max(rep) AS peak_replicas
 FROM u GROUP BY service, date
 """)
+
+
+def deployment_tick_quality(spark: SparkSession, tables_dir: str, miss_factor: float = 1.5) -> DataFrame:
+    """Data quality of the controller tick log per deployment.
+
+    first_tick and last_tick; ticks, the unique tick ids; repeated_rows, extra copies
+    of ticks; missed_ticks, for gaps longer than ``miss_factor`` decision periods the
+    number of periods that fit in the gap minus one, summed; max_gap_s; and the
+    percentage of ticks without a replica count and without a latency.
+    """
+    ticks, policy = _inputs(spark, tables_dir)
+    raw = ticks.groupBy("deployment").agg(F.count(F.lit(1)).alias("_rows"))
+    unique = cap.unique_ticks(ticks).join(broadcast_if_small(policy.select("service", "decision_period_s")), "service")
+    w = Window.partitionBy("deployment").orderBy("tick_at", "tick_id")
+    gap = (F.unix_micros("tick_at") - F.unix_micros(F.lag("tick_at").over(w))) / F.lit(1e6)
+    gaps = unique.withColumn("_gap", gap)
+    period = F.col("decision_period_s").cast("double")
+    missed = F.when(F.col("_gap") > F.lit(miss_factor) * period, F.round(F.col("_gap") / period) - 1)
+    stats = gaps.groupBy("deployment", "service").agg(
+        F.min("tick_at").alias("first_tick"),
+        F.max("tick_at").alias("last_tick"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.coalesce(F.sum(missed), F.lit(0.0)).cast("bigint").alias("missed_ticks"),
+        F.max("_gap").alias("max_gap_s"),
+        (F.lit(100.0) * F.count_if(F.col("replicas_running").isNull()) / F.count(F.lit(1))).alias("no_replicas_pct"),
+        (F.lit(100.0) * F.count_if(F.col("mean_latency_ms").isNull()) / F.count(F.lit(1))).alias("no_latency_pct"),
+    )
+    return stats.join(raw, "deployment").select(
+        "deployment", "service", "first_tick", "last_tick", "ticks",
+        (F.col("_rows") - F.col("ticks")).alias("repeated_rows"),
+        "missed_ticks", "max_gap_s", "no_replicas_pct", "no_latency_pct",
+    )
+
+
+DEPLOYMENT_TICK_QUALITY_SQL = """
+WITH u AS (
+  SELECT DISTINCT tick_id, deployment, service, tick_at AT TIME ZONE 'UTC' AS tick_at, mean_latency_ms, replicas_running
+  FROM controller_ticks
+), g AS (
+  SELECT u.*, p.decision_period_s,
+    (epoch_us(tick_at) - epoch_us(lag(tick_at) OVER (PARTITION BY deployment ORDER BY tick_at, tick_id))) / 1e6 AS gap
+  FROM u JOIN scaling_policy p ON u.service = p.service
+), s AS (
+  SELECT deployment, service, min(tick_at) AS first_tick, max(tick_at) AS last_tick, count(*) AS ticks,
+    CAST(coalesce(sum(CASE WHEN gap > 1.5 * decision_period_s THEN round(gap / decision_period_s) - 1 END), 0) AS BIGINT)
+      AS missed_ticks,
+    max(gap) AS max_gap_s,
+    100.0 * count(*) FILTER (WHERE replicas_running IS NULL) / count(*) AS no_replicas_pct,
+    100.0 * count(*) FILTER (WHERE mean_latency_ms IS NULL) / count(*) AS no_latency_pct
+  FROM g GROUP BY deployment, service
+), r AS (SELECT deployment, count(*) AS n FROM controller_ticks GROUP BY deployment)
+SELECT s.deployment, s.service, s.first_tick, s.last_tick, s.ticks, r.n - s.ticks AS repeated_rows,
+  s.missed_ticks, s.max_gap_s, s.no_replicas_pct, s.no_latency_pct
+FROM s JOIN r ON s.deployment = r.deployment
+"""
