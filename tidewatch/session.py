@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewatch",
@@ -24,7 +24,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -35,36 +34,43 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Prepare the session for the jobs.
-
-    All jobs read and label time in UTC, so the session zone is set to UTC. Constraint
-    propagation is switched off: the feature tables carry many derived columns and
-    NULL filters, and inferring constraints over them costs more planning time than
-    it can save (the jobs state their filters explicitly).
-    """
+    """All jobs read and label time in UTC, so the session zone is set to UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
-        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share.
 
-    On a cluster this setting names storage every executor can reach; it is read
-    from the session and only set here when it is missing (local runs and tests).
+    It is the one named by ``spark.checkpoint.dir``, or else the context's checkpoint
+    folder. Only a session that runs in a single process gets a temporary folder when
+    neither is set; a cluster session without a shared folder is an error, because its
+    executors could not read each other's files.
     """
+    context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="tidewatch-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    if base:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(base)
+        return base.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    This cuts the lineage at a table that outlives any executor; later steps read only
+    the columns they need from it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
