@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
 
     ``links`` has two long columns ``a`` and ``b``; direction, repeats and loops do not
-    matter. Returns (node, root) with one row per node that has a link to another node.
+    matter. Returns (node, root) with one row per linked node that isn't a root itself.
     Rounds alternate two kinds of re-linking: every node hands its larger neighbours, then
     its smaller ones, to the smallest neighbour it knows. The edges turn into stars whose
     centres are the roots, in a number of rounds that grows with the logarithm of the
