@@ -24,6 +24,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
 
 
+def named(source: Column) -> Column:
+    """A source's name as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                    most: float = 2.0) -> DataFrame:
     """Target size of every source.
@@ -64,21 +69,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 1)
     rows = (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-            .select("doc", F.col("doc.source").alias("source"), word_count("doc.text").alias("size"),
-                    key.alias("key"))
+            .select("doc", named(F.col("doc.source")).alias("from"), word_count("doc.text").alias("size"), key.alias("key"))
             .withColumn("range", F.shiftright("key", 63 - RANGE_BITS)))
-    ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("range_size")), "mix-ranges")
+    ranges = stored(rows.groupBy("from", "range").agg(F.first("doc.source").alias("source"),
+                                                      F.sum("size").alias("range_size")), "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.select(F.col("source").alias("from_source"), F.col("range").alias("from_range"),
-                           F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("start"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of_source")
-    plan = (starts.join(targets, F.col("from_source").eqNullSafe(F.col("of_source")))
-            .drop("of_source"))
-    inside = Window.partitionBy("source", "range").orderBy("key", "doc.doc_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .join(plan, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("range") == F.col("from_range"))))
+    targets = source_targets(sizes, weights, share, most).withColumn("from", named(F.col("source"))).drop("source")
+    earlier = Window.partitionBy("from").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    plan = ranges.select("from", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("start")).join(
+        targets, "from")
+    inside = Window.partitionBy("from", "range").orderBy("key", "doc.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(plan, ["from", "range"])
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - whole * F.col("source_size") - F.col("start") - F.col("inside")

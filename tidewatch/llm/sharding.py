@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import stored
+
 BUCKET_BYTES = 24 << 20
 
 
@@ -53,12 +55,13 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24, seed: int = 42,
 def read_shards(spark: SparkSession, path: str, docs: DataFrame) -> DataFrame:
     """The written rows with their shard and their slot, counted from 0 in each shard.
 
-    ``docs`` is the table that was written; it gives the columns of ``doc``.
+    ``docs`` is the table that was written; it gives the columns of ``doc``. The buckets'
+    starts, one row per bucket, are stored so that Spark knows their size when it joins them.
     """
     doc = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")).schema["doc"].dataType
     rows = spark.read.schema(f"bucket long, place int, doc {doc.simpleString()}, shard int").parquet(path)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
-              .withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows"))
+    starts = stored(rows.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
+                    .withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows"), "shard-starts")
     return rows.join(starts, ["shard", "bucket"]).select(
         "doc", "shard", (F.col("start") + F.col("place")).alias("slot"))

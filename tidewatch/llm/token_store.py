@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewatch.llm.batches import per_batch
+from tidewatch.session import stored
 
 END_ID = 1
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 BATCH_BYTES = 2 << 20
 SCHEMA = "part int, doc_id long, n_tokens long, before long, ids array<int>"
 
@@ -142,12 +143,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it), n_tokens and ids.
 
     Select only the columns needed: without ``ids`` no token page is read. The start of
-    each file is the sum of the files before it, one row per file.
+    each file is the sum of the files before it. These sums, one row per file, are stored so
+    that Spark knows their size and needn't move the ids to join them.
     """
     rows = spark.read.schema(SCHEMA).parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
-        "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
+    starts = stored(rows.groupBy("part").agg(F.sum("n_tokens").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first")), "token-starts")
     return rows.join(starts, "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 

@@ -155,13 +155,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     scores everything 0.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        rows = pd.concat(parts).sort_values("doc_id") if parts else pd.DataFrame({"text": [], "label": []})
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches]).sort_values("doc_id")
         model = fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy(dtype=float))
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
     sample = labelled_sample(docs, labels, sample_rows).coalesce(1)
-    return pickle.loads(bytes(sample.mapInPandas(run, "model binary").first()["model"]))
+    row = sample.mapInPandas(run, "model binary").first()
+    return pickle.loads(bytes(row["model"])) if row else fit_toxicity([], np.zeros(0))
 
 
 def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
