@@ -37,3 +37,12 @@ def test_normalize_defaults_and_drops(spark):
     up = ev.upsert(ev.normalize(df)).collect()
     same = [r for r in up if r.host == "a" and r.endpoint == "/x"]
     assert len(same) == 1 and same[0].latency == 99.0 and same[0].bytes == 7
+
+
+def test_only_single_json_objects_count(spark):
+    # Payloads made up for the test.
+    payloads = ["{'host': 'x'}", '{"host": "a"} {"host": "b"}', '{"host": "a"}, {"host": "b"}', '{"host": "a"} junk}', "null",
+                '{"latency": "1e400"}', '\t{"host": "ok"}\r\n', "", None, "{}"]
+    df = spark.createDataFrame([(i, "svc", RECEIVED, p) for i, p in enumerate(payloads)],
+                               "entry_id bigint, service string, received_at timestamp, payload string")
+    assert {r.entry_id: r.host for r in ev.normalize(df).collect()} == {6: "ok", 9: "unknown_host"}

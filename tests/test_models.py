@@ -2,15 +2,16 @@ import datetime as dt
 import math
 import os
 
-from pyspark.ml import PipelineModel
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators import features as feat
 from tidewatch.operators import forecast as fc
+from tidewatch.plans import forecast
 
 UTC = dt.timezone.utc
 
-SMALL = fc.Preset("small", trees=15, rate=0.3, depth=3, min_leaf=5)
+SMALL = fc.Preset("small", trees=40, rate=0.2, depth=3, min_leaf=5)
 
 
 def _seasonal(spark, n=600):
@@ -24,33 +25,62 @@ def _seasonal(spark, n=600):
     return spark.createDataFrame(rows, "site string, timestamp timestamp, pos bigint, request_rate bigint")
 
 
-def test_direct_model_beats_naive_and_reloads(spark, scratch):
+def test_direct_model_beats_naive_for_every_site(spark):
     table = feat.direct_features(_seasonal(spark), ["site"])
-    train = table.where("pos < 450")
-    test = table.where("pos >= 450")
-    models = fc.fit_per_key(train, "site", feat.DIRECT_FEATURES, "request_rate", SMALL)
-    assert sorted(models) == ["a", "b"]
-    scored = fc.score_per_key(models, test, "site")
-    err = scored.select(
-        "site",
-        ((F.col("prediction") - F.col("request_rate")) ** 2).alias("m"),
-        ((F.col("lag_1") - F.col("request_rate")) ** 2).alias("n"),
-    ).groupBy("site").agg(F.avg("m").alias("model"), F.avg("n").alias("naive"))
-    for r in err.collect():
-        assert r.model < r.naive
-
-    path = os.path.join(scratch, "model-a")
-    models["a"].write().overwrite().save(path)
-    again = PipelineModel.load(path)
-    rows = test.where("site = 'a'")
-    a = [r.prediction for r in models["a"].transform(rows).orderBy("pos").collect()]
-    b = [r.prediction for r in again.transform(rows).orderBy("pos").collect()]
-    assert a == b
-
-
-def test_best_rounds_respects_patience(spark):
-    table = feat.direct_features(_seasonal(spark, 300), ["site"]).where("site = 'a'")
-    preset = fc.Preset("es", trees=12, rate=0.3, depth=3, min_leaf=5, patience=3)
-    model = fc.pipeline(feat.DIRECT_FEATURES, preset, "request_rate").fit(table.where("pos < 220"))
-    k = fc.best_rounds(model, table.where("pos >= 220"), 3)
-    assert 1 <= k <= 12
+    models = fc.fit_per_key(table.where("pos < 450"), "site", feat.DIRECT_FEATURES, "request_rate", SMALL)
+    scored = fc.score_per_key(models, table.where("pos >= 450"), "site", feat.DIRECT_FEATURES)
+    errors = scored.groupBy("site").agg(F.avg((F.col("prediction") - F.col("request_rate")) ** 2).alias("model"),
+                                        F.avg((F.col("lag_1") - F.col("request_rate")) ** 2).alias("naive")).collect()
+    assert sorted(r.site for r in errors) == ["a", "b"] and all(r.model < r.naive for r in errors)
+    used = fc.split_counts(models, "site", feat.DIRECT_FEATURES).groupBy("site").agg(F.sum("splits").alias("n")).collect()
+    assert all(0 < r.n <= 40 * 7 for r in used)
+
+
+def test_early_stop_keeps_the_best_round(spark):
+    table = feat.direct_features(_seasonal(spark, 300), ["site"])
+    preset = fc.Preset("es", trees=60, rate=0.9, depth=3, min_leaf=5, patience=3)
+    used = fc.fit_per_key(table, "site", feat.DIRECT_FEATURES, "request_rate", preset).collect()
+    assert all(1 <= r.trees_used < 60 for r in used)
+
+
+@pytest.fixture
+def quick_presets(monkeypatch):
+    """The jobs with few trees, so that each runs in seconds."""
+    for family, (features, label, preset) in forecast.FAMILIES.items():
+        quick = fc.Preset(family, trees=15, rate=0.2, depth=3, min_leaf=20, patience=preset.patience and 5)
+        monkeypatch.setitem(forecast.FAMILIES, family, (features, label, quick))
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_scores_follow_their_laws(spark, quick_presets):
+    rows = forecast.forecast_score(spark, quick_presets)
+    off = rows.where((F.abs(F.col("predicted_rate") - F.col("baseline") - F.col("predicted_residual")) > 1e-9)
+                     | (F.abs(F.col("actual") - F.col("predicted_rate") - F.col("error")) > 1e-9))
+    assert rows.count() > 1000 and off.count() == 0
+    assert rows.select("site", "timestamp").distinct().count() == rows.count()
+    assert forecast.train_residual(spark, quick_presets).count() == rows.count()
+    assert forecast.train_direct(spark, quick_presets).count() > 1000
+    stopped = forecast.train_early_stop(spark, quick_presets).groupBy("site").agg(F.count_distinct("trees_used").alias("n"))
+    assert all(r.n == 1 for r in stopped.collect())
+
+
+def test_latest_and_next_buckets(spark, quick_presets):
+    latest = {r.site: r for r in forecast.forecast_latest(spark, quick_presets).collect()}
+    steps = forecast.forecast_steps(spark, quick_presets, steps=2).collect()
+    assert sorted((r.site, r.step) for r in steps) == sorted((s, k) for s, r in latest.items() if not r.error for k in (1, 2))
+    for r in steps:
+        assert r.timestamp == latest[r.site].timestamp + dt.timedelta(minutes=r.step) and r.predicted_rate >= 0
+    plan = forecast.forecast_capacity_plan(spark, quick_presets).collect()
+    assert {r.site for r in plan} == {s for s, r in latest.items() if not r.error}
+
+
+def test_comparison_ranking_and_stored_run(spark, quick_presets, scratch):
+    grid = forecast.model_comparison(spark, quick_presets, widths_min=(5, 15)).collect()
+    assert len({(r.family, r.width_min, r.site) for r in grid}) == len(grid) and {r.width_min for r in grid} == {5, 15}
+    assert all(math.isclose(r.rmse, math.sqrt(r.mse)) and r.mae <= r.rmse + 1e-12 for r in grid)
+    ranks = forecast.feature_importance(spark, quick_presets).where("site = 'search'").orderBy("rank").collect()
+    assert [r["rank"] for r in ranks] == list(range(1, 16)) and ranks[0].splits >= ranks[-1].splits
+    out = os.path.join(scratch, "run")
+    records = forecast.training_run(spark, quick_presets, "2.1", out).collect()
+    assert {r.model_version for r in records} == {"2.1"} and {r.features for r in records} == {18}
+    assert spark.read.parquet(f"{out}/models").count() == len(records)

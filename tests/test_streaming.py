@@ -89,3 +89,27 @@ def test_stream_scaling_equals_batch_replay(spark, scratch):
     b = sorted(tuple(r) for r in expected.select(*cols).collect())
     assert len(a) == len(b) and a == b
     assert {r[5] for r in a} >= {"up", "down"}
+
+
+def test_restarted_streams_equal_one_run(spark, scratch):
+    rows, tables = _bursty(spark, 4), {n: os.path.join(scratch, n) for n in ("whole", "parts")}
+    policy = spark.createDataFrame([("svc", 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30)],
+                                   "service string, capacity_rps double, scale_buffer double, deviation_tolerance double, "
+                                   "min_replicas int, max_replicas int, cooldown_s int, slo_p95_ms double, "
+                                   "decision_period_s int, window_s int")
+    for path in tables.values():
+        policy.write.parquet(os.path.join(path, "scaling_policy.parquet"))
+
+    def deliver(name, part):
+        spark.createDataFrame(part, REQUEST_EVENTS).write.mode("append").parquet(
+            os.path.join(tables[name], "request_events.parquet"))
+
+    jobs = (live.stream_scaling, live.stream_status, live.stream_tumbling_metrics)
+    deliver("whole", rows)
+    deliver("parts", rows[:len(rows) // 2])
+    for job in jobs:
+        job(spark, tables["parts"], os.path.join(scratch, "parts", job.__name__)).count()
+    deliver("parts", rows[len(rows) // 2:])
+    for job in jobs:
+        one, two = (sorted(map(tuple, job(spark, tables[n], os.path.join(scratch, n, job.__name__)).collect())) for n in tables)
+        assert one == two and len({r[:2] for r in two}) == len(two)

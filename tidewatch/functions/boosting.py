@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 255
+BINS = 64
 
 
 @dataclass

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.functions.joins import broadcast_if_small
 
 PROACTIVE = "PROACTIVE"
 REACTIVE = "REACTIVE (Fallback)"
@@ -42,7 +41,7 @@ def decision_rows(ticks: DataFrame, policy: DataFrame) -> DataFrame:
 
     Each deployment's first tick has no forecast and is left out. The policy of the
     tick's service is attached (policy tables are one row per service and are
-    broadcast after a size check).
+    joined as Spark sees fit).
     """
     w = Window.partitionBy("deployment").orderBy("tick_at", "tick_id")
     rows = (
@@ -53,7 +52,7 @@ def decision_rows(ticks: DataFrame, policy: DataFrame) -> DataFrame:
         .drop("_pos")
         .withColumn("demand", F.col("window_rps"))
     )
-    return rows.join(broadcast_if_small(policy), "service")
+    return rows.join(policy, "service")
 
 
 def proactive_replicas(forecast: Column, capacity: Column, buffer: Column, min_replicas: Column) -> Column:
@@ -209,7 +208,7 @@ def health(rps: Column, replicas: Column, capacity: Column, latency: Column) ->
 
 def cluster_health(ticks: DataFrame, policy: DataFrame) -> DataFrame:
     """Classify each tick with a replica count by load status, utilisation band and latency level."""
-    t = unique_ticks(ticks).where(F.col("replicas_running").isNotNull()).join(broadcast_if_small(policy), "service")
+    t = unique_ticks(ticks).where(F.col("replicas_running").isNotNull()).join(policy, "service")
     h = health(F.col("window_rps"), F.col("replicas_running"), F.col("capacity_rps"), F.col("mean_latency_ms"))
     return t.select(
         "tick_id", "deployment", "service", "tick_at",
@@ -228,7 +227,7 @@ def ratio_replicas(ticks: DataFrame, policy: DataFrame) -> DataFrame:
     t = (
         unique_ticks(ticks)
         .where(F.col("replicas_running").isNotNull() & (F.col("replicas_running") > 0))
-        .join(broadcast_if_small(policy), "service")
+        .join(policy, "service")
     )
     metric = F.col("window_rps") / F.col("replicas_running")
     raw = F.ceil(metric / F.col("capacity_rps") * F.col("replicas_running")).cast("int")

@@ -40,9 +40,7 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     average entering it, s, to q^n s + Z, where Z is the block's own contribution
     from a zero start. Z is computed per block with one aggregation; the entering
     average of each block is the decayed sum of the Z of the blocks before it (and
-    of y[0], which seeds the average), using the last L blocks only, with L chosen
-    so that the dropped weight q^(block L) is below 1e-30 of the kept one, far under
-    double rounding. Inside a block a running sum finishes every bucket. Only
+    of y[0], which seeds the average). Inside a block a running sum finishes every bucket. Only
     per-block rows are ever grouped per key; no task holds a whole series.
 
     ``series`` needs ``keys``, ``pos`` and ``value``; one column per entry of
@@ -68,10 +66,7 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     seed = rows.where(F.col("pos") == 0).select(
         *keys, F.lit(-1).cast("bigint").alias("_b"), *[y.alias(f"_Z_{name}") for name in qs]
     )
-    lookback = max(
-        int(math.ceil(math.log(1e-30) / (block * math.log(q)))) + 1 if q > 0 else 1 for q in qs.values()
-    )
-    w_fold = Window.partitionBy(*keys).orderBy("_b").rowsBetween(-lookback, -1)
+    w_fold = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     history = F.collect_list(F.struct("_b", *[f"_Z_{name}" for name in qs])).over(w_fold)
     entering = blocks.unionByName(seed).withColumn("_hist", history).where(F.col("_b") >= 0)
     def decayed_sum(q: float, name: str):

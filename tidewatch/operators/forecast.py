@@ -1,22 +1,21 @@
-"""Boosted-tree forecasters per key with MLlib, plus scoring and model inspection.
+"""Boosted-tree forecasters per key (site), fitted and applied inside grouped tasks.
 
-One model is fitted per key (site). Each fit is an MLlib ``GBTRegressor`` pipeline,
-which is itself a distributed job; the fits of different keys are submitted from a
-small thread pool so they share the cluster instead of queueing behind each other.
-The training table is checkpointed once so no fit recomputes the feature pipeline.
+A site's feature table has one row per time bucket, so its size follows the length of the
+log, not the number of requests, and one task can fit it. Sites are fitted side by side; a
+fitted model is a row of a DataFrame that holds the trees as bytes.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.boosting import BoostedTrees, fit
+
 
 @dataclass(frozen=True)
 class Preset:
@@ -37,99 +36,55 @@ RESIDUAL_PRESET = Preset("residual", trees=500, rate=0.05, depth=6, min_leaf=150
 DIRECT_PRESET = Preset("direct", trees=300, rate=0.05, depth=7, min_leaf=100)
 EARLY_STOP_PRESET = Preset("early_stop", trees=500, rate=0.05, depth=7, min_leaf=100, patience=50)
 
-FIT_THREADS = 8
-
-
-def regressor(preset: Preset, label: str, trees: int | None = None, checkpoint_every: int = 50) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features",
-        labelCol=label,
-        predictionCol="prediction",
-        lossType="squared",
-        maxIter=trees or preset.trees,
-        stepSize=preset.rate,
-        maxDepth=preset.depth,
-        minInstancesPerNode=preset.min_leaf,
-        subsamplingRate=preset.sampling,
-        featureSubsetStrategy=str(preset.sampling),
-        seed=preset.seed,
-        checkpointInterval=checkpoint_every,
-    )
-
-
-def pipeline(features: list[str], preset: Preset, label: str, trees: int | None = None) -> Pipeline:
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[assembler, regressor(preset, label, trees)])
-
-
-def key_values(df: DataFrame, key: str) -> list:
-    """Distinct values of a low-cardinality key column (sites), gathered to plan one fit each."""
-    return sorted(r[0] for r in df.select(key).distinct().collect())
+VALIDATION_SHARE = 0.2
 
 
 def fit_per_key(train: DataFrame, key: str, features: list[str], label: str, preset: Preset,
-                trees: dict | None = None) -> dict:
-    """One fitted pipeline per key value, fitted concurrently; training rows only."""
-    keys = key_values(train, key)
-
-    def fit(k):
-        n = trees.get(k) if trees else None
-        return k, pipeline(features, preset, label, n).fit(train.where(F.col(key) == k))
-
-    if not keys:
-        return {}
-    with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(keys))) as pool:
-        return dict(pool.map(fit, keys))
-
-
-def score_per_key(models: dict, rows: DataFrame, key: str, out: str = "prediction") -> DataFrame:
-    """Rows of every key scored by that key's model (keys without a model are left out)."""
-    parts = []
-    for k, model in models.items():
-        scored = model.transform(rows.where(F.col(key) == k)).drop("features")
-        parts.append(scored.withColumnRenamed("prediction", out))
-    if not parts:
-        return rows.withColumn(out, F.lit(None).cast("double")).limit(0)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def gbt_stage(model: PipelineModel) -> GBTRegressionModel:
-    return model.stages[-1]
-
-
-def best_rounds(model: PipelineModel, validation: DataFrame, patience: int) -> int:
-    """Number of trees with the lowest validation error, scanning rounds until ``patience``
-    rounds pass without improvement (MLlib evaluates every prefix of the ensemble in one pass)."""
-    assembled = model.stages[0].transform(validation)
-    errors = gbt_stage(model).evaluateEachIteration(assembled, "squared")
-    best, best_k = float("inf"), 1
-    for k, e in enumerate(errors, start=1):
-        if e < best:
-            best, best_k = e, k
-        elif k - best_k >= patience:
-            break
-    return best_k
-
-
-def split_counts(model: PipelineModel, features: list[str], spark: SparkSession, path: str) -> DataFrame:
-    """How often the trees split on each feature, read from the stored model's node table.
-
-    The model is written once; its tree nodes are a Parquet table, so counting splits
-    per feature is an ordinary aggregation. Also reports MLlib's gain-based importance.
+                order: str = "timestamp") -> DataFrame:
+    """One fitted model per key value: ``key``, model (bytes) and trees_used.
+
+    With a ``patience`` in the preset, the last fifth of a key's rows by ``order`` is the
+    validation set: training stops once its error stops improving, and the trees up to the
+    best round are kept. A key with a single row is watched on that row.
     """
-    stage = gbt_stage(model)
-    stage.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    internal = nodes.where(F.col("nodeData.leftChild") >= 0)
-    counts = internal.groupBy(F.col("nodeData.split.featureIndex").alias("feature_index")).agg(
-        F.count(F.lit(1)).alias("splits")
-    )
-    importances = stage.featureImportances.toArray().tolist()
-    names = spark.createDataFrame(
-        [(i, n, float(importances[i])) for i, n in enumerate(features)],
-        "feature_index int, feature string, gain_importance double",
-    )
-    return names.join(counts, "feature_index", "left").withColumn("splits", F.coalesce("splits", F.lit(0)).cast("bigint"))
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order)
+        x, y = rows[features].to_numpy(dtype=float), rows[label].to_numpy(dtype=float)
+        cut = int(len(rows) * (1 - VALIDATION_SHARE)) if preset.patience else len(rows)
+        valid = None
+        if preset.patience:
+            valid = (x[cut:], y[cut:]) if 0 < cut < len(rows) else (x, y)
+            cut = cut or len(rows)
+        model = fit(x[:cut], y[:cut], trees=preset.trees, rate=preset.rate, depth=preset.depth,
+                    min_rows=preset.min_leaf, row_share=preset.sampling, feature_share=preset.sampling,
+                    seed=preset.seed, valid=valid, patience=preset.patience or 0)
+        return pd.DataFrame({key: [rows[key].iloc[0]], "model": [model.to_bytes()], "trees_used": [len(model.value)]})
+
+    return train.select(key, order, label, *[f for f in features if f not in (label, order)]).groupBy(key).applyInPandas(
+        run, f"`{key}` string, model binary, trees_used int")
+
+
+def score_per_key(models: DataFrame, rows: DataFrame, key: str, features: list[str], out: str = "prediction") -> DataFrame:
+    """``rows`` with ``out``, the prediction of their key's model; keys without a model are left out."""
+    names = rows.columns
+
+    def run(part: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if part.empty or model.empty:
+            return pd.DataFrame({c: [] for c in [*names, out]})
+        trees = BoostedTrees.from_bytes(bytes(model["model"].iloc[0]))
+        return part.assign(**{out: trees.predict(part[features].to_numpy(dtype=float))})
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + [f"`{out}` double"])
+    return rows.groupBy(key).cogroup(models.groupBy(key)).applyInPandas(run, schema)
+
+
+def split_counts(models: DataFrame, key: str, features: list[str]) -> DataFrame:
+    """How often each key's trees split on each feature: ``key``, feature, splits."""
+    def run(batches):
+        for rows in batches:
+            for name, data in zip(rows[key], rows["model"]):
+                counts = BoostedTrees.from_bytes(bytes(data)).split_counts()
+                yield pd.DataFrame({key: name, "feature": features, "splits": np.resize(counts, len(features))})
+
+    return models.select(key, "model").mapInPandas(run, f"`{key}` string, feature string, splits long").where(
+        F.col("feature").isNotNull())

@@ -24,10 +24,10 @@ ROW_ORDER = ("timestamp", "host", "request", "status", "bytes")
 def outage_split(log: DataFrame, outage: DataFrame) -> DataFrame:
     """Rows of the outage's site strictly before its start ('before') or after its end ('after').
 
-    ``outage`` is the chosen window (one row, broadcast). Rows inside the closed
+    ``outage`` is the chosen window (one row). Rows inside the closed
     window, and rows of other sites, are dropped; a NULL end gives no 'after' rows.
     """
-    o = F.broadcast(outage.select(F.col("site"), F.col("starts_at").alias("_s"), F.col("ends_at").alias("_e")))
+    o = outage.select(F.col("site"), F.col("starts_at").alias("_s"), F.col("ends_at").alias("_e"))
     t = F.col("timestamp")
     seg = F.when(t < F.col("_s"), F.lit(SEGMENT_BEFORE)).when(
         F.col("_e").isNotNull() & (t > F.col("_e")), F.lit(SEGMENT_AFTER)
@@ -182,9 +182,8 @@ def kernel_density(values: DataFrame, group: list[str], value: str, points: int
     """Gaussian kernel density per group on a grid of ``points`` from min - 3h to max + 3h.
 
     Bandwidth h = s * n^(-1/5) with s the sample deviation. Values are first reduced
-    to (value, multiplicity), and the grid (``points`` rows per group, a size fixed by
-    the number of groups the caller passes) is broadcast, so the heavy side is never
-    shuffled; per-grid-point sums are partially aggregated before the only shuffle.
+    to (value, multiplicity) and joined with the grid (``points`` rows per group);
+    per-grid-point sums are partially aggregated before they are shuffled.
     """
     v = values.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counted = v.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_m"))
@@ -200,7 +199,7 @@ def kernel_density(values: DataFrame, group: list[str], value: str, points: int
     ).select(*group, "_n", "_h", "point_index", (F.col("_x0") + F.col("point_index") * F.col("_dx")).alias("x"))
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     contrib = F.col("_m") * F.exp(F.lit(-0.5) * z * z)
-    dens = counted.join(F.broadcast(grid), group).groupBy(*group, "point_index", "x", "_n", "_h").agg(
+    dens = counted.join(grid, group).groupBy(*group, "point_index", "x", "_n", "_h").agg(
         F.sum(contrib).alias("_k")
     )
     import math

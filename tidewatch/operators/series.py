@@ -2,27 +2,18 @@
 
 The central operator is :func:`dense_series`. Raw rows are reduced to one row per
 (key, bucket) by a partial-then-final aggregation, so only small partial aggregates
-cross the network no matter how skewed the keys are. Each key's dense axis is then
-generated from its first and last bucket: the range is first cut into chunks, the
-chunk rows are spread over the cluster, and each task expands its own chunks. No
-task ever holds a whole key's axis as one array.
+cross the network no matter how skewed the keys are. Each non-empty bucket then looks up
+the next one of its key and expands the gap between them in place, so the dense axis needs
+no bounds and no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import MICROS
 
-# Buckets per generated chunk of a dense axis.
-AXIS_CHUNK = 4096
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def dense_series(
     df: DataFrame,
     keys: list[str],
@@ -44,7 +35,6 @@ def dense_series(
     per-row width in seconds that must also be one of ``keys`` (this lets several
     widths be computed in one pass).
     """
-    spark = df.sparkSession
     if width_col is None:
         wcol = F.lit(int(width_s))
     else:
@@ -53,35 +43,21 @@ def dense_series(
     us = F.unix_micros(F.col(ts))
     idx = ((us - F.pmod(us, wus)) / wus).cast("bigint")
 
-    # The per-bucket aggregate feeds both the axis bounds and the join; it is cached
-    # (it is small: one row per key and non-empty bucket) so the raw rows are scanned once.
-    agg = df.withColumn("idx", idx).groupBy(*keys, "idx").agg(
-        F.count(F.lit(1)).alias("_rows"), *[c.alias(n) for n, c in aggs.items()]
-    ).cache()
-    bounds = agg.groupBy(*keys).agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
-    chunks = bounds.select(
-        *keys, "_lo", "_hi",
-        F.explode(F.sequence(F.floor(F.col("_lo") / AXIS_CHUNK).cast("bigint"),
-                             F.floor(F.col("_hi") / AXIS_CHUNK).cast("bigint"))).alias("_chunk"),
-    ).repartition(_partitions(spark), *keys, "_chunk")
-    grid = chunks.select(
-        *keys, "_lo",
-        F.explode(F.sequence(
-            F.greatest(F.col("_lo"), F.col("_chunk") * AXIS_CHUNK),
-            F.least(F.col("_hi"), F.col("_chunk") * AXIS_CHUNK + (AXIS_CHUNK - 1)),
-        )).alias("idx"),
-    )
-    out = grid.join(agg, [*keys, "idx"], "left")
-    filled = [
-        (F.coalesce(F.col(n), F.lit(fill[n])) if n in fill else F.col(n)).alias(n) for n in aggs
-    ]
+    agg = df.withColumn("idx", idx).groupBy(*keys, "idx").agg(*[c.alias(n) for n, c in aggs.items()])
+    along = Window.partitionBy(*keys).orderBy("idx")
+    gaps = agg.withColumn("_next", F.coalesce(F.lead("idx").over(along), F.col("idx") + 1)).withColumn(
+        "_lo", F.min("idx").over(along))
+    out = gaps.select("*", F.explode(F.sequence(F.col("idx"), F.col("_next") - 1)).alias("_at"))
+    imputed = F.col("_at") > F.col("idx")
+    filled = [F.when(imputed, F.lit(fill.get(n))).otherwise(F.coalesce(F.col(n), F.lit(fill[n])) if n in fill else F.col(n))
+              .alias(n) for n in aggs]
     return out.select(
         *keys,
-        F.timestamp_micros(F.col("idx") * wus).alias(time_name),
-        "idx",
-        (F.col("idx") - F.col("_lo")).alias("pos"),
+        F.timestamp_micros(F.col("_at") * wus).alias(time_name),
+        F.col("_at").alias("idx"),
+        (F.col("_at") - F.col("_lo")).alias("pos"),
         *filled,
-        F.when(F.col("_rows").isNull(), 1).otherwise(0).alias("is_imputed"),
+        F.when(imputed, 1).otherwise(0).alias("is_imputed"),
     )
 
 
@@ -109,19 +85,13 @@ def traffic_rollup(log: DataFrame, width_s: int = 60, keys: tuple[str, ...] = ("
 def flag_in_windows(series: DataFrame, windows: DataFrame, key: str, ts: str, flag: str) -> DataFrame:
     """Add ``flag`` = 1 where ``ts`` lies in a closed [starts_at, ends_at] window of the same key.
 
-    Windows with a NULL end flag nothing; overlapping windows flag once. The windows
-    table (declared outages) is broadcast; the series is split into flagged and
-    unflagged rows by a semi and an anti join, so it is never shuffled.
+    Windows with a NULL end flag nothing; overlapping windows flag once. The windows of a
+    key are gathered in one row, so one left join flags the series.
     """
-    w = F.broadcast(
-        windows.where(F.col("ends_at").isNotNull()).select(
-            F.col("site").alias("_w_key"), F.col("starts_at").alias("_w_start"), F.col("ends_at").alias("_w_end")
-        )
-    )
-    cond = (F.col(key) == F.col("_w_key")) & (F.col(ts) >= F.col("_w_start")) & (F.col(ts) <= F.col("_w_end"))
-    inside = series.join(w, cond, "left_semi").withColumn(flag, F.lit(1))
-    outside = series.join(w, cond, "left_anti").withColumn(flag, F.lit(0))
-    return inside.unionByName(outside)
+    spans = windows.where(F.col("ends_at").isNotNull()).groupBy(F.col("site").alias(key)).agg(
+        F.collect_list(F.struct("starts_at", "ends_at")).alias("_spans"))
+    inside = F.exists("_spans", lambda w: F.col(ts).between(w["starts_at"], w["ends_at"]))
+    return series.join(spans, key, "left").withColumn(flag, F.when(inside, 1).otherwise(0)).drop("_spans")
 
 
 REGIME_PRE = "Regime-Pre-Storm"
@@ -137,11 +107,11 @@ def regime_labels(rollup: DataFrame, outage: DataFrame, recovery_min: int = 30)
     ``outage`` holds the chosen window (one row). Its bounds are truncated to the
     whole minute; the recovery period is the ``recovery_min`` minutes after the end.
     """
-    o = F.broadcast(outage.select(
+    o = outage.select(
         F.col("site"),
         F.date_trunc("minute", F.col("starts_at")).alias("_s"),
         F.date_trunc("minute", F.col("ends_at")).alias("_e"),
-    ))
+    )
     t = F.col("timestamp")
     recovery_end = F.col("_e") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(recovery_min))
     regime = (

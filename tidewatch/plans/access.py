@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import batch_method, live_endpoint, live_method
-from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.session import ensure_utc
 from tidewatch.sources.tables import read_checked, read_table
 
@@ -117,7 +116,7 @@ def chronological_split_rows(log: DataFrame, fraction: float = 0.8) -> DataFrame
     )
     cut = F.col("_lo") + F.lit(float(fraction)) * (F.col("_hi") - F.col("_lo"))
     return (
-        log.join(broadcast_if_small(bounds.cache()), "site")
+        log.join(bounds, "site")
         .withColumn("split", F.when(F.unix_micros("timestamp") < cut, F.lit("train")).otherwise(F.lit("test")))
         .drop("_lo", "_hi")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import bucket_start, utc_date
-from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import capacity as cap
 from tidewatch.plans.monitor import slo_windows
 from tidewatch.session import ensure_utc
@@ -238,7 +237,7 @@ def scaling_states(spark: SparkSession, tables_dir: str, up_threshold: float = 8
         F.lit(100.0) * F.col("demand") / (r * F.col("capacity_rps"))
     )
     rows = d.withColumn("_minute", bucket_start("tick_at", slo_window_s)).join(
-        broadcast_if_small(breaches.cache()), ["service", "_minute"], "left"
+        breaches, ["service", "_minute"], "left"
     ).select(
         "tick_id", "deployment", "service", "tick_at", "cooldown_s", "min_replicas", r.alias("replicas_running"),
         util.alias("utilisation"),
@@ -287,7 +286,7 @@ def deployment_tick_quality(spark: SparkSession, tables_dir: str, miss_factor: f
     """
     ticks, policy = _inputs(spark, tables_dir)
     raw = ticks.groupBy("deployment").agg(F.count(F.lit(1)).alias("_rows"))
-    unique = cap.unique_ticks(ticks).join(broadcast_if_small(policy.select("service", "decision_period_s")), "service")
+    unique = cap.unique_ticks(ticks).join(policy.select("service", "decision_period_s"), "service")
     w = Window.partitionBy("deployment").orderBy("tick_at", "tick_id")
     gap = (F.unix_micros("tick_at") - F.unix_micros(F.lag("tick_at").over(w))) / F.lit(1e6)
     gaps = unique.withColumn("_gap", gap)

@@ -2,30 +2,25 @@
 
 Train and test parts come from the chronological split of each site's access rows;
 features are built separately on each part, so the exponential averages restart on
-the test part. Fitted models are kept per (tables, family, width) for the life of
-the Python process, so the scoring, inspection and planning jobs reuse them.
+the test part. Every job fits the models it needs from the tables it is given.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
-import threading
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import capacity as cap
 from tidewatch.operators import features as feat
 from tidewatch.operators import forecast as fc
 from tidewatch.operators import series
 from tidewatch.plans.access import access_log
 from tidewatch.plans.forecast_features import split_rate_series
-from tidewatch.session import run_dir, shared_dir
+from tidewatch.session import run_dir, stored
 from tidewatch.sources.tables import read_table
 
 FAMILIES = {
@@ -34,144 +29,60 @@ FAMILIES = {
     "early_stop": (feat.DIRECT_FEATURES, "request_rate", fc.EARLY_STOP_PRESET),
 }
 
-_FITTED: dict = {}
-_LOCK = threading.Lock()
-
 
+@dataclass
 class Fitted:
-    """Fitted per-site models of one family and width, with their feature tables."""
+    """Fitted per-site models of one family and width, with their stored feature tables."""
+
+    family: str
+    models: DataFrame
+    train: DataFrame
+    test: DataFrame
 
-    def __init__(self, models: dict, train: DataFrame, test: DataFrame, trees_used: dict | None = None):
-        self.models = models
-        self.train = train
-        self.test = test
-        self.trees_used = trees_used or {}
+    def score(self, rows: DataFrame, out: str = "prediction") -> DataFrame:
+        return fc.score_per_key(self.models, rows, "site", FAMILIES[self.family][0], out)
 
 
 def feature_table(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60, fraction: float = 0.8) -> DataFrame:
-    """Features built separately on the train and test part of every site (keys site, split), checkpointed."""
-    shared_dir(spark)
+    """Features built separately on the train and test part of every site (keys site, split), stored."""
     rate = split_rate_series(spark, tables_dir, width_s, fraction)
     build = feat.residual_features if family == "residual" else feat.direct_features
-    return build(rate, ["site", "split"]).checkpoint(eager=True)
-
-
-def _validation_flag(train: DataFrame, share: float = 0.2) -> DataFrame:
-    """Mark the last ``share`` of each site's training feature rows by time as validation rows."""
-    w = Window.partitionBy("site").orderBy("timestamp")
-    n = F.count(F.lit(1)).over(Window.partitionBy("site"))
-    return train.withColumn("_k", F.row_number().over(w)).withColumn(
-        "is_validation", F.col("_k") > F.floor(n * F.lit(1.0 - share))
-    ).drop("_k")
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _fingerprint(spark: SparkSession, tables_dir: str, family: str, width_s: int, fraction: float) -> str:
-    """Identity of a fit: the access table's files (names, sizes, times), family, width, split and preset."""
-    fs, p = _hadoop_fs(spark, f"{tables_dir.rstrip('/')}/access_log.parquet")
-    files = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
-    parts = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files)
-    preset = FAMILIES[family][2]
-    text = "|".join([*parts, family, str(width_s), str(fraction), repr(preset)])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def _model_dir(spark: SparkSession, tables_dir: str, family: str, width_s: int, fraction: float) -> str:
-    return f"{shared_dir(spark)}/model-store/{_fingerprint(spark, tables_dir, family, width_s, fraction)}"
-
-
-def _load_models(spark: SparkSession, path: str) -> tuple[dict, dict] | None:
-    fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    if not fs.exists(p):
-        return None
-    index = spark.read.schema("site string, trees_used int").json(f"{path}/index").collect()
-    models = {r.site: PipelineModel.load(f"{path}/site={r.site}") for r in index}
-    used = {r.site: int(r.trees_used) for r in index if r.trees_used is not None}
-    return models, used
-
-
-def _save_models(spark: SparkSession, path: str, models: dict, used: dict | None) -> None:
-    for site, model in models.items():
-        model.write().overwrite().save(f"{path}/site={site}")
-    rows = [(site, (used or {}).get(site)) for site in sorted(models)]
-    spark.createDataFrame(rows, "site string, trees_used int").coalesce(1).write.mode("overwrite").json(f"{path}/index")
-    fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    fs.create(p, True).close()
+    return stored(build(rate, ["site", "split"]), "features")
 
 
 def fitted(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60, fraction: float = 0.8) -> Fitted:
-    """Fit (or reuse) one model per site for a family: 'residual', 'direct' or 'early_stop'.
-
-    Fits are kept in the process and stored under the shared folder keyed by the
-    access table's files and the fit settings, so later runs load them instead of
-    training again.
-    """
-    key = (tables_dir, family, width_s, fraction)
-    with _LOCK:
-        if key in _FITTED:
-            return _FITTED[key]
+    """Fit one model per site for a family ('residual', 'direct' or 'early_stop') and store the models."""
     features, label, preset = FAMILIES[family]
     table = feature_table(spark, tables_dir, family, width_s, fraction)
     train = table.where(F.col("split") == "train")
-    test = table.where(F.col("split") == "test")
-    store = _model_dir(spark, tables_dir, family, width_s, fraction)
-    loaded = _load_models(spark, store)
-    if loaded is not None:
-        models, trees_used = loaded
-    elif preset.patience is None:
-        models, trees_used = fc.fit_per_key(train, "site", features, label, preset), None
-        _save_models(spark, store, models, None)
-    else:
-        flagged = _validation_flag(train).checkpoint(eager=True)
-        fit_rows = flagged.where(~F.col("is_validation"))
-        held_out = flagged.where(F.col("is_validation"))
-        full = fc.fit_per_key(fit_rows, "site", features, label, preset)
-        trees_used = {}
-        for site, model in full.items():
-            val = held_out.where(F.col("site") == site)
-            watch = val if val.limit(1).count() > 0 else fit_rows.where(F.col("site") == site)
-            trees_used[site] = fc.best_rounds(model, watch, preset.patience)
-        models = fc.fit_per_key(fit_rows, "site", features, label, preset, trees=trees_used)
-        _save_models(spark, store, models, trees_used)
-    result = Fitted(models, train, test, trees_used)
-    with _LOCK:
-        _FITTED[key] = result
-    return result
+    models = stored(fc.fit_per_key(train, "site", features, label, preset), "models")
+    return Fitted(family, models, train, table.where(F.col("split") == "test"))
 
 
 def train_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site residual model (500 trees) scored on the test part: residual and predicted residual."""
     f = fitted(spark, tables_dir, "residual")
-    scored = fc.score_per_key(f.models, f.test, "site", "predicted_residual")
-    return scored.select("site", "timestamp", "residual", "predicted_residual")
+    return f.score(f.test, "predicted_residual").select("site", "timestamp", "residual", "predicted_residual")
 
 
 def train_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site direct count model (300 trees) scored on the test part."""
     f = fitted(spark, tables_dir, "direct")
-    scored = fc.score_per_key(f.models, f.test, "site")
-    return scored.select("site", "timestamp", "request_rate", "prediction")
+    return f.score(f.test).select("site", "timestamp", "request_rate", "prediction")
 
 
 def train_early_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site direct model stopped by a time-ordered validation set, with the trees kept."""
     f = fitted(spark, tables_dir, "early_stop")
-    scored = fc.score_per_key(f.models, f.test, "site")
-    used = spark.createDataFrame([(k, int(v)) for k, v in f.trees_used.items()], "site string, trees_used int")
-    return scored.join(F.broadcast(used), "site").select("site", "timestamp", "request_rate", "prediction", "trees_used")
+    return f.score(f.test).join(f.models.select("site", "trees_used"), "site").select(
+        "site", "timestamp", "request_rate", "prediction", "trees_used")
 
 
 def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt forecast counts (baseline + predicted residual) on the test buckets, with the error."""
     f = fitted(spark, tables_dir, "residual")
-    scored = fc.score_per_key(f.models, f.test, "site", "predicted_residual")
     predicted_rate = F.col("baseline") + F.col("predicted_residual")
-    return scored.select(
+    return f.score(f.test, "predicted_residual").select(
         "site", "timestamp",
         F.col("request_rate").cast("double").alias("actual"),
         "baseline", "predicted_residual",
@@ -181,27 +92,23 @@ def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 15) -> DataFrame:
-    """Top features of each site's residual model by number of tree splits (gain importance alongside)."""
-    f = fitted(spark, tables_dir, "residual")
-    base = run_dir(spark, "model-nodes")
-    parts = []
-    for site, model in sorted(f.models.items()):
-        counts = fc.split_counts(model, feat.RESIDUAL_FEATURES, spark, f"{base}/{site}")
-        parts.append(counts.withColumn("site", F.lit(site)))
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
-    w = Window.partitionBy("site").orderBy(F.col("splits").desc(), F.col("gain_importance").desc(), "feature")
-    return ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n).select(
-        "site", "rank", "feature", "splits", "gain_importance"
-    )
+    """Top features of each site's residual model by number of tree splits."""
+    counts = fc.split_counts(fitted(spark, tables_dir, "residual").models, "site", feat.RESIDUAL_FEATURES)
+    w = Window.partitionBy("site").orderBy(F.col("splits").desc(), "feature")
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).select(
+        "site", "rank", "feature", "splits")
 
 
 def recent_rows(log: DataFrame, hours: float) -> DataFrame:
-    """Each site's rows after its latest timestamp minus ``hours``."""
-    latest = log.groupBy("site").agg(F.max("timestamp").alias("_latest"))
-    cutoff = F.col("_latest") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(hours * 3600.0))
-    return log.join(broadcast_if_small(latest.cache()), "site").where(F.col("timestamp") > cutoff).drop("_latest")
+    """Each site's rows after its latest timestamp minus ``hours``.
+
+    The earliest of these limits is read first, so the scan skips everything older.
+    """
+    span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(hours * 3600.0))
+    limits = stored(log.groupBy("site").agg((F.max("timestamp") - span).alias("_after")), "recent-limits")
+    earliest = limits.agg(F.unix_micros(F.min("_after"))).first()[0]
+    return log.where(F.col("timestamp") > F.timestamp_micros(F.lit(earliest or 0))).join(limits, "site").where(
+        F.col("timestamp") > F.col("_after")).drop("_after")
 
 
 MIN_BUCKETS = 10
@@ -210,13 +117,13 @@ NOT_ENOUGH = "Not enough data points"
 
 def forecast_latest(spark: SparkSession, tables_dir: str, hours: float = 24.0) -> DataFrame:
     """Predict each site's last bucket of its recent traffic with its residual model."""
-    models = fitted(spark, tables_dir, "residual").models
+    model = fitted(spark, tables_dir, "residual")
     rate = series.request_rate(recent_rows(access_log(spark, tables_dir), hours), 60)
     buckets = rate.groupBy("site").agg(F.count(F.lit(1)).alias("_buckets"))
     rows = feat.residual_features(rate, ["site"])
     last = rows.withColumn("_r", F.row_number().over(Window.partitionBy("site").orderBy(F.col("timestamp").desc())))
     last = last.where(F.col("_r") == 1).drop("_r").join(buckets, "site").where(F.col("_buckets") >= MIN_BUCKETS)
-    scored = fc.score_per_key(models, last, "site", "predicted_residual")
+    scored = model.score(last, "predicted_residual")
     ok = scored.select(
         "site", "timestamp",
         F.col("request_rate").cast("double").alias("actual_rate"),
@@ -240,15 +147,14 @@ def forecast_steps(spark: SparkSession, tables_dir: str, steps: int = 5, hours:
 
     Each step appends one bucket per site to the series, rebuilds the features (all
     of them look only at earlier buckets) and scores the new bucket; the series is
-    checkpointed after every step so the plan does not grow with the step count.
+    read from stored tables, so no step is computed again.
     """
-    shared_dir(spark)
-    models = fitted(spark, tables_dir, "residual").models
+    model = fitted(spark, tables_dir, "residual")
     rate = series.request_rate(recent_rows(access_log(spark, tables_dir), hours), 60)
     counts = rate.groupBy("site").agg(F.count(F.lit(1)).alias("_n"))
-    current = rate.join(counts.where(F.col("_n") >= MIN_BUCKETS), "site", "left_semi").select(
+    current = stored(rate.join(counts.where(F.col("_n") >= MIN_BUCKETS), "site", "left_semi").select(
         "site", "timestamp", "pos", F.col("request_rate").cast("double").alias("request_rate")
-    ).checkpoint(eager=True)
+    ), "recent-series")
     outputs = []
     for step in range(1, steps + 1):
         tail = current.groupBy("site").agg(F.max("pos").alias("pos"), F.max("timestamp").alias("_t"))
@@ -256,106 +162,61 @@ def forecast_steps(spark: SparkSession, tables_dir: str, steps: int = 5, hours:
                           (F.col("pos") + 1).alias("pos"), F.lit(0.0).alias("request_rate"))
         extended = current.unionByName(nxt)
         rows = feat.residual_features(extended, ["site"]).join(nxt.select("site", "pos"), ["site", "pos"])
-        scored = fc.score_per_key(models, rows, "site", "predicted_residual")
-        pred = scored.select(
+        scored = model.score(rows, "predicted_residual")
+        pred = stored(scored.select(
             "site", F.lit(step).alias("step"), "timestamp", "pos", "baseline", "predicted_residual",
             F.greatest(F.lit(0.0), F.col("baseline") + F.col("predicted_residual")).alias("predicted_rate"),
-        ).checkpoint(eager=True)
+        ), "forecast-step")
         outputs.append(pred.drop("pos"))
         current = current.unionByName(
-            pred.select("site", "timestamp", "pos", F.col("predicted_rate").alias("request_rate"))
-        ).checkpoint(eager=True)
+            pred.select("site", "timestamp", "pos", F.col("predicted_rate").alias("request_rate")))
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)
     return result.withColumn("step", F.col("step").cast("int"))
 
 
-def _scored_counts(f: Fitted, family: str) -> DataFrame:
-    if family == "residual":
-        s = fc.score_per_key(f.models, f.test, "site", "predicted_residual")
-        pred = F.col("baseline") + F.col("predicted_residual")
-    else:
-        s = fc.score_per_key(f.models, f.test, "site")
-        pred = F.col("prediction")
-    return s.select("site", F.col("request_rate").cast("double").alias("actual"), pred.alias("predicted"))
+def _scored_counts(f: Fitted) -> DataFrame:
+    predicted = F.col("prediction") + (F.col("baseline") if f.family == "residual" else F.lit(0.0))
+    return f.score(f.test).select("site", F.col("request_rate").cast("double").alias("actual"), predicted.alias("predicted"))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, widths_min: tuple[int, ...] = (1, 5, 15)) -> DataFrame:
     """Direct, early-stopped and residual models at 1, 5 and 15 minutes, scored on counts per site."""
-    grid = [(family, m) for family in ("direct", "early_stop", "residual") for m in widths_min]
-    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
-        fits = list(pool.map(lambda c: fitted(spark, tables_dir, c[0], c[1] * 60), grid))
     parts = []
-    for (family, m), f in zip(grid, fits):
-        metrics = feat.regression_metrics(_scored_counts(f, family), ["site"], "actual", "predicted")
-        parts.append(metrics.select(F.lit(family).alias("family"), F.lit(m).cast("int").alias("width_min"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for family in FAMILIES:
+        for m in widths_min:
+            metrics = feat.regression_metrics(_scored_counts(fitted(spark, tables_dir, family, m * 60)), ["site"],
+                                              "actual", "predicted")
+            parts.append(metrics.select(F.lit(family).alias("family"), F.lit(m).cast("int").alias("width_min"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def training_run(spark: SparkSession, tables_dir: str, model_version: str = "1.0", out_dir: str | None = None) -> DataFrame:
-    """Train, evaluate on residuals, store each site's model with a JSON metrics record, reload and verify.
+    """Train, evaluate on residuals, store the models with a JSON metrics record, reload and verify.
 
-    The reloaded model must give the same predictions as the fitted one on the test
-    rows; otherwise the run fails.
+    The reloaded models must give the same predictions as the fitted ones on the test
+    rows; otherwise the run fails. ``out_dir`` must not exist yet.
     """
     f = fitted(spark, tables_dir, "residual")
     out = out_dir or run_dir(spark, "training-run")
     trained_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    scored = fc.score_per_key(f.models, f.test, "site", "predicted_residual")
+    f.models.write.parquet(f"{out}/models")
+    scored = stored(f.score(f.test, "predicted_residual"), "scored")
+    reloaded = Fitted(f.family, spark.read.schema(f.models.schema).parquet(f"{out}/models"), f.train, f.test)
+    again = reloaded.score(f.test, "_again").select("site", "timestamp", "_again")
+    if scored.join(again, ["site", "timestamp"]).where(F.col("predicted_residual") != F.col("_again")).limit(1).count():
+        raise RuntimeError("reloaded models score differently")
     metrics = feat.regression_metrics(scored, ["site"], "residual", "predicted_residual")
-    samples = f.train.groupBy("site").agg(F.count(F.lit(1)).alias("train_samples")).join(
-        f.test.groupBy("site").agg(F.count(F.lit(1)).alias("test_samples")), "site", "full"
-    )
+    samples = f.train.groupBy("site").agg(F.count(F.lit(1)).alias("train_samples"))
     record = metrics.join(samples, "site").select(
-        "site", "mae", "mse", "rmse", "r2",
-        F.coalesce("train_samples", F.lit(0)).cast("bigint").alias("train_samples"),
-        F.coalesce("test_samples", F.lit(0)).cast("bigint").alias("test_samples"),
-        F.lit(len(feat.RESIDUAL_FEATURES)).cast("int").alias("features"),
+        "site", "mae", "mse", "rmse", "r2", "train_samples", F.col("n").alias("test_samples"),
+        F.lit(len(feat.RESIDUAL_FEATURES)).alias("features"),
         F.lit(model_version).alias("model_version"),
         F.lit(trained_at).alias("trained_at"),
     )
-    for site, model in f.models.items():
-        path = f"{out}/models/site={site}"
-        model.write().overwrite().save(path)
-        reloaded = PipelineModel.load(path)
-        rows = f.test.where(F.col("site") == site)
-        a = model.transform(rows).select("timestamp", F.col("prediction").alias("_a"))
-        b = reloaded.transform(rows).select("timestamp", F.col("prediction").alias("_b"))
-        differing = a.join(b, "timestamp").where(F.col("_a") != F.col("_b")).limit(1).count()
-        if differing:
-            raise RuntimeError(f"reloaded model of {site} scores differently")
-    record.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
-    with HadoopTextFile(spark, f"{out}/run.json") as fh:
-        fh.write(json.dumps({"model_version": model_version, "trained_at": trained_at, "sites": sorted(f.models)}))
-    return spark.read.schema(record.schema).json(f"{out}/metrics").select(*record.columns)
-
-
-class HadoopTextFile:
-    """Write a small text file next to the models through Hadoop's file system API."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.parts: list[str] = []
-
-    def __enter__(self):
-        return self
-
-    def write(self, text: str) -> None:
-        self.parts.append(text)
-
-    def __exit__(self, *exc):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        out = p.getFileSystem(conf).create(p, True)
-        out.write(bytearray("".join(self.parts).encode("utf-8")))
-        out.close()
-        return False
+    record.coalesce(1).write.json(f"{out}/metrics")
+    return spark.read.schema(record.schema).json(f"{out}/metrics")
 
 
 def forecast_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,5 +227,5 @@ def forecast_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "site", "timestamp",
         (F.col("actual_rate") / F.lit(60.0)).alias("demand"),
         (F.col("predicted_rate") / F.lit(60.0)).alias("forecast"),
-    ).join(broadcast_if_small(policy), "site")
+    ).join(policy, "site")
     return cap.with_desired(rows).select("site", "timestamp", "demand", "forecast", "mode", "desired")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import utc_date
-from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import monitor as mon
 from tidewatch.session import ensure_utc, run_dir
 from tidewatch.sources import events as ev
@@ -173,9 +172,9 @@ def slo_windows(spark: SparkSession, tables_dir: str, width_s: int = 60) -> Data
     pol = policy(spark, tables_dir).where(F.col("slo_p95_ms").isNotNull()).select(
         F.col("service").alias("bucket"), "slo_p95_ms"
     )
-    p = points(spark, tables_dir).join(broadcast_if_small(pol), "bucket", "left_semi")
+    p = points(spark, tables_dir).join(pol, "bucket", "left_semi")
     w = mon.latency_windows(p, "bucket", width_s)
-    return w.join(broadcast_if_small(pol), "bucket").withColumnRenamed("bucket", "service")
+    return w.join(pol, "bucket").withColumnRenamed("bucket", "service")
 
 
 def slo_breach(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:

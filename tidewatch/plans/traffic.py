@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import bucket_start, live_endpoint, utc_date
-from tidewatch.functions.joins import broadcast_if_small
 from tidewatch.operators import capacity as cap
 from tidewatch.operators import series
 from tidewatch.plans.access import access_log
@@ -49,7 +48,7 @@ def outage_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regime_label(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE, recovery_min: int = 30) -> DataFrame:
     """Label each minute of the outage site's dense rollup by traffic regime."""
     outage = outage_by_id(spark, tables_dir, outage_id)
-    log = access_log(spark, tables_dir).join(F.broadcast(outage.select("site")), "site", "left_semi")
+    log = access_log(spark, tables_dir).join(outage.select("site"), "site", "left_semi")
     rollup = series.traffic_rollup(log)
     labelled = series.regime_labels(rollup, outage, recovery_min)
     return labelled.select(
@@ -92,7 +91,7 @@ def endpoint_replica_plan(spark: SparkSession, tables_dir: str, width_s: int = 9
     w = Window.partitionBy("site", "endpoint").orderBy("timestamp")
     rows = s.withColumn("demand", demand).withColumn("forecast", F.lag("demand").over(w)).where(F.col("pos") > 0)
     policy = read_table(spark, tables_dir, "scaling_policy").withColumnRenamed("service", "site")
-    planned = cap.with_desired(rows.join(broadcast_if_small(policy), "site"))
+    planned = cap.with_desired(rows.join(policy, "site"))
     return planned.select("site", "endpoint", "timestamp", "demand", "forecast", "mode", "desired")
 
 

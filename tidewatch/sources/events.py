@@ -14,7 +14,7 @@ from tidewatch.functions.frames import settle
 
 PAYLOAD_SCHEMA = (
     "struct<host string, request string, status string, bytes string, timestamp string, "
-    "latency string, active_requests string, _corrupt string>"
+    "latency string, active_requests string>"
 )
 
 # A decimal number with optional exponent, surrounding white space allowed.
@@ -27,17 +27,25 @@ IDENTITY = ["service", "time", *POINT_TAGS]
 
 
 def _number(text: Column, to: str) -> Column:
-    return F.when(text.rlike(NUMBER), F.trim(text).try_cast(to))
+    """The number a text holds; NULL for other texts and for numbers beyond the type's range."""
+    value = F.when(text.rlike(NUMBER), F.trim(text).try_cast(to))
+    return F.when(F.abs(value) < F.lit(float("inf")), value) if to == "double" else value
 
 
-def normalize_columns(m: Column, received_at: Column, braced: Column) -> dict[str, Column]:
+def payload_object(payload: Column) -> Column:
+    """The payload parsed with PAYLOAD_SCHEMA, or NULL unless it is exactly one JSON object.
+
+    Read as the only element of an array, an object that more text follows is no valid JSON.
+    """
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"})
+    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 1), F.get(items, 0))
+
+
+def normalize_columns(m: Column, received_at: Column) -> dict[str, Column]:
     """Typed point fields of one message, plus ``keep`` (false for messages to drop).
 
-    ``m`` is the payload parsed with PAYLOAD_SCHEMA; ``braced`` tells whether the
-    trimmed payload text is enclosed in braces (trailing text after a JSON object makes
-    it something other than an object).
+    ``m`` is the payload as :func:`payload_object` gives it.
     """
-    is_object = m.isNotNull() & m["_corrupt"].isNull() & braced
     lat_raw = m["latency"]
     latency = F.when(lat_raw.isNull(), F.lit(0.0)).otherwise(_number(lat_raw, "double"))
     by_raw = m["bytes"]
@@ -55,7 +63,7 @@ def normalize_columns(m: Column, received_at: Column, braced: Column) -> dict[st
         "latency": latency,
         "count": F.lit(1).cast("bigint"),
         "bytes": bytes_,
-        "keep": is_object & latency.isNotNull() & time.isNotNull(),
+        "keep": m.isNotNull() & latency.isNotNull() & time.isNotNull(),
     }
 
 
@@ -63,10 +71,9 @@ def normalize(events: DataFrame) -> DataFrame:
     """Typed metric points of the decodable messages, one per message (entry_id)."""
     parsed = events.select(
         "entry_id", "service", "received_at",
-        F.from_json("payload", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_m"),
-        F.trim("payload").rlike(r"(?s)^\{.*\}$").alias("_braced"),
+        payload_object(F.col("payload")).alias("_m"),
     )
-    cols = normalize_columns(F.col("_m"), F.col("received_at"), F.col("_braced"))
+    cols = normalize_columns(F.col("_m"), F.col("received_at"))
     out = settle(parsed.select("entry_id", "service", *[c.alias(n) for n, c in cols.items()]))
     return out.where("keep").select(*POINT_COLUMNS)
 
@@ -82,8 +89,7 @@ def upsert(points: DataFrame) -> DataFrame:
     Partial aggregation with ``max_by`` runs before the shuffle, so replays and
     re-sent messages collapse map-side.
     """
-    latest = F.max_by(F.struct(*POINT_FIELDS), F.col("entry_id"))
-    return points.groupBy(*IDENTITY).agg(latest.alias("_f")).select(*IDENTITY, *[F.col(f"_f.{f}").alias(f) for f in POINT_FIELDS])
+    return points.groupBy(*IDENTITY).agg(*[F.max_by(f, "entry_id").alias(f) for f in POINT_FIELDS])
 
 
 def pivot_fields(fields: DataFrame) -> DataFrame:

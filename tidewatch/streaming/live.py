@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators import capacity as cap
 from tidewatch.operators import monitor as mon
-from tidewatch.session import ensure_utc, run_dir
+from tidewatch.session import ensure_utc, path_exists, run_dir
 from tidewatch.sources import events as ev
 from tidewatch.sources.tables import REQUEST_EVENTS, read_table, table_path
 
@@ -162,10 +162,8 @@ def run_closed_windows(stream: DataFrame, out: str, flush: DataFrame, key: list[
     )
     q.awaitTermination()
     wm = _final_watermark(q)
-    try:
-        closed = spark.read.schema(flush.schema).parquet(f"{out}/closed")
-    except Exception:
-        closed = flush.limit(0)
+    written = path_exists(spark, f"{out}/closed")
+    closed = spark.read.schema(flush.schema).parquet(f"{out}/closed") if written else flush.limit(0)
     pending = flush if wm is None else flush.where(F.col("window_end") > F.lit(wm))
     pending = pending.join(closed.select(*key), key, "left_anti")
     pending.write.mode("overwrite").parquet(f"{out}/flushed")
@@ -195,18 +193,20 @@ def stream_sliding_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return run_closed_windows(stream, out, flush, ["service", "window_end"])
 
 
+# Above every batch id, so that open windows continue the latest state.
+LAST_BATCH = 2 ** 62
+
+
 def _latest_state(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    try:
-        st = spark.read.parquet(f"{out}/state").where(F.col("batch_id") < batch_id)
-    except Exception:
+    if not path_exists(spark, f"{out}/state"):
         return None
+    st = spark.read.parquet(f"{out}/state").where(F.col("batch_id") < batch_id)
     latest = F.max_by(F.struct("last_tick", "replicas", "last_down"), F.col("batch_id"))
     return st.groupBy("service").agg(latest.alias("_s")).select("service", "_s.*")
 
 
-def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame,
-                step_s: int = SLIDING_STEP_S) -> None:
-    """Turn one batch of closed windows into decisions, continuing each service's stored state."""
+def decide(windows: DataFrame, batch_id: int, out: str, policy: DataFrame, step_s: int = SLIDING_STEP_S) -> DataFrame:
+    """Decisions for one batch of windows, continuing each service's state stored before it."""
     spark = windows.sparkSession
     prev = _latest_state(spark, out, batch_id)
     span = windows.groupBy("service").agg(F.min("window_end").alias("_first"), F.max("window_end").alias("_last"))
@@ -225,7 +225,7 @@ def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame,
                       ["service", "tick_at"], "left").select(
         "*", F.coalesce("rps", F.lit(0.0)).alias("demand"), F.coalesce("latency", F.lit(0.0)).alias("current_latency")
     )
-    rows = cap.with_desired(rows.withColumn("forecast", F.col("demand")).join(F.broadcast(policy), "service"))
+    rows = cap.with_desired(rows.withColumn("forecast", F.col("demand")).join(policy, "service"))
     rows = rows.withColumn("tick_id", F.unix_micros("tick_at")).withColumn(
         "start_replicas", F.coalesce(F.col("start_replicas"), F.lit(1))
     )
@@ -234,7 +234,15 @@ def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame,
         "service", "tick_at",
     )
     decided = replay.join(rows.select("service", "tick_at", "demand", "current_latency"), ["service", "tick_at"])
-    decided = decided.select("service", "tick_at", "demand", "desired", "replicas", "action", "current_latency")
+    return decided.select("service", "tick_at", "demand", "desired", "replicas", "action", "current_latency")
+
+
+def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame) -> None:
+    """Store the decisions of one batch of closed windows and each service's state after it."""
+    spark = windows.sparkSession
+    windows = windows.persist()
+    decided = decide(windows, batch_id, out, policy)
+    prev = _latest_state(spark, out, batch_id)
     decided.write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}")
     stored = spark.read.parquet(f"{out}/decisions/batch_id={batch_id}")
     last = F.max_by(F.struct("tick_at", "replicas"), F.col("tick_at"))
@@ -249,10 +257,15 @@ def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame,
         "service", F.col("_l.tick_at").alias("last_tick"), F.col("_l.replicas").alias("replicas"),
         F.coalesce("_down", "_prev_down").alias("last_down"),
     ).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+    windows.unpersist()
 
 
 def run_scaling(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Run the scaling stream to the end of its input, flush the open windows, return all decisions."""
+    """Run the scaling stream to the end of its input and return all decisions.
+
+    Windows that are still open when the input ends are decided from the stored points,
+    apart from the lasting decisions and state: the next run decides them again.
+    """
     policy = read_table(spark, tables_dir, "scaling_policy")
     windows = sliding_load(identity_points(ev.normalize(message_stream(spark, tables_dir))))
     q = (
@@ -267,13 +280,12 @@ def run_scaling(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     flush = sliding_load_batch(all_points(spark, tables_dir))
     if wm is not None:
         flush = flush.where(F.col("window_end") > F.lit(wm))
-    try:
-        done = spark.read.parquet(f"{out}/decisions").agg(F.max("batch_id")).first()[0]
-    except Exception:
-        done = None
-    flush_id = (done if done is not None else -1) + 1_000_000
-    scale_batch(flush.checkpoint(eager=True), flush_id, out, policy)
-    return spark.read.parquet(f"{out}/decisions")
+    decide(flush, LAST_BATCH, out, policy).write.mode("overwrite").parquet(f"{out}/open-decisions")
+    still_open = spark.read.parquet(f"{out}/open-decisions")
+    if not path_exists(spark, f"{out}/decisions"):
+        return still_open
+    return spark.read.schema(still_open.schema).parquet(f"{out}/decisions").select(still_open.columns).unionByName(
+        still_open)
 
 
 def stream_scaling(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,26 +295,14 @@ def stream_scaling(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def stream_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest rate, latency, replicas and health status per service, from the stored decisions as a stream."""
+    """Latest rate, latency, replicas and health status per service, from the scaling stream's decisions."""
     out = out_dir or run_dir(spark, "stream-status")
     decisions = run_scaling(spark, tables_dir, f"{out}/scaling")
-    source = spark.readStream.schema(decisions.schema).parquet(f"{out}/scaling/decisions")
     latest = F.max_by(F.struct("tick_at", "demand", "current_latency", "replicas"), F.col("tick_at"))
-    status = source.groupBy("service").agg(latest.alias("_l")).select("service", "_l.*")
-
-    def keep_latest(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/status")
-
-    q = (
-        status.writeStream.foreachBatch(keep_latest)
-        .option("checkpointLocation", f"{out}/status-checkpoint")
-        .outputMode("complete")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    newest = decisions.groupBy("service").agg(latest.alias("_l")).select("service", "_l.*")
+    newest.write.mode("overwrite").parquet(f"{out}/status")
     policy = read_table(spark, tables_dir, "scaling_policy")
-    rows = spark.read.parquet(f"{out}/status").join(F.broadcast(policy), "service")
+    rows = spark.read.parquet(f"{out}/status").join(policy, "service")
     h = cap.health(F.col("demand"), F.col("replicas"), F.col("capacity_rps"), F.col("current_latency"))
     return rows.select(
         "service", "tick_at", F.col("demand").alias("current_rps"), "current_latency", "replicas",
