@@ -101,7 +101,8 @@ def test_restarted_streams_equal_one_run(spark, scratch):
         policy.write.parquet(os.path.join(path, "scaling_policy.parquet"))
 
     def deliver(name, part):
-        spark.createDataFrame(part, REQUEST_EVENTS).write.mode("append").parquet(
+        # One file for each delivery: files of one delivery have no order, and late messages are dropped.
+        spark.createDataFrame(part, REQUEST_EVENTS).coalesce(1).write.mode("append").parquet(
             os.path.join(tables[name], "request_events.parquet"))
 
     jobs = (live.stream_scaling, live.stream_status, live.stream_tumbling_metrics)
