@@ -25,7 +25,7 @@ BASELINE_SLOW_WEIGHT = 0.7
 BASELINE_FAST_WEIGHT = 0.3
 EPS_STRENGTH = 1e-5
 
-EWMA_BLOCK = 64
+EWMA_BLOCK = 1024
 
 
 def _w(keys: list[str], order: str = "pos") -> Window:
