@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from tidewatch.plans import access, capacity, eda, forecast_features, monitor, traffic
+from tidewatch.plans import access, capacity, demand, eda, forecast_features, monitor, traffic
 from tidewatch.streaming import live
 
 CASES = {
@@ -21,6 +21,8 @@ CASES = {
     "status_mix_hourly": (traffic.status_mix_hourly, traffic.STATUS_MIX_HOURLY_SQL),
     "daily_capacity_review": (capacity.daily_capacity_review, capacity.DAILY_CAPACITY_REVIEW_SQL),
     "deployment_tick_quality": (capacity.deployment_tick_quality, capacity.DEPLOYMENT_TICK_QUALITY_SQL),
+    "client_sessions": (demand.client_sessions, demand.CLIENT_SESSIONS_SQL),
+    "outage_detection": (demand.outage_detection, demand.OUTAGE_DETECTION_SQL),
     "access_log_scan": (access.access_log_scan, access.ACCESS_LOG_SCAN_SQL),
     "table_profile": (access.table_profile, access.TABLE_PROFILE_SQL),
     "value_domain": (access.value_domain, access.VALUE_DOMAIN_SQL),

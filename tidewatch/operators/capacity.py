@@ -105,7 +105,7 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _replay_group(pdf: pd.DataFrame, start: int) -> pd.DataFrame:
+def _replay_group(pdf: pd.DataFrame, start: int, carry: tuple[str, ...]) -> pd.DataFrame:
     pdf = pdf.sort_values(["tick_us", "tick_id"], kind="stable")
     desired = pdf["desired"].to_numpy()
     times = pdf["tick_us"].to_numpy()
@@ -139,10 +139,11 @@ def _replay_group(pdf: pd.DataFrame, start: int) -> pd.DataFrame:
         "desired": desired.astype(np.int32),
         "replicas": replicas.astype(np.int32),
         "action": actions,
+        **{f"carry_{name}": pdf[f"carry_{name}"].to_numpy() for name in carry},
     })
 
 
-def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1) -> DataFrame:
+def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """Replay the replica count per ``key`` in time order.
 
     Input columns: tick_id, ``key``, ``time_col``, desired, cooldown_s. Scale-ups
@@ -150,7 +151,8 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1) -> D
     least cooldown_s seconds passed since the last one (a scale-up never restarts
     the cooldown); otherwise the count is held. The count starts at ``start``, or,
     when the input carries them, at ``start_replicas`` with the last scale-down at
-    ``start_last_down`` (the state left by an earlier replay).
+    ``start_last_down`` (the state left by an earlier replay). The columns in ``carry``
+    stay with their rows.
     """
     extra = []
     if "start_replicas" in df.columns:
@@ -165,8 +167,10 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1) -> D
         F.col("desired").cast("int").alias("desired"),
         (F.col("cooldown_s").cast("bigint") * F.lit(1_000_000)).alias("cooldown_us"),
         *extra,
+        *[F.col(name).alias(f"carry_{name}") for name in carry],
     )
-    out = prepared.groupBy("key").applyInPandas(lambda pdf: _replay_group(pdf, start), REPLAY_SCHEMA)
+    schema = T.StructType([*REPLAY_SCHEMA.fields, *[prepared.schema[f"carry_{name}"] for name in carry]])
+    out = prepared.groupBy("key").applyInPandas(lambda pdf: _replay_group(pdf, start, carry), schema)
     return out.select(
         "tick_id",
         F.col("key").alias(key),
@@ -174,6 +178,7 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1) -> D
         "desired",
         "replicas",
         "action",
+        *[F.col(f"carry_{name}").alias(name) for name in carry],
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import bucket_start, utc_date
 from tidewatch.operators import capacity as cap
+from tidewatch.operators.features import with_baseline
 from tidewatch.plans.monitor import slo_windows
 from tidewatch.session import ensure_utc
 from tidewatch.sources.tables import read_table
@@ -49,16 +50,45 @@ def replicas_desired(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaling_decision_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = decisions(spark, tables_dir)
-    replay = cap.replay_cooldown(d.select("tick_id", "deployment", "tick_at", "desired", "cooldown_s"), "deployment", "tick_at")
-    return replay.join(d.select("tick_id", "service"), "tick_id")
+    return cap.replay_cooldown(d, "deployment", "tick_at", carry=("service",))
 
 
 def scaling_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replica count per deployment over time: up at once, down only after the cooldown."""
-    d = decisions(spark, tables_dir)
-    return cap.replay_cooldown(
-        d.select("tick_id", "deployment", "tick_at", "desired", "cooldown_s"), "deployment", "tick_at"
-    ).select("tick_id", "deployment", "tick_at", "desired", "replicas", "action")
+    return scaling_decision_rows(spark, tables_dir).drop("service")
+
+
+def scaling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and unserved load of four scaling strategies over each deployment's recorded load.
+
+    'naive' forecasts with the previous tick's rate, 'baseline' with the exponential
+    baseline of all earlier ticks, 'reactive' follows current demand and 'static' keeps the
+    maximum. The count after a tick has to carry the next tick's rate until that tick; a
+    deployment's last tick is not judged.
+    """
+    ticks, policy = _inputs(spark, tables_dir)
+    along = Window.partitionBy("deployment").orderBy("tick_at", "tick_id")
+    series = cap.unique_ticks(ticks).withColumn("pos", F.row_number().over(along) - 1).withColumn(
+        "previous", F.lag("window_rps").over(along))
+    next_at = F.lead("tick_at").over(along)
+    rows = (with_baseline(series, ["deployment"], "window_rps").select(
+        "*", F.lead("window_rps").over(along).alias("load"),
+        ((F.unix_micros(next_at) - F.unix_micros("tick_at")) / F.lit(1e6)).alias("seconds"))
+        .where("pos > 0").withColumnRenamed("window_rps", "demand").join(policy, "service"))
+    rows = cap.with_desired(rows, forecast="previous").withColumn("naive", F.col("desired"))
+    rows = cap.with_desired(rows, forecast="baseline").withColumn("by_baseline", F.col("desired"))
+    strategies = {"naive": F.col("naive"), "baseline": F.col("by_baseline"), "static": F.col("max_replicas"),
+                  "reactive": F.greatest("min_replicas", F.least("reactive", "max_replicas"))}
+    runs = rows.select("tick_id", "tick_at", "deployment", "cooldown_s", "capacity_rps", "load", "seconds", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("strategy"), want.cast("int").alias("desired")) for name, want in strategies.items()])))
+    replay = cap.replay_cooldown(runs.withColumn("run", F.concat_ws(":", "strategy", "deployment")), "run", "tick_at",
+                                 carry=("deployment", "strategy", "capacity_rps", "load", "seconds")).where("load is not null")
+    before = F.lag("replicas").over(Window.partitionBy("deployment", "strategy").orderBy("tick_at", "tick_id"))
+    missing = F.col("load") - F.col("replicas") * F.col("capacity_rps")
+    return replay.withColumn("changed", F.col("replicas") != before).groupBy("deployment", "strategy").agg(
+        F.count(F.lit(1)).alias("ticks"), (F.sum(F.col("replicas") * F.col("seconds")) / 3600).alias("replica_hours"),
+        F.count_if(missing > 0).alias("short_ticks"), F.sum(F.greatest(missing, F.lit(0.0)) * F.col("seconds")).alias("unserved"),
+        F.count_if("changed").alias("changes"))
 
 
 def cluster_health(spark: SparkSession, tables_dir: str) -> DataFrame:

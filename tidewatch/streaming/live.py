@@ -229,11 +229,7 @@ def decide(windows: DataFrame, batch_id: int, out: str, policy: DataFrame, step_
     rows = rows.withColumn("tick_id", F.unix_micros("tick_at")).withColumn(
         "start_replicas", F.coalesce(F.col("start_replicas"), F.lit(1))
     )
-    replay = cap.replay_cooldown(
-        rows.select("tick_id", "service", "tick_at", "desired", "cooldown_s", "start_replicas", "start_last_down"),
-        "service", "tick_at",
-    )
-    decided = replay.join(rows.select("service", "tick_at", "demand", "current_latency"), ["service", "tick_at"])
+    decided = cap.replay_cooldown(rows, "service", "tick_at", carry=("demand", "current_latency"))
     return decided.select("service", "tick_at", "demand", "desired", "replicas", "action", "current_latency")
 
 
