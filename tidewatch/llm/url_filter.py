@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "label:block"
+#: Parts that the pages of one token set are spread over when its verdict is joined.
+SPREAD = 32
 MIN_SUPPORT, MIN_ROWS, MIN_CONFIDENCE, MAX_TOKENS = 0.002, 20, 0.8, 3
 
 #: (rule, verdict); the part before the first slash is the host, the rest the path's start.
@@ -92,15 +94,18 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     ``labelled`` has url and blocked. Returns page_id, host, path, rule (the listed rule
     that decides, else null) and verdict: the rule's, or else block where a learned rule
     matches, or else allow. A null url or one without ``://`` has an empty host and path and
-    is allowed. Equal token sets are judged once, however many pages share them.
+    is allowed. Equal token sets are judged once, however many pages share them, and the
+    pages of a common one are spread over several tasks to get its verdict.
     """
     def parsed(df: DataFrame, *keep: str) -> DataFrame:
         rows = df.select(*keep, host_of("url").alias("host"), path_of("url").alias("path"))
         return rows.withColumn("tokens", tokens_of("host", "path"))
 
     learned = mine_rules(parsed(labelled.where(F.col("blocked").isNotNull()), "blocked"))
-    rows = parsed(pages, "page_id").withColumn("listed", listed_rule("host", "path", rules))
+    rows = parsed(pages, "page_id", "url").withColumn("listed", listed_rule("host", "path", rules))
     blocked = learned_blocks(rows.where("listed is null").select("tokens").distinct(), learned)
-    judged = rows.join(blocked.withColumn("learned", F.lit("block")), "tokens", "left")
+    verdicts = blocked.select("tokens", F.lit("block").alias("learned"),
+                              F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    judged = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD))).join(verdicts, ["tokens", "part"], "left")
     return judged.select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
                          F.coalesce("listed.verdict", "learned", F.lit("allow")).alias("verdict"))
