@@ -83,3 +83,13 @@ def test_token_files_hold_the_ids_of_whole_texts(spark):
         assert r.start == start and r.n_tokens == len(r.ids)
         assert sums[r.start] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r.ids))
         start += r.n_tokens
+
+
+def test_control_characters_keep_their_ids():
+    # Made-up texts: every ASCII character inside a word and alone, and no special token's string.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [text for c in map(chr, range(128)) for text in (f"a{c}b", f"one {c} Two", c)]
+    ids, ends = token_store.WordEncoder(path, 1).encode(texts)
+    own = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [
+        [*own.encode(t, add_special_tokens=False).ids, 1] for t in texts]

@@ -9,13 +9,11 @@ only, skips the rest.
 from __future__ import annotations
 
 import functools
-import unicodedata
 import zlib
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,19 +30,12 @@ BATCH_BYTES = 2 << 20
 SCHEMA = "part int, doc_id long, n_tokens long, before long, ids array<int>"
 
 
-#: How the tokenizer splits a lower-case word before it merges letters.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Its merge model spells UTF-8 bytes as characters: visible Latin-1 as itself, others from 256 on.
-VISIBLE = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
-SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
-
-
 class WordEncoder:
     """Encodes texts with a tokenizer that never merges across white space, each word once.
 
-    The ids of a text are then the ids of its words: a word goes through the tokenizer's
-    merge model when it first turns up and is copied afterwards. Texts that may hold a
-    special token's string are encoded whole.
+    The ids of a text are then the ids of its words: the tokenizer encodes a word when it
+    first turns up, and its ids are copied afterwards. Texts that may hold a special
+    token's string are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -55,20 +46,10 @@ class WordEncoder:
     def _forget(self) -> None:
         """Start with one known word, the line feed that stands for the end of a text."""
         self.place: dict[str, int] = {"\n": 0}
-        self.parts: dict[str, list[int]] = {}
         self.ids, self.ends = np.full(1 << 20, self.end_id, dtype=np.int32), np.arange(2)
 
-    def _encode_word(self, word: str) -> list[int]:
-        out: list[int] = []
-        for part in PARTS.findall(unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()):
-            if part not in self.parts:
-                spelled = part if part.isascii() else part.encode().decode("latin-1").translate(SPELLING)
-                self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
-            out += self.parts[part]
-        return out
-
     def _learn(self, words: set[str]) -> None:
-        found = [self._encode_word(w) for w in words]
+        found = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
         ends = self.ends[-1] + np.cumsum([len(x) for x in found])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, self.ids])
