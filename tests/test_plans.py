@@ -82,3 +82,23 @@ def test_scaling_laws(spark, tables):
         assert all((b - a) >= dt.timedelta(seconds=p.cooldown_s) for a, b in zip(downs, downs[1:]))
         first_set = next((i for i, r in enumerate(rs) if r.action in ("up", "down")), len(rs))
         assert all(p.min_replicas <= r.replicas <= p.max_replicas for r in rs[first_set:])
+
+
+def test_report_holds_every_analysis_whole(spark, tables):
+    rows = eda.traffic_eda_report(spark, tables).collect()
+    assert {r.section for r in rows} == {"regimes", "gaps", "profile", "cv", "compare", "density", "acf", "errors"}
+
+    def section(name, figure):
+        return sorted((r.segment, r.timestamp or r.x, r.value) for r in rows if (r.section, r.name) == (name, figure))
+
+    def job(run, place, value, variable=None):
+        return sorted((r.segment, r[place], r[value]) for r in run(spark, tables).collect()
+                      if variable is None or r.variable == variable)
+
+    assert section("profile", "rps") == job(eda.burst_profile, "timestamp", "rps")
+    assert section("errors", "error_rate") == job(eda.error_rate, "timestamp", "error_rate")
+    for variable in ("rps", "throughput", "cv"):
+        expected = job(eda.autocorrelation, "lag", "acf", variable)
+        assert expected and [r[:2] for r in section("acf", f"{variable}_acf")] == [r[:2] for r in expected]
+    for variable in ("iat", "rps", "throughput"):
+        assert len(section("density", variable)) == len(job(eda.density_estimate, "x", "density", variable)) > 0

@@ -6,12 +6,16 @@ gaps between them; the later ones work on dense per-segment minute buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import segments as seg
 from tidewatch.plans.access import access_log
 from tidewatch.plans.traffic import DEFAULT_OUTAGE, outage_by_id, regime_label
+from tidewatch.session import stored
 
 
 def outage_split(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE) -> DataFrame:
@@ -71,60 +75,70 @@ def _profile_long(gaps: DataFrame) -> DataFrame:
     return profile.select("segment", "timestamp", pairs.alias("_p")).select("segment", "timestamp", "_p.*")
 
 
-def density_estimate(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE) -> DataFrame:
-    """Gaussian kernel density of gaps under 60 s, per-minute counts and per-minute bytes, per segment."""
-    gaps = inter_arrival(spark, tables_dir, outage_id)
+def _densities(gaps: DataFrame) -> DataFrame:
     short = gaps.where(F.col("iat") < 60).select("segment", F.lit("iat").alias("variable"), F.col("iat").alias("value"))
     per_minute = _profile_long(gaps).where(F.col("variable") != "cv").select("segment", "variable", "value")
     return seg.kernel_density(short.unionByName(per_minute), ["segment", "variable"], "value")
 
 
+def density_estimate(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE) -> DataFrame:
+    """Gaussian kernel density of gaps under 60 s, per-minute counts and per-minute bytes, per segment."""
+    return _densities(inter_arrival(spark, tables_dir, outage_id))
+
+
+def _autocorrelations(gaps: DataFrame) -> DataFrame:
+    return seg.autocorrelation(_profile_long(gaps), ["segment", "variable"], "timestamp", "value")
+
+
 def autocorrelation(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE) -> DataFrame:
     """Autocorrelation of per-minute count, bytes and CV at lags 0 to 70, with the 95% band."""
-    long = _profile_long(inter_arrival(spark, tables_dir, outage_id))
-    return seg.autocorrelation(long, ["segment", "variable"], "timestamp", "value")
+    return _autocorrelations(inter_arrival(spark, tables_dir, outage_id))
+
+
+def _figures(section: str, rows: DataFrame, columns: tuple[str, ...], name: Callable[[str], Column] = F.lit,
+             timestamp: str | None = None, x: str | None = None) -> DataFrame:
+    """Report rows of one section: one for each of ``columns`` in each of ``rows``, called ``name(column)``."""
+    pairs = F.explode(F.array(*[F.struct(name(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    at = F.lit(None) if timestamp is None else F.col(timestamp)
+    place = F.lit(None) if x is None else F.col(x)
+    return rows.select(F.lit(section).alias("section"), "segment", at.cast("timestamp").alias("timestamp"),
+                       place.cast("double").alias("x"), pairs.alias("_p")).select(
+        "section", "segment", "_p.name", "timestamp", "x", "_p.value")
 
 
 def traffic_eda_report(spark: SparkSession, tables_dir: str, outage_id: int = DEFAULT_OUTAGE) -> DataFrame:
     """The whole exploratory analysis of the outage site as one long table of named figures.
 
-    Columns: section, segment, name, value. Sections: regimes (minutes and imputed
-    minutes per regime), gaps (band share), cv (summary per width), compare (before
-    and after means and their ratio), errors (overall error percentage per segment),
-    acf (the autocorrelation of per-minute counts at lags 1, 5, 15 and 60).
+    Columns: section, segment, name, timestamp (of figures per minute), x (the lag, or the
+    place on a density's axis), value. Sections: regimes (minutes and imputed minutes per
+    regime), gaps (band share), profile (the burst profile per minute), cv (summary per
+    width), compare (before and after means and their ratio), density (of gaps, counts and
+    bytes), acf (autocorrelation of counts, bytes and CV at every lag, with its band), errors
+    (per minute, and the overall percentage without a timestamp).
     """
-    regimes = regime_label(spark, tables_dir, outage_id).groupBy("regime").agg(
-        F.count(F.lit(1)).cast("double").alias("buckets"), F.sum("is_imputed").cast("double").alias("imputed")
-    )
-    out = [
-        regimes.select(F.lit("regimes").alias("section"), F.col("regime").alias("segment"),
-                       F.lit("minutes").alias("name"), F.col("buckets").alias("value")),
-        regimes.select(F.lit("regimes"), F.col("regime"), F.lit("imputed_minutes"), F.col("imputed")),
+    regimes = regime_label(spark, tables_dir, outage_id).groupBy(F.col("regime").alias("segment")).agg(
+        F.count(F.lit(1)).alias("minutes"), F.sum("is_imputed").alias("imputed_minutes"))
+    gaps = stored(inter_arrival(spark, tables_dir, outage_id), "report-gaps")
+    multi, errors = seg.cv_multi_window(gaps), seg.error_rate(gaps)
+    overall = errors.groupBy("segment").agg(
+        (F.lit(100.0) * F.sum("total_errors") / F.sum("total_requests")).alias("error_pct"))
+    parts = [
+        _figures("regimes", regimes, ("minutes", "imputed_minutes")),
+        _figures("gaps", seg.iat_band_share(gaps).withColumnRenamed("pct", "pct_gaps_0_5s"),
+                 ("gaps", "in_band", "pct_gaps_0_5s")),
+        _figures("profile", seg.burst_profile(gaps), ("rps", "throughput", "iat_mu", "iat_sigma", "cv"),
+                 timestamp="timestamp"),
+        _figures("cv", seg.cv_summary(multi), ("n", "mean", "std", "min", "p25", "p50", "p75", "max"),
+                 lambda c: F.concat("column_name", F.lit(f"_{c}"))),
+        _figures("compare", seg.segment_compare(multi).withColumn("segment", F.lit("all")),
+                 ("mean_cv_before", "mean_cv_after", "ratio"),
+                 lambda c: F.concat(F.lit(f"{c}_"), F.col("width_min").cast("string"), F.lit("min"))),
+        _figures("density", _densities(gaps), ("density",), lambda c: F.col("variable"), x="x"),
+        _figures("acf", _autocorrelations(gaps), ("acf", "band"), lambda c: F.concat("variable", F.lit(f"_{c}")), x="lag"),
+        _figures("errors", errors, ("total_requests", "total_errors", "error_rate"), timestamp="timestamp"),
+        _figures("errors", overall, ("error_pct",)),
     ]
-    gaps = inter_arrival(spark, tables_dir, outage_id)
-    band = seg.iat_band_share(gaps)
-    out.append(band.select(F.lit("gaps"), "segment", F.lit("pct_gaps_0_5s"), F.col("pct")))
-    multi = seg.cv_multi_window(gaps)
-    summary = seg.cv_summary(multi)
-    for stat in ("n", "mean", "std", "p50"):
-        out.append(summary.select(F.lit("cv"), "segment", F.concat(F.col("column_name"), F.lit("_" + stat)),
-                                  F.col(stat).cast("double")))
-    cmp_ = seg.segment_compare(multi)
-    for c in ("mean_cv_before", "mean_cv_after", "ratio"):
-        out.append(cmp_.select(F.lit("compare"), F.lit("all"), F.concat(F.lit(c + "_"), F.col("width_min").cast("string"),
-                                                                       F.lit("min")), F.col(c)))
-    errs = seg.error_rate(gaps).groupBy("segment").agg(
-        (F.lit(100.0) * F.sum("total_errors") / F.sum("total_requests")).alias("pct")
-    )
-    out.append(errs.select(F.lit("errors"), "segment", F.lit("error_pct"), "pct"))
-    acf = seg.autocorrelation(_profile_long(gaps).where(F.col("variable") == "rps"), ["segment", "variable"],
-                              "timestamp", "value")
-    out.append(acf.where(F.col("lag").isin(1, 5, 15, 60)).select(
-        F.lit("acf"), "segment", F.concat(F.lit("rps_lag_"), F.col("lag").cast("string")), "acf"))
-    report = out[0]
-    for part in out[1:]:
-        report = report.union(part)
-    return report
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 # --- The same results stated in plain SQL, checked against the jobs by the tests ---
