@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -69,3 +70,14 @@ def test_secret_scan_finds_places_and_drops_harmless_strings(spark):
     rows = secret_scan.scan(documents(spark, texts), model).collect()
     assert {(r.doc_id, r.candidate) for r in rows} >= {(0, key), (0, key[::-1])} and all(r.doc_id != 1 for r in rows)
     assert all(texts[r.doc_id][r.start:r.start + r.length] == r.candidate for r in rows)
+
+
+def test_secret_scan_judges_strings_without_digits(spark):
+    # All keys here are made up for the test; the harmless strings are ordinary long words.
+    pick = random.Random(3)
+    keys = ["".join(pick.choices("BCDFGHJKLMNPQRSTVWXZbcdfghjklmnpqrstvwxz", k=20)) for _ in range(101)]
+    words = ["internationalization", "Verantwortungsbewusstsein", "counterrevolutionaries", "responsabilidades-comunes"]
+    findings = [(k, 'the token = "', '" of', 1) for k in keys[1:]] + [(w, "with ", " of", 0) for w in words * 25]
+    model = secret_scan.train(spark.createDataFrame(findings, "candidate string, before string, after string, label int"))
+    texts = [f'a token = "{keys[0]}" here', "with telecommunications of"]
+    assert [(r.doc_id, r.candidate) for r in secret_scan.scan(documents(spark, texts), model).collect()] == [(0, keys[0])]

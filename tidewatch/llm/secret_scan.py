@@ -14,8 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of at least 16 key characters, one of them a digit, that no such character precedes.
-CANDIDATE = "(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{16,}+"
+#: Runs of at least 16 key characters that no such character precedes.
+CANDIDATE = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{16,}+"
 BEFORE, AFTER = 40, 8
 
 #: Words that name a secret, and words that name harmless long strings.
