@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import (decontamination, mixing, quality_classifier, quality_rules, sharding, simhash, token_store,
-                           toxicity, url_filter)
+from tidewatch.llm import (decontamination, mixing, quality_classifier, quality_rules, sharding, simhash, source_audit,
+                           token_store, toxicity, url_filter)
 from tidewatch.llm.labelled import held_out
 from tidewatch.session import run_dir
 
@@ -101,3 +101,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of all documents differ in wording, per language, and each one's own terms."""
+    return source_audit.source_divergence(table(spark, tables_dir, "documents"))
