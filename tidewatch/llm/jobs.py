@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import (decontamination, mixing, quality_classifier, quality_rules, sharding, simhash, source_audit,
                            token_store, toxicity, url_filter)
+from tidewatch.llm import repeated_passages as passages
 from tidewatch.llm.labelled import held_out
 from tidewatch.session import run_dir
 
@@ -106,3 +107,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of all documents differ in wording, per language, and each one's own terms."""
     return source_audit.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document's text an earlier document holds already, and a digest of the rest."""
+    found = passages.without_repeated_passages(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["length"])
+    return found.select("doc.doc_id", (F.length("kept") + total).alias("n_bytes"), total.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
