@@ -35,7 +35,9 @@ GROUP = 16
 SLICE_BYTES = 4 << 20
 #: Text per part of the exchanged anchors and pieces, and per suffix array.
 PART_BYTES = 16 << 20
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
+#: Below one open place in so many, only the intervals that began on the last level are looked at.
+SPARSE = 16
 #: What a part tells about a document: a row is a document's id with a hash of its text.
 FOUND = "key long, row long, found binary"
 NO_DOC = np.iinfo(np.int64).max
@@ -77,38 +79,55 @@ def pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text[first], first - (ends - [len(t) for t in texts])[text[first]], strings, low[first]
 
 
+def _sorted(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, numbers of so many bits, and a mark on the first of each equal few.
+
+    Key and place are sorted as one number if both fit, which is several times as fast.
+    """
+    places = len(keys).bit_length()
+    if bits + places <= 64:
+        both = np.sort((keys << np.uint64(places)) | np.arange(len(keys), dtype=np.uint64))
+        order, keys = (both & np.uint64((1 << places) - 1)).astype(np.int64), both >> np.uint64(places)
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    return order, np.concatenate([[True], keys[1:] != keys[:-1]])
+
+
 def common_strings(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of ``text`` sorted by what follows, and where a new string of ``length`` bytes begins there."""
-    n = len(text)
     padded = text + bytes(2 * length + 8)
-    rank, known = _words(padded, ">")[:n + length], 8
-    while True:
-        order = np.argsort(rank[:n + length], kind="stable")
-        ranked = rank[order]
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
-        if known == length:
-            break
+    size = len(text) + length
+    bits, known = size.bit_length(), 5
+    order, new = _sorted(_words(padded, ">")[:size] >> np.uint64(24), 40)
+    while known < length:
+        rank = np.empty(size, np.uint64)
+        rank[order] = np.cumsum(new, dtype=np.uint64)
         step = min(known, length - known)
-        ahead = np.zeros(len(rank), np.int64)
-        ahead[:-step] = rank[step:]
-        rank, known = rank * len(rank) + ahead, known + step
+        pair = rank << np.uint64(bits)
+        pair[:-step] |= rank[step:]
+        order, new = _sorted(pair, 2 * bits)
+        known += step
     byte = np.frombuffer(padded, np.uint8)
     transform, starts = byte[order - 1], byte[order]
     # The k-th place that starts with a byte continues at the k-th place that this byte comes before.
     following = np.argsort(transform, kind="stable")
     following = following[order[following] > 0]
-    last = int(np.flatnonzero(order == len(order) - 1)[0])
+    last = int(np.flatnonzero(order == size - 1)[0])
     following = np.insert(following, last, last)
     parted = np.concatenate([[True], starts[1:] != starts[:-1]])
-    open_places = np.flatnonzero(~parted)
+    together = np.flatnonzero(~parted)
+    this, above = following[together], following[together - 1]
+    fresh = np.flatnonzero(parted)
     for _ in range(1, length):
-        interval = np.cumsum(parted, dtype=np.int32)
-        apart = interval[following[open_places]] != interval[following[open_places - 1]]
-        if not len(open_places):
-            break
-        parted[open_places[apart]] = True
-        open_places = open_places[~apart]
+        if SPARSE * len(together) < size:
+            apart = np.searchsorted(fresh, this, "right") > np.searchsorted(fresh, above, "right")
+        else:
+            interval = np.cumsum(parted, dtype=np.int32)
+            apart = interval[this] != interval[above]
+        fresh = together[apart]
+        parted[fresh] = True
+        together, this, above = together[~apart], this[~apart], above[~apart]
     return order, parted
 
 
