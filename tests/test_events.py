@@ -42,7 +42,7 @@ def test_normalize_defaults_and_drops(spark):
 def test_only_single_json_objects_count(spark):
     # Payloads made up for the test.
     payloads = ["{'host': 'x'}", '{"host": "a"} {"host": "b"}', '{"host": "a"}, {"host": "b"}', '{"host": "a"} junk}', "null",
-                '{"latency": "1e400"}', '\t{"host": "ok"}\r\n', "", None, "{}"]
+                '{"latency": "1e400"}', '{"host": "x"}]', '{"host": "x"}] junk', '{"host": "x"}]}', '\t{"host": "ok"}\r\n', "", None, "{}"]
     df = spark.createDataFrame([(i, "svc", RECEIVED, p) for i, p in enumerate(payloads)],
                                "entry_id bigint, service string, received_at timestamp, payload string")
-    assert {r.entry_id: r.host for r in ev.normalize(df).collect()} == {6: "ok", 9: "unknown_host"}
+    assert {r.entry_id: r.host for r in ev.normalize(df).collect()} == {9: "ok", 12: "unknown_host"}

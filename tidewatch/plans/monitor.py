@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import utc_date
 from tidewatch.operators import monitor as mon
-from tidewatch.session import ensure_utc, run_dir
+from tidewatch.session import ensure_utc, run_dir, stored
 from tidewatch.sources import events as ev
+from tidewatch.sources.stored_tables import PointStore
 from tidewatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -33,49 +34,22 @@ def event_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.normalize(ev.unique_messages(request_events(spark, tables_dir)))
 
 
-class PointStore:
-    """A point table kept as numbered Parquet versions under one folder.
+POINT_SCHEMA = ("entry_id bigint, service string, time timestamp, endpoint string, method string, status string, "
+                "host string, latency double, count bigint, bytes bigint")
 
-    ``merge`` unions the current version with a batch of normalized points, keeps
-    one row per identity (fields of the highest entry_id) and writes the next
-    version; readers always see a complete version. Because the entry_id is stored,
-    merging a replayed batch changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = 0
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:06d}"
-
-    def current(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(self._version_path(self.version))
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        cols = ev.POINT_COLUMNS
-        cur = self.current()
-        rows = batch.select(*cols) if cur is None else cur.select(*cols).unionByName(batch.select(*cols))
-        latest = F.max_by(F.struct("entry_id", *ev.POINT_FIELDS), F.col("entry_id"))
-        merged = rows.groupBy(*ev.IDENTITY).agg(latest.alias("_f")).select(
-            F.col("_f.entry_id").alias("entry_id"), *ev.IDENTITY, *[F.col(f"_f.{f}").alias(f) for f in ev.POINT_FIELDS]
-        )
-        self.version += 1
-        merged.write.parquet(self._version_path(self.version))
-        return self.current()
-
-    def points(self) -> DataFrame:
-        cur = self.current()
-        return cur.select(*ev.IDENTITY, *ev.POINT_FIELDS)
+def point_store(spark: SparkSession, path: str) -> PointStore:
+    """The lasting store of request points under ``path``, new or as an earlier run left it."""
+    return PointStore(spark, path, ev.IDENTITY, ev.POINT_FIELDS, POINT_SCHEMA)
 
 
 def point_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all normalized points into a point store keyed by identity and return its rows."""
-    store = PointStore(spark, store_dir or run_dir(spark, "points"))
-    store.merge(event_normalize(spark, tables_dir))
+    """Merge all normalized points into a point store keyed by identity and return its rows.
+
+    A store that already exists is added to.
+    """
+    store = point_store(spark, store_dir or run_dir(spark, "points"))
+    store.merge(stored(event_normalize(spark, tables_dir), "normalized-points"))
     return store.points()
 
 

@@ -76,7 +76,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in any storage that Spark can reach."""
+def _file_system(spark: SparkSession, path: str):
+    """The storage that holds ``path``, any that Spark can reach, and the path in its terms."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, target = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder; the folder that ``to`` lies in is made if needed."""
+    files, source = _file_system(spark, path)
+    target = _file_system(spark, to)[1]
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"{path} can't be moved to {to}.")

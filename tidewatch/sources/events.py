@@ -35,10 +35,14 @@ def _number(text: Column, to: str) -> Column:
 def payload_object(payload: Column) -> Column:
     """The payload parsed with PAYLOAD_SCHEMA, or NULL unless it is exactly one JSON object.
 
-    Read as the only element of an array, an object that more text follows is no valid JSON.
+    It is read as the first element of an array that ends with a mark made from the payload
+    itself. If text follows the object, the array ends early or has more elements.
     """
-    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"})
-    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 1), F.get(items, 0))
+    mark = F.xxhash64(payload).cast("string")
+    text = F.concat(F.lit("["), payload, F.lit(',{"host":"'), mark, F.lit('"}]'))
+    items = F.from_json(text, f"array<{PAYLOAD_SCHEMA}>", {"allowSingleQuotes": "false"})
+    alone = (F.size(items) == 2) & (F.get(items, 1)["host"] == mark)
+    return F.when(payload.rlike(r"^[ \t\r\n]*\{") & alone, F.get(items, 0))
 
 
 def normalize_columns(m: Column, received_at: Column) -> dict[str, Column]:
