@@ -46,9 +46,9 @@ def test_early_stop_keeps_the_best_round(spark):
 @pytest.fixture
 def quick_presets(monkeypatch):
     """The jobs with few trees, so that each runs in seconds."""
-    for family, (features, label, preset) in forecast.FAMILIES.items():
+    for family, (features, label, preset, naive) in forecast.FAMILIES.items():
         quick = fc.Preset(family, trees=15, rate=0.2, depth=3, min_leaf=20, patience=preset.patience and 5)
-        monkeypatch.setitem(forecast.FAMILIES, family, (features, label, quick))
+        monkeypatch.setitem(forecast.FAMILIES, family, (features, label, quick, naive))
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -83,4 +83,51 @@ def test_comparison_ranking_and_stored_run(spark, quick_presets, scratch):
     out = os.path.join(scratch, "run")
     records = forecast.training_run(spark, quick_presets, "2.1", out).collect()
     assert {r.model_version for r in records} == {"2.1"} and {r.features for r in records} == {18}
-    assert spark.read.parquet(f"{out}/models").count() == len(records)
+    assert forecast.ModelStore(spark, out).load("residual").count() == len(records)
+
+
+def test_forecasts_with_stored_models_fit_nothing(spark, quick_presets, scratch, monkeypatch):
+    fresh = forecast.forecast_latest(spark, quick_presets).orderBy("site").collect()
+    for version in ("1.0", "1.1"):
+        forecast.training_run(spark, quick_presets, version, scratch)
+    assert forecast.ModelStore(spark, scratch).log.latest()[1]["model_version"] == "1.1"
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a stored model needs no fit")
+
+    monkeypatch.setattr(fc, "fit_per_key", refuse)
+    assert forecast.forecast_latest(spark, quick_presets, models_dir=scratch).orderBy("site").collect() == fresh
+    assert forecast.forecast_steps(spark, quick_presets, 1, models_dir=scratch).count() == sum(not r.error for r in fresh)
+    assert forecast.forecast_capacity_plan(spark, quick_presets, models_dir=scratch).count() > 0
+    assert forecast.feature_importance(spark, quick_presets, models_dir=scratch).count() > 0
+    with pytest.raises(LookupError):
+        forecast.ModelStore(spark, scratch).load("direct")
+
+
+@pytest.fixture
+def uneven_sites(spark, quick_presets, scratch):
+    """A made-up log: a busy site, one with a last request after silent days, one that was hardly used before."""
+    t0, rows = dt.datetime(2024, 3, 1, tzinfo=UTC), []
+    for i in range(900):
+        rows += [("busy", t0 + dt.timedelta(minutes=i, seconds=k)) for k in range(3 + i % 7)]
+        rows.append(("quiet", t0 + dt.timedelta(minutes=i)))
+    rows.append(("quiet", t0 + dt.timedelta(days=3)))
+    rows += [("late", t0)] * 200 + [("late", t0 + dt.timedelta(days=2, minutes=i)) for i in range(40)]
+    log = spark.createDataFrame(rows, "site string, timestamp timestamp").selectExpr(
+        "'h' AS host", "timestamp", "'GET / HTTP/1.0' AS request", "200 AS status", "5L AS bytes", "site")
+    log.write.parquet(f"{scratch}/access_log.parquet")
+    return scratch
+
+
+def test_quiet_sites_stop_no_forecast(spark, uneven_sites):
+    latest = {r.site: r for r in forecast.forecast_latest(spark, uneven_sites).collect()}
+    assert set(latest) == {"busy", "quiet", "late"}
+    assert latest["quiet"].error == forecast.NOT_ENOUGH and latest["quiet"].timestamp is None
+    assert latest["late"].error is None and latest["late"].predicted_rate == latest["late"].baseline
+    assert latest["busy"].predicted_residual != 0
+    for job in (forecast.train_residual, forecast.train_direct, forecast.train_early_stop, forecast.forecast_score):
+        assert {"busy", "late"} <= {r.site for r in job(spark, uneven_sites).collect()}
+    grid = forecast.model_comparison(spark, uneven_sites, widths_min=(1,)).collect()
+    assert {(r.family, r.site) for r in grid} >= {(f, s) for f in forecast.FAMILIES for s in ("busy", "late")}
+    assert {"busy", "late"} <= {r.site for r in forecast.training_run(spark, uneven_sites).collect()}
+    assert {r.site for r in forecast.forecast_steps(spark, uneven_sites, 2).collect()} == {"busy", "late"}

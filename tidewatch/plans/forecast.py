@@ -2,12 +2,15 @@
 
 Train and test parts come from the chronological split of each site's access rows;
 features are built separately on each part, so the exponential averages restart on
-the test part. Every job fits the models it needs from the tables it is given.
+the test part. A job fits the models it needs, or takes stored ones: ``training_run`` keeps
+its models in a folder that the other jobs accept as ``models_dir``. Sites with too little
+traffic for a model are forecast by their baseline alone, or by their previous count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,44 +24,76 @@ from tidewatch.operators import series
 from tidewatch.plans.access import access_log
 from tidewatch.plans.forecast_features import split_rate_series
 from tidewatch.session import run_dir, stored
+from tidewatch.sources.stored_tables import CommitLog
 from tidewatch.sources.tables import read_table
 
+#: Features, label and preset of each model family, and the forecast where a site has no model (0 if none).
 FAMILIES = {
-    "residual": (feat.RESIDUAL_FEATURES, "residual", fc.RESIDUAL_PRESET),
-    "direct": (feat.DIRECT_FEATURES, "request_rate", fc.DIRECT_PRESET),
-    "early_stop": (feat.DIRECT_FEATURES, "request_rate", fc.EARLY_STOP_PRESET),
+    "residual": (feat.RESIDUAL_FEATURES, "residual", fc.RESIDUAL_PRESET, None),
+    "direct": (feat.DIRECT_FEATURES, "request_rate", fc.DIRECT_PRESET, "lag_1"),
+    "early_stop": (feat.DIRECT_FEATURES, "request_rate", fc.EARLY_STOP_PRESET, "lag_1"),
 }
 
+MODEL = "site string, model binary, trees_used int"
+
+
+class ModelStore:
+    """Per-site models under one folder. Every save adds a version; the latest of a family is used."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.log = CommitLog(spark, f"{path.rstrip('/')}/models")
+
+    def save(self, models: DataFrame, family: str, **notes: str) -> int:
+        number, _ = self.log.latest()
+        data = f"data/{uuid.uuid4().hex}"
+        models.write.parquet(f"{self.log.path}/{data}")
+        self.log.commit(number + 1, {"family": family, "data": data} | notes)
+        return number + 1
+
+    def load(self, family: str, version: int | None = None) -> DataFrame:
+        """The models of a version, or the latest ones of the family."""
+        for number in reversed(self.log.numbers()):
+            if version in (None, number) and (entry := self.log.entry(number))["family"] == family:
+                return self.log.spark.read.schema(MODEL).parquet(f"{self.log.path}/{entry['data']}")
+        raise LookupError(f"No {family} model is stored in {self.log.path}.")
+
 
 @dataclass
 class Fitted:
-    """Fitted per-site models of one family and width, with their stored feature tables."""
+    """Per-site models of one family, with the stored feature tables they were fitted on."""
 
     family: str
     models: DataFrame
-    train: DataFrame
-    test: DataFrame
+    train: DataFrame | None = None
+    test: DataFrame | None = None
 
     def score(self, rows: DataFrame, out: str = "prediction") -> DataFrame:
-        return fc.score_per_key(self.models, rows, "site", FAMILIES[self.family][0], out)
+        return fc.score_per_key(self.models, rows, "site", FAMILIES[self.family][0], out, FAMILIES[self.family][3])
 
 
 def feature_table(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60, fraction: float = 0.8) -> DataFrame:
-    """Features built separately on the train and test part of every site (keys site, split), stored."""
+    """Features built separately on the train and test part of every site (keys site, split)."""
     rate = split_rate_series(spark, tables_dir, width_s, fraction)
     build = feat.residual_features if family == "residual" else feat.direct_features
-    return stored(build(rate, ["site", "split"]), "features")
+    return build(rate, ["site", "split"])
 
 
-def fitted(spark: SparkSession, tables_dir: str, family: str, width_s: int = 60, fraction: float = 0.8) -> Fitted:
+def fitted(spark: SparkSession, tables_dir: str, family: str) -> Fitted:
     """Fit one model per site for a family ('residual', 'direct' or 'early_stop') and store the models."""
-    features, label, preset = FAMILIES[family]
-    table = feature_table(spark, tables_dir, family, width_s, fraction)
+    features, label, preset, _ = FAMILIES[family]
+    table = stored(feature_table(spark, tables_dir, family), "features")
     train = table.where(F.col("split") == "train")
     models = stored(fc.fit_per_key(train, "site", features, label, preset), "models")
     return Fitted(family, models, train, table.where(F.col("split") == "test"))
 
 
+def residual_model(spark: SparkSession, tables_dir: str, models_dir: str | None) -> Fitted:
+    """The residual models stored in ``models_dir``, or newly fitted ones without it."""
+    if models_dir is None:
+        return fitted(spark, tables_dir, "residual")
+    return Fitted("residual", ModelStore(spark, models_dir).load("residual"))
+
+
 def train_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site residual model (500 trees) scored on the test part: residual and predicted residual."""
     f = fitted(spark, tables_dir, "residual")
@@ -74,7 +109,7 @@ def train_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_early_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site direct model stopped by a time-ordered validation set, with the trees kept."""
     f = fitted(spark, tables_dir, "early_stop")
-    return f.score(f.test).join(f.models.select("site", "trees_used"), "site").select(
+    return f.score(f.test).join(f.models.select("site", "trees_used"), "site", "left").select(
         "site", "timestamp", "request_rate", "prediction", "trees_used")
 
 
@@ -91,9 +126,9 @@ def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 15) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 15, models_dir: str | None = None) -> DataFrame:
     """Top features of each site's residual model by number of tree splits."""
-    counts = fc.split_counts(fitted(spark, tables_dir, "residual").models, "site", feat.RESIDUAL_FEATURES)
+    counts = fc.split_counts(residual_model(spark, tables_dir, models_dir).models, "site", feat.RESIDUAL_FEATURES)
     w = Window.partitionBy("site").orderBy(F.col("splits").desc(), "feature")
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).select(
         "site", "rank", "feature", "splits")
@@ -115,9 +150,13 @@ MIN_BUCKETS = 10
 NOT_ENOUGH = "Not enough data points"
 
 
-def forecast_latest(spark: SparkSession, tables_dir: str, hours: float = 24.0) -> DataFrame:
-    """Predict each site's last bucket of its recent traffic with its residual model."""
-    model = fitted(spark, tables_dir, "residual")
+def forecast_latest(spark: SparkSession, tables_dir: str, hours: float = 24.0, models_dir: str | None = None) -> DataFrame:
+    """Predict each site's last bucket of its recent traffic with its residual model.
+
+    Every site has a row: one with fewer than 10 buckets says so in ``error``, and one
+    without a model is forecast by its baseline.
+    """
+    model = residual_model(spark, tables_dir, models_dir)
     rate = series.request_rate(recent_rows(access_log(spark, tables_dir), hours), 60)
     buckets = rate.groupBy("site").agg(F.count(F.lit(1)).alias("_buckets"))
     rows = feat.residual_features(rate, ["site"])
@@ -142,14 +181,15 @@ def forecast_latest(spark: SparkSession, tables_dir: str, hours: float = 24.0) -
     return ok.unionByName(short)
 
 
-def forecast_steps(spark: SparkSession, tables_dir: str, steps: int = 5, hours: float = 24.0) -> DataFrame:
+def forecast_steps(spark: SparkSession, tables_dir: str, steps: int = 5, hours: float = 24.0,
+                   models_dir: str | None = None) -> DataFrame:
     """Forecast each site's next ``steps`` buckets, feeding each floored prediction back as a count.
 
     Each step appends one bucket per site to the series, rebuilds the features (all
     of them look only at earlier buckets) and scores the new bucket; the series is
     read from stored tables, so no step is computed again.
     """
-    model = fitted(spark, tables_dir, "residual")
+    model = residual_model(spark, tables_dir, models_dir)
     rate = series.request_rate(recent_rows(access_log(spark, tables_dir), hours), 60)
     counts = rate.groupBy("site").agg(F.count(F.lit(1)).alias("_n"))
     current = stored(rate.join(counts.where(F.col("_n") >= MIN_BUCKETS), "site", "left_semi").select(
@@ -176,52 +216,59 @@ def forecast_steps(spark: SparkSession, tables_dir: str, steps: int = 5, hours:
     return result.withColumn("step", F.col("step").cast("int"))
 
 
-def _scored_counts(f: Fitted) -> DataFrame:
-    predicted = F.col("prediction") + (F.col("baseline") if f.family == "residual" else F.lit(0.0))
-    return f.score(f.test).select("site", F.col("request_rate").cast("double").alias("actual"), predicted.alias("predicted"))
-
-
 def model_comparison(spark: SparkSession, tables_dir: str, widths_min: tuple[int, ...] = (1, 5, 15)) -> DataFrame:
-    """Direct, early-stopped and residual models at 1, 5 and 15 minutes, scored on counts per site."""
+    """Direct, early-stopped and residual models at 1, 5 and 15 minutes, scored on counts per site.
+
+    One job fits the models of all families, widths and sites side by side. Families with
+    the same features share their table.
+    """
     parts = []
-    for family in FAMILIES:
-        for m in widths_min:
-            metrics = feat.regression_metrics(_scored_counts(fitted(spark, tables_dir, family, m * 60)), ["site"],
-                                              "actual", "predicted")
-            parts.append(metrics.select(F.lit(family).alias("family"), F.lit(m).cast("int").alias("width_min"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    for width in widths_min:
+        for families in (("residual",), ("direct", "early_stop")):
+            features, label, _, naive = FAMILIES[families[0]]
+            parts.append(feature_table(spark, tables_dir, families[0], width * 60).select(
+                F.lit(width).cast("int").alias("width_min"), "site", "timestamp", F.lit(",".join(families)).alias("families"),
+                F.array(*[F.col(f).cast("double") for f in features]).alias("x"), F.col(label).cast("double").alias("y"),
+                (F.col("baseline") if families[0] == "residual" else F.lit(0.0)).alias("base"),
+                (F.col(naive).cast("double") if naive else F.lit(0.0)).alias("naive"),
+                (F.col("split") == "train").alias("is_train")))
+    table = stored(reduce(DataFrame.unionByName, parts), "comparison-features")
+    rows = table.withColumn("family", F.explode(F.split("families", ",")))
+    keys = ["family", "width_min", "site"]
+    scored = fc.fit_and_score(rows, keys, {family: preset for family, (_, _, preset, _) in FAMILIES.items()})
+    return feat.regression_metrics(scored, keys, "actual", "predicted")
 
 
 def training_run(spark: SparkSession, tables_dir: str, model_version: str = "1.0", out_dir: str | None = None) -> DataFrame:
     """Train, evaluate on residuals, store the models with a JSON metrics record, reload and verify.
 
     The reloaded models must give the same predictions as the fitted ones on the test
-    rows; otherwise the run fails. ``out_dir`` must not exist yet.
+    rows; otherwise the run fails. A later run with the same ``out_dir`` adds a version, and
+    forecasting jobs take the folder as their ``models_dir``. Returns this run's record.
     """
     f = fitted(spark, tables_dir, "residual")
     out = out_dir or run_dir(spark, "training-run")
     trained_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    f.models.write.parquet(f"{out}/models")
+    store = ModelStore(spark, out)
+    number = store.save(f.models, f.family, model_version=model_version, trained_at=trained_at)
     scored = stored(f.score(f.test, "predicted_residual"), "scored")
-    reloaded = Fitted(f.family, spark.read.schema(f.models.schema).parquet(f"{out}/models"), f.train, f.test)
-    again = reloaded.score(f.test, "_again").select("site", "timestamp", "_again")
+    again = Fitted(f.family, store.load(f.family, number)).score(f.test, "_again").select("site", "timestamp", "_again")
     if scored.join(again, ["site", "timestamp"]).where(F.col("predicted_residual") != F.col("_again")).limit(1).count():
         raise RuntimeError("reloaded models score differently")
     metrics = feat.regression_metrics(scored, ["site"], "residual", "predicted_residual")
     samples = f.train.groupBy("site").agg(F.count(F.lit(1)).alias("train_samples"))
-    record = metrics.join(samples, "site").select(
-        "site", "mae", "mse", "rmse", "r2", "train_samples", F.col("n").alias("test_samples"),
-        F.lit(len(feat.RESIDUAL_FEATURES)).alias("features"),
-        F.lit(model_version).alias("model_version"),
-        F.lit(trained_at).alias("trained_at"),
+    record = metrics.join(samples, "site", "left").select(
+        "site", "mae", "mse", "rmse", "r2", F.coalesce("train_samples", F.lit(0)).alias("train_samples"),
+        F.col("n").alias("test_samples"), F.lit(len(feat.RESIDUAL_FEATURES)).alias("features"),
+        F.lit(model_version).alias("model_version"), F.lit(trained_at).alias("trained_at"),
     )
-    record.coalesce(1).write.json(f"{out}/metrics")
-    return spark.read.schema(record.schema).json(f"{out}/metrics")
+    record.coalesce(1).write.json(f"{out}/metrics/{number:08d}")
+    return spark.read.schema(record.schema).json(f"{out}/metrics/{number:08d}")
 
 
-def forecast_capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_capacity_plan(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Replica recommendation per site from its model forecast of the latest bucket."""
-    latest = forecast_latest(spark, tables_dir).where(F.col("error").isNull())
+    latest = forecast_latest(spark, tables_dir, models_dir=models_dir).where(F.col("error").isNull())
     policy = read_table(spark, tables_dir, "scaling_policy").withColumnRenamed("service", "site")
     rows = latest.select(
         "site", "timestamp",
