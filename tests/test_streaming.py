@@ -36,15 +36,18 @@ def test_ingest_survives_restart_and_redelivery(spark, scratch):
     assert final.count() == 80
 
 
+def sliding_windows(spark, tables):
+    """The sliding load over all stored messages at once."""
+    points = ev.upsert(ev.normalize(spark.read.parquet(os.path.join(tables, "request_events.parquet"))))
+    return live.sliding_load(live.window_sums(points, live.LOAD_SUMS, 30, 10))
+
+
 def test_windows_equal_batch(spark, scratch):
     tables = os.path.join(scratch, "tables")
     _messages(spark, 0, 120).write.parquet(os.path.join(tables, "request_events.parquet"))
     got = live.stream_sliding_load(spark, tables, os.path.join(scratch, "sliding"))
-    pts = live.all_points(spark, tables)
-    expected = live.sliding_load_batch(pts)
-    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
-    per_point = got.agg(F.sum("requests")).first()[0]
-    assert per_point == 3 * pts.count()
+    assert sorted(got.collect()) == sorted(sliding_windows(spark, tables).collect())
+    assert got.agg(F.sum("requests")).first()[0] == 3 * 120
 
 
 def _bursty(spark, n_files):
@@ -76,7 +79,7 @@ def test_stream_scaling_equals_batch_replay(spark, scratch):
     policy.write.parquet(os.path.join(tables, "scaling_policy.parquet"))
     got = live.stream_scaling(spark, tables, os.path.join(scratch, "scaling"))
 
-    windows = live.sliding_load_batch(live.all_points(spark, tables))
+    windows = sliding_windows(spark, tables)
     span = windows.groupBy("service").agg(F.min("window_end").alias("a"), F.max("window_end").alias("b"))
     ticks = span.select("service", F.explode(F.sequence("a", "b", F.expr("INTERVAL 10 SECONDS"))).alias("tick_at"))
     rows_b = ticks.join(windows.select("service", F.col("window_end").alias("tick_at"), "rps"), ["service", "tick_at"], "left")
@@ -91,6 +94,30 @@ def test_stream_scaling_equals_batch_replay(spark, scratch):
     assert {r[5] for r in a} >= {"up", "down"}
 
 
+def test_timers_decide_silent_ticks_and_status_follows_without_scaling_again(spark, scratch):
+    # Made-up messages: one service falls silent while another one goes on.
+    def messages(service, start, n, first):
+        return [(first + i, service, dt.datetime.fromtimestamp(1709251200 + start + i, UTC),
+                 f'{{"host": "h{i}", "timestamp": "{1709251200 + start + i}", "latency": "5"}}') for i in range(n)]
+
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "scaling")
+    policy = ("service string, capacity_rps double, scale_buffer double, deviation_tolerance double, min_replicas int, "
+              "max_replicas int, cooldown_s int, slo_p95_ms double, decision_period_s int, window_s int")
+    spark.createDataFrame([(s, 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30) for s in "ab"], policy).write.parquet(
+        os.path.join(tables, "scaling_policy.parquet"))
+    seen = []
+    for rows in (messages("a", 0, 60, 0) + messages("b", 0, 300, 100), messages("b", 2000, 60, 1000),
+                 messages("b", 4000, 60, 2000), messages("b", 6000, 5, 3000)):
+        spark.createDataFrame(rows, REQUEST_EVENTS).coalesce(1).write.mode("append").parquet(
+            os.path.join(tables, "request_events.parquet"))
+        final = live.stream_scaling(spark, tables, out)
+        seen.append({r.service: r for r in live.stream_status(spark, tables, os.path.join(scratch, "status"), out).collect()})
+    kept = spark.read.parquet(f"{out}/decisions").where("service = 'a' AND silent")
+    assert kept.count() > 100 and kept.where("demand > 0 OR current_latency > 0").count() == 0
+    assert final.where("service = 'a'").agg(F.max("tick_at")).first()[0] == dt.datetime(2024, 3, 1, 0, 1, 20)
+    assert seen[-1]["b"].tick_at > seen[1]["b"].tick_at and seen[-1]["a"].tick_at == dt.datetime(2024, 3, 1, 0, 1, 20)
+
+
 def test_restarted_streams_equal_one_run(spark, scratch):
     rows, tables = _bursty(spark, 4), {n: os.path.join(scratch, n) for n in ("whole", "parts")}
     policy = spark.createDataFrame([("svc", 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30)],

@@ -36,10 +36,10 @@ def unique_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.repartition("deployment").dropDuplicates(["deployment", "tick_id"])
 
 
-def decision_rows(ticks: DataFrame, policy: DataFrame) -> DataFrame:
+def decision_rows(ticks: DataFrame, policy: DataFrame, keep_first: bool = False) -> DataFrame:
     """Ticks with demand (this tick's rate) and forecast (the previous tick's rate).
 
-    Each deployment's first tick has no forecast and is left out. The policy of the
+    Each deployment's first tick has no forecast and is left out unless ``keep_first``. The policy of the
     tick's service is attached (policy tables are one row per service and are
     joined as Spark sees fit).
     """
@@ -48,7 +48,7 @@ def decision_rows(ticks: DataFrame, policy: DataFrame) -> DataFrame:
         unique_ticks(ticks)
         .withColumn("forecast", F.lag("window_rps").over(w))
         .withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") > 1)
+        .where((F.col("_pos") > 1) | F.lit(keep_first))
         .drop("_pos")
         .withColumn("demand", F.col("window_rps"))
     )
@@ -105,7 +105,8 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _replay_group(pdf: pd.DataFrame, start: int, carry: tuple[str, ...]) -> pd.DataFrame:
+def replay_rows(pdf: pd.DataFrame, start: int, carry: tuple[str, ...]) -> pd.DataFrame:
+    """The cooldown rule on the ticks of one key, see :func:`replay_cooldown`."""
     pdf = pdf.sort_values(["tick_us", "tick_id"], kind="stable")
     desired = pdf["desired"].to_numpy()
     times = pdf["tick_us"].to_numpy()
@@ -170,7 +171,7 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carr
         *[F.col(name).alias(f"carry_{name}") for name in carry],
     )
     schema = T.StructType([*REPLAY_SCHEMA.fields, *[prepared.schema[f"carry_{name}"] for name in carry]])
-    out = prepared.groupBy("key").applyInPandas(lambda pdf: _replay_group(pdf, start, carry), schema)
+    out = prepared.groupBy("key").applyInPandas(lambda pdf: replay_rows(pdf, start, carry), schema)
     return out.select(
         "tick_id",
         F.col("key").alias(key),

@@ -26,6 +26,8 @@ BASELINE_FAST_WEIGHT = 0.3
 EPS_STRENGTH = 1e-5
 
 EWMA_BLOCK = 1024
+# A share of exp(-42) is below the precision of a double: older blocks change no average.
+NEGLIGIBLE = 42
 
 
 def _w(keys: list[str], order: str = "pos") -> Window:
@@ -39,9 +41,9 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     Blocked parallel scan. With q = 1 - a, a block of ``block`` buckets maps the
     average entering it, s, to q^n s + Z, where Z is the block's own contribution
     from a zero start. Z is computed per block with one aggregation; the entering
-    average of each block is the decayed sum of the Z of the blocks before it (and
-    of y[0], which seeds the average). Inside a block a running sum finishes every bucket. Only
-    per-block rows are ever grouped per key; no task holds a whole series.
+    average of each block is the decayed sum of the Z of the few blocks before it that still
+    count (and of y[0], which seeds the average). Inside a block a running sum finishes every
+    bucket. Only per-block rows are ever grouped per key; no task holds a whole series.
 
     ``series`` needs ``keys``, ``pos`` and ``value``; one column per entry of
     ``alphas`` is added.
@@ -66,16 +68,13 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     seed = rows.where(F.col("pos") == 0).select(
         *keys, F.lit(-1).cast("bigint").alias("_b"), *[y.alias(f"_Z_{name}") for name in qs]
     )
-    w_fold = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    history = F.collect_list(F.struct("_b", *[f"_Z_{name}" for name in qs])).over(w_fold)
-    entering = blocks.unionByName(seed).withColumn("_hist", history).where(F.col("_b") >= 0)
-    def decayed_sum(q: float, name: str):
-        def step(acc: Column, x: Column) -> Column:
-            return acc + F.pow(F.lit(q), F.lit(block) * (F.col("_b") - 1 - x["_b"])) * x[f"_Z_{name}"]
-        return step
-
-    for name, q in qs.items():
-        entering = entering.withColumn(f"_in_{name}", F.aggregate("_hist", F.lit(0.0), decayed_sum(q, name)))
+    back = 1 + max(math.ceil(NEGLIGIBLE / (-block * math.log(q))) for q in qs.values())
+    w_fold = Window.partitionBy(*keys).orderBy("_b")
+    before = {name: [F.lag(f"_Z_{name}", k).over(w_fold) * F.lit(q ** (block * (k - 1))) for k in range(1, back + 1)]
+              for name, q in qs.items()}
+    entering = blocks.unionByName(seed).select(
+        *keys, "_b", *[sum((F.coalesce(z, F.lit(0.0)) for z in terms), F.lit(0.0)).alias(f"_in_{name}")
+                       for name, terms in before.items()]).where(F.col("_b") >= 0)
     entering = entering.select(*keys, "_b", *[f"_in_{name}" for name in qs])
     out = rows.join(entering, [*keys, "_b"])
     for name, q in qs.items():

@@ -52,17 +52,12 @@ def in_trailing_range(ts: Column, as_of: dt.datetime, duration: dt.timedelta) ->
     return (ts >= F.lit(as_of - duration)) & (ts < F.lit(as_of))
 
 
-def snapshot(points: DataFrame, key: str, as_of: dt.datetime, duration: dt.timedelta) -> DataFrame:
-    """Per key with any points: request rate and mean latency over [as_of - d, as_of), 0 when none."""
-    inside = in_trailing_range(F.col("time"), as_of, duration)
-    d = duration.total_seconds()
-    agg = points.groupBy(key).agg(
-        F.sum(F.when(inside, F.col("count"))).alias("_n"),
-        F.avg(F.when(inside, F.col("latency"))).alias("_lat"),
-    )
-    return agg.select(
+def snapshot(recent: DataFrame, keys: DataFrame, key: str, duration: dt.timedelta) -> DataFrame:
+    """For each of ``keys``: request rate and mean latency of its ``recent`` points, 0 when there are none."""
+    agg = recent.groupBy(key).agg(F.sum("count").alias("_n"), F.avg("latency").alias("_lat"))
+    return keys.join(agg, key, "left").select(
         key,
-        round_half_up(F.coalesce(F.col("_n") / F.lit(d), F.lit(0.0))).alias("rps"),
+        round_half_up(F.coalesce(F.col("_n") / F.lit(duration.total_seconds()), F.lit(0.0))).alias("rps"),
         round_half_up(F.coalesce(F.col("_lat"), F.lit(0.0))).alias("latency"),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import MICROS, batch_method, bucket_index
+from tidewatch.functions.columns import batch_method, bucket_index, seconds_between
 from tidewatch.operators.series import dense_series
 
 SEGMENT_BEFORE = "before"
@@ -43,29 +43,32 @@ def outage_split(log: DataFrame, outage: DataFrame) -> DataFrame:
 def inter_arrival(segmented: DataFrame, slice_s: int = GAP_SLICE_S) -> DataFrame:
     """Seconds since the previous request of the same segment, in (timestamp, host, request, status, bytes) order.
 
-    A window over a whole segment would put one site's every request into one task.
-    Instead rows are partitioned by (segment, time slice) and ordered inside each
-    slice; the first row of a slice takes the last timestamp of the previous
-    non-empty slice from a small per-slice summary. The first row of a segment and
-    rows without a batch-rule method are dropped.
+    Only the first request of each distinct timestamp has a gap to an earlier one; all
+    others follow at 0 seconds. So the gaps are taken between distinct timestamps, which one
+    aggregation finds with the first request of each, and no task sorts the requests of a
+    busy time. Requests and first requests then meet by their full row, which spreads
+    evenly. The timestamps are ordered in slices of time; the first of a slice takes the
+    last of the previous slice from a small summary. The first row of a segment and rows
+    without a batch-rule method are dropped.
     """
-    rows = segmented.withColumn("_slice", bucket_index("timestamp", slice_s))
-    w = Window.partitionBy("segment", "_slice").orderBy(*ROW_ORDER)
-    rows = rows.withColumn("_prev", F.lag("timestamp").over(w))
-    summary = segmented.groupBy("segment", bucket_index("timestamp", slice_s).alias("_slice")).agg(
-        F.max("timestamp").alias("_last")
-    )
-    carry = summary.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy("segment").orderBy("_slice"))
-    ).select("segment", "_slice", "_carry")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return (
-        rows.join(carry, ["segment", "_slice"])
-        .withColumn("iat", (F.unix_micros("timestamp") - F.unix_micros(prev)) / F.lit(float(MICROS)))
-        .withColumn("method", batch_method("request"))
-        .where(F.col("iat").isNotNull() & F.col("method").isNotNull())
-        .select("segment", "timestamp", "host", "request", "status", "bytes", "method", "iat")
-    )
+    details = ROW_ORDER[1:]
+    times = segmented.groupBy("segment", "timestamp").agg(F.min(F.struct(*details)).alias("_first")).withColumn(
+        "_slice", bucket_index("timestamp", slice_s))
+    carry = times.groupBy("segment", "_slice").agg(F.max("timestamp").alias("_last")).select(
+        "segment", "_slice", F.lag("_last").over(Window.partitionBy("segment").orderBy("_slice")).alias("_carry"))
+    within = F.lag("timestamp").over(Window.partitionBy("segment", "_slice").orderBy("timestamp"))
+    firsts = times.withColumn("_prev", within).join(carry, ["segment", "_slice"]).select(
+        "segment", "timestamp", "_first.*", F.lit(0).alias("_copies"), F.lit(True).alias("_leads"),
+        seconds_between("timestamp", F.coalesce("_prev", "_carry")).alias("_gap"))
+    rows = segmented.select("segment", *ROW_ORDER, F.lit(1).alias("_copies"), F.lit(False).alias("_leads"),
+                            F.lit(None).cast("double").alias("_gap"))
+    met = rows.unionByName(firsts).groupBy("segment", *ROW_ORDER).agg(
+        F.sum("_copies").cast("int").alias("_copies"), F.max("_leads").alias("_leads"), F.max("_gap").alias("_gap"))
+    copies = met.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    iat = F.when(F.col("_leads") & (F.col("_copy") == 1), F.col("_gap")).otherwise(F.lit(0.0))
+    return copies.withColumn("iat", iat).withColumn("method", batch_method("request")).where(
+        F.col("iat").isNotNull() & F.col("method").isNotNull()).select(
+        "segment", "timestamp", "host", "request", "status", "bytes", "method", "iat")
 
 
 def _burst_aggs() -> dict[str, Column]:

@@ -256,9 +256,9 @@ def scaling_states(spark: SparkSession, tables_dir: str, up_threshold: float = 8
     than the service's tolerance. Up needs utilisation above ``up_threshold`` and
     ``up_cooldown_s`` since the last scale-up; down needs utilisation below
     ``down_threshold`` with more than the minimum replicas running and the policy
-    cooldown since the last scale-down.
+    cooldown since the last scale-down. A deployment's first tick has no forecast to miss.
     """
-    d = decisions(spark, tables_dir)
+    d = cap.with_desired(cap.decision_rows(*_inputs(spark, tables_dir), keep_first=True))
     breaches = slo_windows(spark, tables_dir, slo_window_s).where(F.col("p95_latency") > F.col("slo_p95_ms")).select(
         "service", F.col("window_start").alias("_minute"), F.lit(True).alias("slo_breach")
     )
@@ -272,7 +272,7 @@ def scaling_states(spark: SparkSession, tables_dir: str, up_threshold: float = 8
         "tick_id", "deployment", "service", "tick_at", "cooldown_s", "min_replicas", r.alias("replicas_running"),
         util.alias("utilisation"),
         F.coalesce("slo_breach", F.lit(False)).alias("slo_breach"),
-        F.col("is_anomaly").alias("forecast_miss"),
+        F.coalesce("is_anomaly", F.lit(False)).alias("forecast_miss"),
     )
     flagged = rows.select(
         "*",

@@ -109,8 +109,14 @@ def metrics_history(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 
 def live_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   duration: dt.timedelta = dt.timedelta(seconds=30)) -> DataFrame:
-    """Current request rate and mean latency per bucket over a trailing window."""
-    return mon.snapshot(points(spark, tables_dir), "bucket", as_of, duration)
+    """Current request rate and mean latency per bucket over a trailing window.
+
+    Only the range itself is pivoted; the names of all buckets come from one column.
+    """
+    ensure_utc(spark)
+    fields = read_table(spark, tables_dir, "metric_fields").where(F.col("measurement") == "api_requests")
+    recent = ev.pivot_fields(fields.where(mon.in_trailing_range(F.col("time"), as_of, duration)))
+    return mon.snapshot(recent, fields.select("bucket").distinct(), "bucket", duration)
 
 
 def latest_per_series(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -160,12 +166,15 @@ def slo_breach(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataF
 
 
 def capacity_estimate(spark: SparkSession, tables_dir: str, width_s: int = 60) -> DataFrame:
-    """Per service: the smallest throughput among windows meeting the objective, and its p95 and p99."""
+    """Per service with an objective: the smallest throughput among windows meeting it, and its p95 and p99.
+
+    A service without points has no such window, and so a row with 0 and NULLs.
+    """
     w = slo_windows(spark, tables_dir, width_s)
-    ok = F.col("p95_latency") <= F.col("slo_p95_ms")
-    rps = F.when(ok, F.col("points") / F.lit(float(width_s)))
-    return w.groupBy("service").agg(
-        F.count_if(ok).alias("windows_ok"),
+    services = policy(spark, tables_dir).where(F.col("slo_p95_ms").isNotNull()).select("service")
+    rps = F.when(F.col("p95_latency") <= F.col("slo_p95_ms"), F.col("points") / F.lit(float(width_s)))
+    return services.join(w, "service", "left").groupBy("service").agg(
+        F.count(rps).alias("windows_ok"),
         F.min(rps).alias("capacity_rps"),
         F.percentile(rps, 0.95).alias("p95_rps"),
         F.percentile(rps, 0.99).alias("p99_rps"),

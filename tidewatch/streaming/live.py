@@ -6,12 +6,11 @@
 * windowed metrics: the stream is first upserted by point identity (a stateful
   aggregation bounded by the event-time watermark), then aggregated into tumbling
   or sliding windows in append mode, so each window is written once, when the
-  watermark closes it. When a finite run ends, the windows the watermark has not
-  closed yet are computed from the stored points and added (end-of-input flush).
-* scaling: each micro-batch of closed sliding windows is turned into 10-second
-  ticks (silent ticks included) and replayed through the cooldown rule starting from
-  the per-service state left by the previous batch. Decisions and state are written
-  under the batch id, so a replayed batch overwrites its own output.
+  watermark closes it. When a finite run ends, the windows that are still open are
+  taken from the saved state of the two aggregations; messages are read once.
+* scaling: a second stream follows the closed sliding windows. Each service has a keyed state
+  with its replica count, last scale-down and last tick; timers emit silent ticks.
+* status: a stream of its own over the stored decisions.
 
 Every job takes its output folder from the caller or makes a new one under the
 shared folder (``spark.checkpoint.dir``).
@@ -19,15 +18,18 @@ shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tidewatch.operators import capacity as cap
 from tidewatch.operators import monitor as mon
-from tidewatch.session import ensure_utc, path_exists, run_dir
+from tidewatch.session import ensure_utc, names_in, run_dir, stored
 from tidewatch.sources import events as ev
 from tidewatch.sources.tables import REQUEST_EVENTS, read_table, table_path
 
@@ -87,201 +89,170 @@ def identity_points(points: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-def _tumbling(points: DataFrame, width_s: int, windowed) -> DataFrame:
-    err = F.when(mon.is_error_status(F.col("status")), F.col("count"))
-    agg = points.groupBy("service", windowed).agg(
-        F.count("latency").alias("_n"),
-        F.avg("latency").alias("latency"),
-        F.sum("bytes").alias("_bytes"),
-        F.sum("count").alias("_req"),
-        F.sum(err).alias("_err"),
-    )
-    w = float(width_s)
-    return agg.select(
-        "service",
-        F.col("window.end").alias("window_end"),
-        (F.col("_n") / F.lit(w)).alias("rps"),
-        "latency",
-        F.coalesce(F.try_divide(F.lit(100.0) * F.col("_err"), F.col("_req")), F.lit(0.0)).alias("error_rate"),
-        F.coalesce(F.col("_bytes") / F.lit(w) / F.lit(1024.0), F.lit(0.0)).alias("throughput"),
-    )
+#: The sums that window metrics come from, with their types. Sliding load needs the first two.
+SUMS = {"n": "bigint", "latency": "double", "bytes": "bigint", "requests": "bigint", "errors": "bigint"}
+LOAD_SUMS = ["n", "latency"]
 
 
-def tumbling_metrics(points: DataFrame, width_s: int = TUMBLING_S) -> DataFrame:
-    """Rate, latency, error rate and throughput per service in tumbling windows labelled by end."""
-    return _tumbling(points, width_s, F.window("time", f"{width_s} seconds").alias("window"))
+def window_sums(points: DataFrame, names: list[str], size_s: int, step_s: int | None = None) -> DataFrame:
+    """The named sums per service and window."""
+    window = F.window("time", f"{size_s} seconds", f"{step_s or size_s} seconds")
+    errors = F.when(mon.is_error_status(F.col("status")), F.col("count"))
+    sums = {"n": F.count("latency"), "latency": F.sum("latency"), "bytes": F.sum("bytes"), "requests": F.sum("count"),
+            "errors": F.sum(errors)}
+    return points.groupBy("service", window.alias("window")).agg(*[sums[name].alias(name) for name in names])
 
 
-def _sliding(points: DataFrame, windowed, size_s: int) -> DataFrame:
-    agg = points.groupBy("service", windowed).agg(F.count(F.lit(1)).alias("requests"), F.avg("latency").alias("latency"))
-    return agg.select("service", F.col("window.end").alias("window_end"), "requests",
-                      (F.col("requests") / F.lit(float(size_s))).alias("rps"), "latency")
-
-
-def sliding_load(points: DataFrame, size_s: int = SLIDING_SIZE_S, step_s: int = SLIDING_STEP_S) -> DataFrame:
-    """Requests, rate and mean latency per service over ``size_s`` seconds, sliding by ``step_s``."""
-    return _sliding(points, F.window("time", f"{size_s} seconds", f"{step_s} seconds").alias("window"), size_s)
-
-
-def sliding_load_batch(points: DataFrame, size_s: int = SLIDING_SIZE_S, step_s: int = SLIDING_STEP_S) -> DataFrame:
-    """Batch form of :func:`sliding_load` (each point copied to the size/step windows holding it)."""
-    first_end = mon.bucket_start("time", step_s)
-    ends = F.explode(F.sequence(F.lit(1), F.lit(size_s // step_s)))
-    copies = points.select("*", ends.alias("_k")).withColumn(
-        "_end", F.timestamp_micros(F.unix_micros(first_end) + F.col("_k") * F.lit(step_s * 1_000_000))
+def tumbling_metrics(sums: DataFrame, width_s: int = TUMBLING_S) -> DataFrame:
+    """Rate, latency, error rate and throughput per service in tumbling windows labelled by end."""
+    w = float(width_s)
+    return sums.select(
+        "service",
+        F.col("window.end").alias("window_end"),
+        (F.col("n") / F.lit(w)).alias("rps"),
+        F.try_divide("latency", "n").alias("latency"),
+        F.coalesce(F.try_divide(F.lit(100.0) * F.col("errors"), F.col("requests")), F.lit(0.0)).alias("error_rate"),
+        F.coalesce(F.col("bytes") / F.lit(w) / F.lit(1024.0), F.lit(0.0)).alias("throughput"),
     )
-    window = F.struct(F.col("_end").alias("end"))
-    return _sliding(copies, window.alias("window"), size_s)
 
 
-def _final_watermark(q: StreamingQuery) -> dt.datetime | None:
-    marks = []
-    for p in q.recentProgress or []:
-        event_time = p.get("eventTime") if isinstance(p, dict) else getattr(p, "eventTime", None)
-        wm = (event_time or {}).get("watermark")
-        if wm:
-            marks.append(dt.datetime.fromisoformat(wm.replace("Z", "+00:00")))
-    return max(marks) if marks else None
+def sliding_load(sums: DataFrame, size_s: int = SLIDING_SIZE_S) -> DataFrame:
+    """Requests, rate and mean latency per service and sliding window labelled by end."""
+    return sums.select("service", F.col("window.end").alias("window_end"), F.col("n").alias("requests"),
+                       (F.col("n") / F.lit(float(size_s))).alias("rps"), F.try_divide("latency", "n").alias("latency"))
 
 
-def run_closed_windows(stream: DataFrame, out: str, flush: DataFrame, key: list[str]) -> DataFrame:
-    """Run an append-mode windowed stream to the end of its input, then add the still-open windows.
+def open_windows(spark: SparkSession, checkpoint: str, names: list[str], size_s: int,
+                 step_s: int | None = None) -> DataFrame | None:
+    """The sums of the windows that a stopped stream has not closed yet, from its saved state.
 
-    ``flush`` is the batch computation of the same windows over all stored points;
-    only windows the final watermark had not closed (and that the stream did not
-    write) are taken from it.
+    Points that wait for later copies of themselves are in the state of the first
+    aggregation, the sums of earlier ones in that of the second. None before the first batch.
     """
-    spark = stream.sparkSession
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{out}/closed")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    wm = _final_watermark(q)
-    written = path_exists(spark, f"{out}/closed")
-    closed = spark.read.schema(flush.schema).parquet(f"{out}/closed") if written else flush.limit(0)
-    pending = flush if wm is None else flush.where(F.col("window_end") > F.lit(wm))
-    pending = pending.join(closed.select(*key), key, "left_anti")
-    pending.write.mode("overwrite").parquet(f"{out}/flushed")
-    return closed.unionByName(spark.read.schema(flush.schema).parquet(f"{out}/flushed"))
-
-
-def all_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored message normalized and upserted by identity (the batch view of the stream)."""
-    return ev.upsert(ev.normalize(read_table(spark, tables_dir, "request_events")))
+    if not any(name.isdigit() for name in names_in(spark, f"{checkpoint}/commits")):
+        return None
+    state = spark.read.format("statestore")
+    points = spark.read.format("state-metadata").load(checkpoint).agg(F.max("operatorId")).first()[0]
+    waiting = state.option("operatorId", points).load(checkpoint).select(
+        "key.*", F.col("value").cast("struct<fields: struct<latency: double, count: bigint, bytes: bigint>, entry: bigint>")
+        .alias("v")).select(*ev.IDENTITY, "v.fields.*")
+    begun = state.option("operatorId", points - 1).load(checkpoint).select(
+        "key.*", F.col("value").cast(f"struct<{', '.join(f'{n}: {SUMS[n]}' for n in names)}>").alias("v")).select("service", "window", "v.*")
+    both = begun.unionByName(window_sums(waiting, names, size_s, step_s))
+    sums = both.groupBy("service", "window").agg(*[F.sum(name).alias(name) for name in names])
+    return stored(sums, "open-windows")
+
+
+def windowed(spark: SparkSession, tables_dir: str, out: str, metrics: Callable[[DataFrame, int], DataFrame],
+             names: list[str], size_s: int, step_s: int | None = None) -> DataFrame:
+    """Run an append-mode windowed stream to the end of its input, then add the windows still open."""
+    points = identity_points(ev.normalize(message_stream(spark, tables_dir)))
+    stream = metrics(window_sums(points, names, size_s, step_s), size_s)
+    start_ingest(stream, f"{out}/closed", f"{out}/checkpoint").awaitTermination()
+    sums = open_windows(spark, f"{out}/checkpoint", names, size_s, step_s)
+    closed = spark.read.schema(stream.schema).parquet(f"{out}/closed")
+    return closed if sums is None else closed.unionByName(metrics(sums, size_s))
 
 
 def stream_tumbling_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             width_s: int = TUMBLING_S) -> DataFrame:
     """Live metrics per service in 1-second tumbling windows, maintained from the message stream."""
-    out = out_dir or run_dir(spark, "stream-tumbling")
-    stream = tumbling_metrics(identity_points(ev.normalize(message_stream(spark, tables_dir))), width_s)
-    flush = _tumbling(all_points(spark, tables_dir),
-                      width_s, F.struct(mon.window_end("time", width_s).alias("end")).alias("window"))
-    return run_closed_windows(stream, out, flush, ["service", "window_end"])
+    return windowed(spark, tables_dir, out_dir or run_dir(spark, "stream-tumbling"), tumbling_metrics, list(SUMS), width_s)
 
 
 def stream_sliding_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate and mean latency per service over 30 s windows sliding by 10 s, from the message stream."""
-    out = out_dir or run_dir(spark, "stream-sliding")
-    stream = sliding_load(identity_points(ev.normalize(message_stream(spark, tables_dir))))
-    flush = sliding_load_batch(all_points(spark, tables_dir))
-    return run_closed_windows(stream, out, flush, ["service", "window_end"])
+    return windowed(spark, tables_dir, out_dir or run_dir(spark, "stream-sliding"), sliding_load, LOAD_SUMS,
+                    SLIDING_SIZE_S, SLIDING_STEP_S)
 
 
-# Above every batch id, so that open windows continue the latest state.
-LAST_BATCH = 2 ** 62
+STEP_US = SLIDING_STEP_S * 1_000_000
+DECISION = ("service string, tick_at timestamp, demand double, desired int, replicas int, action string, "
+            "current_latency double, silent boolean")
+SCALER = "last_us long, replicas int, last_down_us long, idle int, cooldown_us long"
 
 
-def _latest_state(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, f"{out}/state"):
-        return None
-    st = spark.read.parquet(f"{out}/state").where(F.col("batch_id") < batch_id)
-    latest = F.max_by(F.struct("last_tick", "replicas", "last_down"), F.col("batch_id"))
-    return st.groupBy("service").agg(latest.alias("_s")).select("service", "_s.*")
-
-
-def decide(windows: DataFrame, batch_id: int, out: str, policy: DataFrame, step_s: int = SLIDING_STEP_S) -> DataFrame:
-    """Decisions for one batch of windows, continuing each service's state stored before it."""
-    spark = windows.sparkSession
-    prev = _latest_state(spark, out, batch_id)
-    span = windows.groupBy("service").agg(F.min("window_end").alias("_first"), F.max("window_end").alias("_last"))
-    if prev is not None:
-        span = span.join(prev, "service", "left")
-    else:
-        span = span.select("*", F.lit(None).cast("timestamp").alias("last_tick"),
-                           F.lit(None).cast("int").alias("replicas"), F.lit(None).cast("timestamp").alias("last_down"))
-    step = F.expr(f"INTERVAL {step_s} SECONDS")
+def with_policy(windows: DataFrame, policy: DataFrame) -> DataFrame:
+    """Windows with the replicas that their load asks for and those of a silent tick (``idle``)."""
+    idle = cap.with_desired(policy.withColumn("demand", F.lit(0.0)).withColumn("forecast", F.lit(0.0)))
+    known = policy.join(idle.select("service", F.col("desired").alias("idle")), "service")
+    return cap.with_desired(windows.withColumn("demand", F.col("rps")).withColumn("forecast", F.col("rps")).join(known, "service"))
+
+
+def scale_service(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the ticks of one service up to the watermark and keep what the next ones need.
+
+    Called with newly closed windows, or by its timer when none came: ticks without a
+    window are silent and have no demand.
+    """
+    last, replicas, last_down, idle, cooldown = state.get if state.exists else (None, 1, None, 0, 0)
+    frames = [f for f in frames if len(f)]
+    rows = pd.concat(frames) if frames else pd.DataFrame({c: [] for c in ("tick_us", "demand", "latency", "desired")})
+    if frames:
+        idle, cooldown = int(rows["idle"].iloc[0]), int(rows["cooldown_us"].iloc[0])
+        last = int(rows["tick_us"].min()) - STEP_US if last is None else last
+    closed = state.getCurrentWatermarkMs() * 1000 // STEP_US * STEP_US
+    end = max([last, closed, *rows["tick_us"]])
+    ticks = pd.DataFrame({"tick_us": np.arange(last + STEP_US, end + 1, STEP_US, dtype=np.int64)}).merge(
+        rows[["tick_us", "demand", "latency", "desired"]].astype({"tick_us": np.int64}), "left", "tick_us")
+    if len(ticks):
+        ticks = ticks.assign(
+            tick_id=ticks["tick_us"], key=key[0], desired=ticks["desired"].fillna(idle).astype(int), cooldown_us=cooldown,
+            start_replicas=replicas, start_last_down_us=last_down, carry_silent=ticks["demand"].isna(),
+            carry_demand=ticks["demand"].fillna(0.0).astype(float), carry_latency=ticks["latency"].fillna(0.0).astype(float))
+        done = cap.replay_rows(ticks, replicas, ("demand", "latency", "silent"))
+        downs = done.loc[done["action"] == "down", "tick_us"]
+        replicas, last_down = int(done["replicas"].iloc[-1]), int(downs.max()) if len(downs) else last_down
+        yield pd.DataFrame({
+            "service": done["key"], "tick_at": pd.to_datetime(done["tick_us"], unit="us", utc=True),
+            "demand": done["carry_demand"], "desired": done["desired"], "replicas": done["replicas"],
+            "action": done["action"], "current_latency": done["carry_latency"], "silent": done["carry_silent"]})
+    state.update((end, replicas, last_down, idle, cooldown))
+    state.setTimeoutTimestamp((end + STEP_US) // 1000)
+
+
+def open_decisions(sums: DataFrame, decided: DataFrame, policy: DataFrame) -> DataFrame:
+    """Decide the windows that are still open, continuing each service after its stored decisions."""
+    windows = with_policy(sliding_load(sums), policy)
+    state = decided.groupBy("service").agg(
+        F.max("tick_at").alias("last_tick"), F.max_by("replicas", "tick_at").alias("start_replicas"),
+        F.max(F.when(F.col("action") == "down", F.col("tick_at"))).alias("start_last_down"))
+    step = F.expr(f"INTERVAL {SLIDING_STEP_S} SECONDS")
+    span = windows.groupBy("service", "idle", "cooldown_s").agg(
+        F.min("window_end").alias("_first"), F.max("window_end").alias("_last")).join(state, "service", "left")
     start = F.coalesce(F.col("last_tick") + step, F.col("_first"))
-    ticks = span.where(start <= F.col("_last")).select(
-        "service", F.explode(F.sequence(start, F.col("_last"), step)).alias("tick_at"),
-        F.col("replicas").alias("start_replicas"), F.col("last_down").alias("start_last_down"),
-    )
-    rows = ticks.join(windows.select("service", F.col("window_end").alias("tick_at"), "rps", "latency"),
+    ticks = span.where(start <= F.col("_last")).withColumn("tick_at", F.explode(F.sequence(start, F.col("_last"), step)))
+    rows = ticks.join(windows.select("service", F.col("window_end").alias("tick_at"), "demand", "latency", "desired"),
                       ["service", "tick_at"], "left").select(
-        "*", F.coalesce("rps", F.lit(0.0)).alias("demand"), F.coalesce("latency", F.lit(0.0)).alias("current_latency")
-    )
-    rows = cap.with_desired(rows.withColumn("forecast", F.col("demand")).join(policy, "service"))
-    rows = rows.withColumn("tick_id", F.unix_micros("tick_at")).withColumn(
-        "start_replicas", F.coalesce(F.col("start_replicas"), F.lit(1))
-    )
-    decided = cap.replay_cooldown(rows, "service", "tick_at", carry=("demand", "current_latency"))
-    return decided.select("service", "tick_at", "demand", "desired", "replicas", "action", "current_latency")
-
-
-def scale_batch(windows: DataFrame, batch_id: int, out: str, policy: DataFrame) -> None:
-    """Store the decisions of one batch of closed windows and each service's state after it."""
-    spark = windows.sparkSession
-    windows = windows.persist()
-    decided = decide(windows, batch_id, out, policy)
-    prev = _latest_state(spark, out, batch_id)
-    decided.write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}")
-    stored = spark.read.parquet(f"{out}/decisions/batch_id={batch_id}")
-    last = F.max_by(F.struct("tick_at", "replicas"), F.col("tick_at"))
-    state = stored.groupBy("service").agg(
-        last.alias("_l"), F.max(F.when(F.col("action") == "down", F.col("tick_at"))).alias("_down")
-    )
-    if prev is not None:
-        state = state.join(prev.select("service", F.col("last_down").alias("_prev_down")), "service", "left")
-    else:
-        state = state.withColumn("_prev_down", F.lit(None).cast("timestamp"))
-    state.select(
-        "service", F.col("_l.tick_at").alias("last_tick"), F.col("_l.replicas").alias("replicas"),
-        F.coalesce("_down", "_prev_down").alias("last_down"),
-    ).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-    windows.unpersist()
+        "service", "tick_at", F.unix_micros("tick_at").alias("tick_id"), "cooldown_s", F.coalesce("desired", "idle").alias("desired"),
+        F.coalesce("start_replicas", F.lit(1)).alias("start_replicas"), "start_last_down", F.col("demand").isNull().alias("silent"),
+        F.coalesce("demand", F.lit(0.0)).alias("demand"), F.coalesce("latency", F.lit(0.0)).alias("current_latency"))
+    return cap.replay_cooldown(rows, "service", "tick_at", carry=("demand", "current_latency", "silent"))
 
 
 def run_scaling(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Run the scaling stream to the end of its input and return all decisions.
 
-    Windows that are still open when the input ends are decided from the stored points,
-    apart from the lasting decisions and state: the next run decides them again.
+    ``out/decisions`` keeps the decisions on closed windows for good. Windows that are still
+    open are decided apart from them: the next run decides them again. Silent ticks after a
+    service's last window don't count until another window follows.
     """
     policy = read_table(spark, tables_dir, "scaling_policy")
-    windows = sliding_load(identity_points(ev.normalize(message_stream(spark, tables_dir))))
-    q = (
-        windows.writeStream.foreachBatch(lambda df, bid: scale_batch(df, bid, out, policy))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    wm = _final_watermark(q)
-    flush = sliding_load_batch(all_points(spark, tables_dir))
-    if wm is not None:
-        flush = flush.where(F.col("window_end") > F.lit(wm))
-    decide(flush, LAST_BATCH, out, policy).write.mode("overwrite").parquet(f"{out}/open-decisions")
-    still_open = spark.read.parquet(f"{out}/open-decisions")
-    if not path_exists(spark, f"{out}/decisions"):
-        return still_open
-    return spark.read.schema(still_open.schema).parquet(f"{out}/decisions").select(still_open.columns).unionByName(
-        still_open)
+    points = identity_points(ev.normalize(message_stream(spark, tables_dir)))
+    load = sliding_load(window_sums(points, LOAD_SUMS, SLIDING_SIZE_S, SLIDING_STEP_S))
+    start_ingest(load, f"{out}/windows", f"{out}/window-checkpoint").awaitTermination()
+    closed = spark.readStream.schema(load.schema).parquet(f"{out}/windows").withWatermark("window_end", "0 seconds")
+    ticks = with_policy(closed, policy).select(
+        "service", "window_end", F.unix_micros("window_end").alias("tick_us"), "demand", "latency", "desired", "idle",
+        (F.col("cooldown_s").cast("long") * 1_000_000).alias("cooldown_us"))
+    decided = ticks.groupBy("service").applyInPandasWithState(scale_service, DECISION, SCALER, "append", "EventTimeTimeout")
+    start_ingest(decided, f"{out}/decisions", f"{out}/checkpoint").awaitTermination()
+    rows = spark.read.schema(DECISION).parquet(f"{out}/decisions")
+    still_open = open_windows(spark, f"{out}/window-checkpoint", LOAD_SUMS, SLIDING_SIZE_S, SLIDING_STEP_S)
+    if still_open is not None:
+        rows = rows.unionByName(stored(open_decisions(still_open, rows, policy).select(rows.columns), "open-decisions"))
+    last = rows.where("not silent").groupBy("service").agg(F.max("tick_at").alias("_last"))
+    return rows.join(last, "service").where(F.col("tick_at") <= F.col("_last")).drop("_last", "silent")
 
 
 def stream_scaling(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -290,15 +261,39 @@ def stream_scaling(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return run_scaling(spark, tables_dir, out).select("service", "tick_at", "demand", "desired", "replicas", "action")
 
 
-def stream_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest rate, latency, replicas and health status per service, from the scaling stream's decisions."""
+LATEST = "service string, tick_at timestamp, demand double, current_latency double, replicas int"
+
+
+def follow_decisions(spark: SparkSession, scaling_dir: str, out: str) -> DataFrame:
+    """Read the decisions stored since the last call as a stream and return each service's latest one."""
+    decisions = spark.readStream.schema(DECISION).parquet(f"{scaling_dir}/decisions").where("not silent")
+    newest = F.max_by(F.struct("tick_at", "demand", "current_latency", "replicas"), F.col("tick_at"))
+    latest = decisions.groupBy("service").agg(newest.alias("_l")).select("service", "_l.*")
+    query = latest.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(
+        lambda rows, batch: rows.write.mode("overwrite").parquet(f"{out}/status/batch={batch}")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    batches = [int(name.removeprefix("batch=")) for name in names_in(spark, f"{out}/status")]
+    if not batches:
+        return spark.createDataFrame([], LATEST)
+    return spark.read.schema(LATEST).parquet(f"{out}/status/batch={max(batches)}")
+
+
+def stream_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None, scaling_dir: str | None = None) -> DataFrame:
+    """Latest rate, latency, replicas and health status per service, from a stream of the stored decisions.
+
+    ``scaling_dir`` is the output folder of a scaling stream. Without it, one is run here
+    first, and its decisions on windows that are still open count too.
+    """
     out = out_dir or run_dir(spark, "stream-status")
-    decisions = run_scaling(spark, tables_dir, f"{out}/scaling")
-    latest = F.max_by(F.struct("tick_at", "demand", "current_latency", "replicas"), F.col("tick_at"))
-    newest = decisions.groupBy("service").agg(latest.alias("_l")).select("service", "_l.*")
-    newest.write.mode("overwrite").parquet(f"{out}/status")
-    policy = read_table(spark, tables_dir, "scaling_policy")
-    rows = spark.read.parquet(f"{out}/status").join(policy, "service")
+    if scaling_dir is None:
+        decided = run_scaling(spark, tables_dir, f"{out}/scaling")
+        rows = follow_decisions(spark, f"{out}/scaling", out)
+        rows = rows.unionByName(decided.select(rows.columns))
+        newest = F.max_by(F.struct("tick_at", "demand", "current_latency", "replicas"), F.col("tick_at"))
+        rows = rows.groupBy("service").agg(newest.alias("_l")).select("service", "_l.*")
+    else:
+        rows = follow_decisions(spark, scaling_dir, out)
+    rows = rows.join(read_table(spark, tables_dir, "scaling_policy"), "service")
     h = cap.health(F.col("demand"), F.col("replicas"), F.col("capacity_rps"), F.col("current_latency"))
     return rows.select(
         "service", "tick_at", F.col("demand").alias("current_rps"), "current_latency", "replicas",
