@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewatch.operators import capacity as cap
+from tidewatch.plans import capacity
 
 UTC = dt.timezone.utc
 
@@ -85,3 +86,23 @@ def test_desired_stays_within_limits_property(spark):
             assert r.mode == (cap.REACTIVE if r.is_anomaly else cap.PROACTIVE)
 
     check()
+
+
+def test_every_tick_has_a_scaling_state(spark, scratch):
+    # A made-up controller log: a normal start, overload, idleness, a sudden jump and a slow minute.
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rates = [5.0, 5.0, 9.0, 9.0, 1.0, 1.0, 1.0, 20.0, 20.0]
+    ticks = [(i, "d", "s", t0 + dt.timedelta(minutes=i), rate, 10.0, 10) for i, rate in enumerate(rates)]
+    spark.createDataFrame(ticks, "tick_id bigint, deployment string, service string, tick_at timestamp, window_rps double, "
+                                 "mean_latency_ms double, replicas_running int").write.parquet(f"{scratch}/controller_ticks.parquet")
+    spark.createDataFrame([("s", 1.0, 0.1, 30.0, 1, 30, 90, 300.0, 10, 30)],
+                          "service string, capacity_rps double, scale_buffer double, deviation_tolerance double, min_replicas int, "
+                          "max_replicas int, cooldown_s int, slo_p95_ms double, decision_period_s int, window_s int"
+                          ).write.parquet(f"{scratch}/scaling_policy.parquet")
+    slow = [(t0 + dt.timedelta(minutes=8, seconds=k), "s", "api_requests", "/", "GET", "200", "h", "latency", 900.0) for k in range(3)]
+    spark.createDataFrame(slow, "time timestamp, bucket string, measurement string, endpoint string, method string, status string, "
+                                "host string, field string, value double").write.parquet(f"{scratch}/metric_fields.parquet")
+    rows = {r.tick_id: r for r in capacity.scaling_states(spark, scratch).collect()}
+    assert [rows[i].state for i in range(len(rates))] == [
+        "STABLE", "STABLE", "SCALING_UP", "SCALING_UP", "SCALING_DOWN", "STABLE", "SCALING_DOWN", "SCALING_UP", "PANIC"]
+    assert not rows[0].forecast_miss and rows[8].slo_breach

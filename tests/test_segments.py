@@ -77,3 +77,17 @@ def test_kernel_density_integrates_to_one(spark):
     assert {r.variable for r in out} == {"v"} and len(out) == 200
     area = sum((b.x - a.x) * (a.density + b.density) / 2 for a, b in zip(out, out[1:]))
     assert abs(area - 1.0) < 0.01 and all(r.density >= 0 for r in out)
+
+
+def test_lags_count_rows_of_their_own_segment(spark):
+    t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(g, t0 + dt.timedelta(minutes=i), 10 * i + len(g), i, None if i % 3 else i / 2)
+            for g, n in (("before", 70), ("after", 4)) for i in range(n)]
+    profile = spark.createDataFrame(rows, "segment string, timestamp timestamp, rps bigint, throughput bigint, cv double")
+    got = {(r.segment, r.throughput): r for r in seg.lag_features(profile).collect()}
+    assert len(got) == len(rows)
+    for (segment, i), r in got.items():
+        for n in seg.LAG_STEPS:
+            earlier = got.get((segment, i - n))
+            assert [r[f"{c}_lag_{n}"] for c in ("rps", "throughput", "cv")] == (
+                [earlier.rps, earlier.throughput, earlier.cv] if earlier else [None] * 3)

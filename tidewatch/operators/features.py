@@ -41,8 +41,8 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     Blocked parallel scan. With q = 1 - a, a block of ``block`` buckets maps the
     average entering it, s, to q^n s + Z, where Z is the block's own contribution
     from a zero start. Z is computed per block with one aggregation; the entering
-    average of each block is the decayed sum of the Z of the few blocks before it that still
-    count (and of y[0], which seeds the average). Inside a block a running sum finishes every
+    average of each block is the decayed sum of the Z of the blocks before it that still count
+    (and of y[0], which seeds the average), added up over spans of 1, 2, 4 and so on blocks. Inside a block a running sum finishes every
     bucket. Only per-block rows are ever grouped per key; no task holds a whole series.
 
     ``series`` needs ``keys``, ``pos`` and ``value``; one column per entry of
@@ -70,12 +70,14 @@ def ewma_past(series: DataFrame, keys: list[str], value: str, alphas: dict[str,
     )
     back = 1 + max(math.ceil(NEGLIGIBLE / (-block * math.log(q))) for q in qs.values())
     w_fold = Window.partitionBy(*keys).orderBy("_b")
-    before = {name: [F.lag(f"_Z_{name}", k).over(w_fold) * F.lit(q ** (block * (k - 1))) for k in range(1, back + 1)]
-              for name, q in qs.items()}
-    entering = blocks.unionByName(seed).select(
-        *keys, "_b", *[sum((F.coalesce(z, F.lit(0.0)) for z in terms), F.lit(0.0)).alias(f"_in_{name}")
-                       for name, terms in before.items()]).where(F.col("_b") >= 0)
-    entering = entering.select(*keys, "_b", *[f"_in_{name}" for name in qs])
+    entering, span = blocks.unionByName(seed), 1
+    while span < back:
+        older = {name: F.lag(f"_Z_{name}", span).over(w_fold) * F.lit(q ** (block * span)) for name, q in qs.items()}
+        entering = entering.select(*keys, "_b", *[(F.col(f"_Z_{name}") + F.coalesce(older[name], F.lit(0.0))).alias(f"_Z_{name}")
+                                                  for name in qs])
+        span *= 2
+    entering = entering.select(*keys, "_b", *[F.coalesce(F.lag(f"_Z_{name}", 1).over(w_fold), F.lit(0.0)).alias(f"_in_{name}")
+                                              for name in qs]).where(F.col("_b") >= 0)
     out = rows.join(entering, [*keys, "_b"])
     for name, q in qs.items():
         a = alphas[name]
