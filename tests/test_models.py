@@ -131,3 +131,13 @@ def test_quiet_sites_stop_no_forecast(spark, uneven_sites):
     assert {(r.family, r.site) for r in grid} >= {(f, s) for f in forecast.FAMILIES for s in ("busy", "late")}
     assert {"busy", "late"} <= {r.site for r in forecast.training_run(spark, uneven_sites).collect()}
     assert {r.site for r in forecast.forecast_steps(spark, uneven_sites, 2).collect()} == {"busy", "late"}
+
+
+def test_aging_models_are_stored_and_scored_by_week(spark, quick_presets, scratch):
+    rows = forecast.model_aging(spark, quick_presets, scratch).collect()
+    assert len({r[:3] for r in rows}) == len(rows) and all(r.week >= r.trained_before for r in rows)
+    assert all(r.trained_before.weekday() == 0 and r.week.weekday() == 0 for r in rows)
+    assert all((r.rmse is None) == (r.error == forecast.NOT_ENOUGH) for r in rows)
+    stored = forecast.ModelStore(spark, scratch).load("aging", schema="site string, trained_before timestamp")
+    assert {tuple(r) for r in stored.collect()} == {r[:2] for r in rows if not r.error}
+    assert all(r.rmse < 1.5 * r.baseline_rmse for r in rows if r.buckets > 1000)

@@ -50,11 +50,11 @@ class ModelStore:
         self.log.commit(number + 1, {"family": family, "data": data} | notes)
         return number + 1
 
-    def load(self, family: str, version: int | None = None) -> DataFrame:
+    def load(self, family: str, version: int | None = None, schema: str = MODEL) -> DataFrame:
         """The models of a version, or the latest ones of the family."""
         for number in reversed(self.log.numbers()):
             if version in (None, number) and (entry := self.log.entry(number))["family"] == family:
-                return self.log.spark.read.schema(MODEL).parquet(f"{self.log.path}/{entry['data']}")
+                return self.log.spark.read.schema(schema).parquet(f"{self.log.path}/{entry['data']}")
         raise LookupError(f"No {family} model is stored in {self.log.path}.")
 
 
@@ -266,6 +266,41 @@ def training_run(spark: SparkSession, tables_dir: str, model_version: str = "1.0
     return spark.read.schema(record.schema).json(f"{out}/metrics/{number:08d}")
 
 
+def model_aging(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+    """How the error of a residual model grows with its age, week by week after its training.
+
+    One model per site and Monday is fitted on everything before that Monday, stored, and
+    read back to forecast all later buckets. ``baseline_rmse`` is the error of the
+    exponential baseline alone. A site with fewer than 10 feature rows before a Monday has no
+    model then: ``rmse`` is NULL and ``error`` says so.
+    """
+    features, label, preset, _ = FAMILIES["residual"]
+    rate = series.request_rate(access_log(spark, tables_dir), 60)
+    rows = stored(feat.residual_features(rate, ["site"]), "features")
+    monday, week = F.date_trunc("week", F.col("first") - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 7 DAYS")
+    spans = rate.groupBy("site").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    cuts = spans.where(monday + week <= F.col("last")).select("site", F.explode(F.sequence(monday + week, F.col("last"), week))
+                                                              .alias("trained_before"))
+    cuts = stored(cuts.withColumn("model_of", F.concat_ws(" ", F.date_format("trained_before", "yyyy-MM-dd"), "site")), "cuts")
+    paired = rows.join(cuts, "site")
+    before = paired.where(F.col("timestamp") < F.col("trained_before"))
+    enough = stored(before.groupBy("model_of").agg(F.count("*").alias("_n")).where(F.col("_n") >= MIN_BUCKETS), "enough-rows")
+    models = fc.fit_per_key(before.join(enough, "model_of", "left_semi"), "model_of", features, label, preset)
+    store = ModelStore(spark, models_dir or run_dir(spark, "model-aging"))
+    number = store.save(models.join(cuts, "model_of"), "aging")
+    reloaded = store.load("aging", number, "site string, trained_before timestamp, model_of string, model binary")
+    scored = fc.score_per_key(reloaded.select("model_of", "model"), paired.where(F.col("timestamp") >= F.col("trained_before")),
+                              "model_of", features, "predicted_residual")
+    miss = F.greatest(F.lit(0.0), F.col("baseline") + F.col("predicted_residual")) - F.col("request_rate")
+    plain = F.col("baseline") - F.col("request_rate")
+    weeks = scored.groupBy("model_of", "site", "trained_before", F.date_trunc("week", "timestamp").alias("week")).agg(
+        F.count("*").alias("buckets"), F.sqrt(F.avg(miss * miss)).alias("rmse"), F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
+    fitted_on = F.col("_n").isNotNull()
+    return weeks.join(enough, "model_of", "left").select(
+        "site", "trained_before", "week", "buckets", F.when(fitted_on, F.col("rmse")).alias("rmse"), "baseline_rmse",
+        F.when(~fitted_on, F.lit(NOT_ENOUGH)).alias("error"))
+
+
 def forecast_capacity_plan(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Replica recommendation per site from its model forecast of the latest bucket."""
     latest = forecast_latest(spark, tables_dir, models_dir=models_dir).where(F.col("error").isNull())
