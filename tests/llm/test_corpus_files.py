@@ -88,7 +88,8 @@ def test_token_files_hold_the_ids_of_whole_texts(spark):
 def test_control_characters_keep_their_ids():
     # Made-up texts: every ASCII character inside a word and alone, and no special token's string.
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [text for c in map(chr, range(128)) for text in (f"a{c}b", f"one {c} Two", c)]
+    texts = [text for c in map(chr, range(128)) for text in (f"a{c}b", f"one {c} Two", c, f"End{c}", f"\u00e9{c}. X{c}{c},")]
+    texts += ["\u0130.", "a\u0301.", "J\u030c,", "\u03a3\u03a3. \u03c3\u0345;", "\u2126.", "don't. it's, 's.", "<\u0338.", "\u0149!?", "ABC1. a1."]
     ids, ends = token_store.WordEncoder(path, 1).encode(texts)
     own = Tokenizer.from_file(path)
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [

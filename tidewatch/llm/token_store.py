@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ END_ID = 1
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 CACHED_WORDS = 500_000
+#: ASCII marks that may close a word; the apostrophe belongs to some endings.
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 BATCH_BYTES = 2 << 20
 SCHEMA = "part int, doc_id long, n_tokens long, before long, ids array<int>"
 
@@ -34,28 +36,58 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never merges across white space, each word once.
 
     The ids of a text are then the ids of its words: the tokenizer encodes a word when it
-    first turns up, and its ids are copied afterwards. Texts that may hold a special
-    token's string are encoded whole.
+    first turns up, and its ids are copied afterwards. If the tokenizer ignores case and
+    keeps marks apart from letters, which a probe tells, "Word," takes the ids of "word" and
+    of ",". Texts that may hold a special token's string are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
         self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer_path), end_id
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parted = self._encoded("Letters?!") == self._letters("letters") + self._encoded("?!")
         self._forget()
 
+    def _encoded(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        """The ids of a word of small ASCII letters, which no normalization changes."""
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _forget(self) -> None:
         """Start with one known word, the line feed that stands for the end of a text."""
         self.place: dict[str, int] = {"\n": 0}
         self.ids, self.ends = np.full(1 << 20, self.end_id, dtype=np.int32), np.arange(2)
 
-    def _learn(self, words: set[str]) -> None:
-        found = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-        ends = self.ends[-1] + np.cumsum([len(x) for x in found])
-        while ends[-1] > len(self.ids):
+    def _copied(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and where each ends."""
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        stops = sizes.cumsum()
+        return self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(at) else 0)], stops
+
+    def _add(self, words: list[str], ids: np.ndarray, stops: np.ndarray) -> None:
+        first = int(self.ends[-1])
+        while first + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, self.ids])
-        self.ids[self.ends[-1]:ends[-1]] = [i for x in found for i in x]
-        self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(found))))
-        self.ends = np.concatenate([self.ends, ends])
+        self.ids[first:first + len(ids)] = ids
+        self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ends = np.concatenate([self.ends, first + stops])
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        """A word without its case and closing marks, and these marks; the word itself if in doubt."""
+        plain = word.lower() if word.isascii() else word
+        letters = plain.rstrip(MARKS)
+        return (letters, plain[len(letters):]) if letters[-1:].isalpha() and letters[-1:].islower() else (plain, "")
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: self._parts(w) for w in words} if self.parted else {w: (w, "") for w in words}
+        new = list({p for pair in parts.values() for p in pair if p not in self.place})
+        found = [self._letters(p) if self.parted and p.isascii() and p.isalpha() else self._encoded(p) for p in new]
+        self._add(new, np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([len(x) for x in found], dtype=np.int64))
+        whole = [w for w, (letters, _) in parts.items() if letters != w]
+        ids, stops = self._copied(np.fromiter((self.place[p] for w in whole for p in parts[w]), np.int64))
+        self._add(whole, ids, stops[1::2])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with its end id, and where each text ends."""
@@ -70,10 +102,7 @@ class WordEncoder:
         if unknown:
             self._learn({words[i] for i in unknown})
             at[unknown] = [self.place[words[i]] for i in unknown]
-        starts = self.ends[at]
-        sizes = self.ends[at + 1] - starts
-        stops = sizes.cumsum()
-        ids = self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1])]
+        ids, stops = self._copied(at)
         ends = stops[at == 0]
         for i in whole:
             own = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
