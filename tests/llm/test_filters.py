@@ -4,7 +4,7 @@ import re
 import pytest
 from corpus import documents, odd_texts, sentence
 
-from tidewatch.llm import decontamination, secret_scan, url_filter
+from tidewatch.llm import decontamination, secret_scan, toxicity, url_filter
 
 WORDS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -40,6 +40,22 @@ def test_contamination_matches_a_direct_search(spark, pass_bytes):
         assert (r.n_words, r.hits, r["items"], r.contaminated) == (n, hit, names, bool(hit) and 20 * len(hit) >= n)
 
 
+def test_a_rule_may_need_four_tokens(spark):
+    # Made-up URLs: only the four path words together are blocked.
+    words = ["win", "big", "cash", "now"]
+    sets = [[w for k, w in enumerate(words) if i >> k & 1] for i in range(16)]
+    labelled = [(f"http://a.example.edu/{'/'.join(s)}", len(s) == 4) for s in sets for _ in range(30)]
+    pages = [(i, f"http://b.example.edu/{'/'.join(s)}") for i, s in enumerate(sets)]
+    rows = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string"),
+                                 spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {15}
+
+
+def test_masked_insults_count_whatever_masks_them():
+    rate = [toxicity.features(f"what an {w} this is", toxicity.Lexicon())[7] for w in ("idiot", "id1ot", "id#ot", "id*ot")]
+    assert rate[0] == 0 and rate[1] == rate[2] == rate[3] > 0
+
+
 def test_listed_url_rules(spark):
     urls = {"http://a.example.net/en/1": ("example.net/en/", "allow"), "http://a.example.net/de/1": ("net/", "block"),
             "https://Example.COM/de/?x": ("example.com/de/", "block"), "https://myexample.com/de/": (None, "allow"),

@@ -1,6 +1,7 @@
 import xxhash
 from corpus import documents, odd_texts, sentence
 
+from tidewatch.llm import quality_classifier, simhash, toxicity
 from tidewatch.llm.components import components
 from tidewatch.llm.simhash import fingerprint, near_duplicates, near_pairs, without_near_duplicates
 
@@ -54,3 +55,13 @@ def test_groups_match_brute_force_and_keep_every_row(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_columns_of_any_name_come_through(spark):
+    docs = documents(spark, odd_texts()).withColumnsRenamed({"size": "_id", "score": "_hash", "shard": "_text"})
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and {r["_id"] for r in kept.collect()} == {1}
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id int, label int")
+    for module in (quality_classifier, toxicity):
+        scored = module.score(docs, module.train(docs, labels))
+        assert scored.columns == [*docs.columns, "score"] and {r["_text"] for r in scored.collect()} == {3}

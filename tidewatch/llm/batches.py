@@ -30,6 +30,13 @@ def add_columns(batch: pa.RecordBatch, drop: tuple[str, ...], **new: pa.Array) -
     return pa.RecordBatch.from_arrays([batch.column(n) for n in keep] + list(new.values()), names=keep + list(new))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until none of the ``taken`` column names equals it."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def per_batch(function: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text",
               most_bytes: int = BATCH_BYTES):
     """A mapInArrow function that applies ``function`` to bounded slices."""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import add_columns, per_batch
+from tidewatch.llm.batches import add_columns, free_name, per_batch
 from tidewatch.llm.labelled import labelled_sample
 
 SAMPLE_ROWS = 6000
@@ -114,11 +114,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [term_weights(t).tobytes() for t in batch.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "weights"])
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(rows, pa.binary())],
+                                          ["doc_id", "label", "weights"])
 
     sample = labelled_sample(docs, labels, sample_rows)
-    rows: pd.DataFrame = sample.select("label", F.col("text").cast("binary").alias("text")).mapInArrow(
-        per_batch(run), "label int, weights binary").toPandas()
+    rows: pd.DataFrame = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "label", F.col("text").cast("binary").alias("text")).mapInArrow(
+        per_batch(run), "doc_id long, label int, weights binary").toPandas().sort_values("doc_id")
     weights = np.frombuffer(b"".join(bytes(w) for w in rows["weights"]), np.float32).reshape(-1, TERMS)
     return fit_neighbours(weights, rows["label"].to_numpy(dtype=np.float32))
 
@@ -130,11 +131,12 @@ def score(docs: DataFrame, model: Neighbours, column: str = "score") -> DataFram
     name is replaced; without labelled points every score is 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    source = free_name("_text", [*docs.columns, column])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        weights = np.stack([term_weights(t) for t in batch.column("_text").to_pylist()])
-        return add_columns(batch, ("_text", column), **{column: pa.array(shared.value.vote(weights), pa.float64())})
+        weights = np.stack([term_weights(t) for t in batch.column(source).to_pylist()])
+        return add_columns(batch, (source, column), **{column: pa.array(shared.value.vote(weights), pa.float64())})
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != column]
-    return docs.withColumn("_text", F.col("text").cast("binary")).mapInArrow(
-        per_batch(run, "_text"), ", ".join([*kept, f"`{column}` double"]))
+    return docs.withColumn(source, F.col("text").cast("binary")).mapInArrow(
+        per_batch(run, source), ", ".join([*kept, f"`{column}` double"]))

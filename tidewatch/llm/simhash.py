@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import add_columns, per_batch
+from tidewatch.llm.batches import add_columns, free_name, per_batch
 from tidewatch.llm.components import components
 from tidewatch.session import stored
 
@@ -127,6 +127,7 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> Data
     """
     kept = duplicate_groups(docs, words_per_shingle).groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first"))
-    keys = kept.select(F.coalesce("first.doc_id", F.lit(-1)).alias("_id"), F.col("first.text_hash").alias("_hash"))
-    return (docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
-            .join(keys, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))
+    own, text = free_name("_id", docs.columns), free_name("_hash", docs.columns)
+    keys = kept.select(F.coalesce("first.doc_id", F.lit(-1)).alias(own), F.col("first.text_hash").alias(text))
+    return (docs.withColumns({own: F.coalesce("doc_id", F.lit(-1)), text: F.xxhash64("text")})
+            .join(keys, [own, text], "left_semi").dropDuplicates([own, text]).drop(own, text))

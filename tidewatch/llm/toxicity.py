@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.boosting import BoostedTrees, fit
-from tidewatch.llm.batches import add_columns, per_batch
+from tidewatch.llm.batches import add_columns, free_name, per_batch
 from tidewatch.llm.labelled import labelled_sample
 
 SAMPLE_ROWS = 4000
@@ -93,7 +93,7 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     codes = np.frombuffer(letters, np.uint8)
     capitals = int(np.count_nonzero((codes >= 65) & (codes <= 90)))
     loud = letters.count(b"!") + letters.count(b"?")
-    masked = len(MASKED.findall(text)) if b"*" in letters or b"@" in letters or b"$" in letters else 0
+    masked = len(MASKED.findall(text))
     return [100 * len(learned) / n, float(len({words[i] for i in learned})), 100 * len(listed) / n,
             float(len(listed)), 100 * near / n, 100 * capitals / size, 100 * loud / size, 100 * masked / n,
             float(np.log1p(len(words)))]
@@ -170,11 +170,12 @@ def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataF
     Null texts are scored like empty ones. An existing column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    source = free_name("_text", [*docs.columns, column])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [t or "" for t in batch.column("_text").to_pylist()]
-        return add_columns(batch, ("_text", column), **{column: pa.array(shared.value.predict(texts), pa.float64())})
+        texts = [t or "" for t in batch.column(source).to_pylist()]
+        return add_columns(batch, (source, column), **{column: pa.array(shared.value.predict(texts), pa.float64())})
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != column]
-    return docs.withColumn("_text", F.col("text")).mapInArrow(
-        per_batch(run, "_text"), ", ".join([*kept, f"`{column}` double"]))
+    return docs.withColumn(source, F.col("text")).mapInArrow(
+        per_batch(run, source), ", ".join([*kept, f"`{column}` double"]))

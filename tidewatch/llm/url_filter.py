@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LABEL = "label:block"
 #: Parts that the pages of one token set are spread over when its verdict is joined.
 SPREAD = 32
-MIN_SUPPORT, MIN_ROWS, MIN_CONFIDENCE, MAX_TOKENS = 0.002, 20, 0.8, 3
+MIN_SUPPORT, MIN_ROWS, MIN_CONFIDENCE = 0.002, 20, 0.8
 
 #: (rule, verdict); the part before the first slash is the host, the rest the path's start.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -60,8 +60,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_rows:
 
     ``labelled`` has tokens (array) and blocked (boolean). A rule needs ``min_support`` of
     all labelled URLs and ``min_rows`` of them, and ``min_confidence`` of the URLs with its
-    tokens must be blocked. Rules of more than MAX_TOKENS tokens are dropped; a shorter one
-    with the same tokens says as much.
+    tokens must be blocked.
     """
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(LABEL)))
                               .otherwise(F.col("tokens")).alias("items"))
@@ -71,7 +70,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_rows:
         return empty
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, min_rows / rows)),
                      minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where((F.col("consequent")[0] == LABEL) & (F.size("antecedent") <= MAX_TOKENS))
+    rules = model.associationRules.where((F.col("consequent")[0] == LABEL))
     return rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"),
                         F.col("antecedent").alias("tokens"), "confidence")
 
