@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import decontamination, mixing, quality_classifier, sharding, simhash
+from tidewatch.llm.batches import free_name
 from tidewatch.llm.jobs import GOOD_SCORE, SHARDS, table
 from tidewatch.session import run_dir, stored
 
@@ -19,7 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Documents that the quality classifier doesn't reject."""
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_classifier.train(docs, labels)
-    return quality_classifier.score(docs, model, "_score").where(F.col("_score") >= GOOD_SCORE).select(docs.columns)
+    score = free_name("_score", docs.columns)
+    return quality_classifier.score(docs, model, score).where(F.col(score) >= GOOD_SCORE).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in shuffled shards, with their shard and their slot in it."""
+    """All documents in shuffled shards, with their shard and their slot in it.
+
+    Columns of the documents that are named shard or slot are replaced.
+    """
+    docs = docs.drop("shard", "slot")
     path = run_dir(spark, "corpus-shards")
     sharding.write_shards(docs, path, SHARDS)
     return sharding.read_shards(spark, path, docs).select("doc.*", "shard", "slot")
