@@ -156,7 +156,8 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     one = once.join(other, "lang").where("source <> item").groupBy("lang", *both).agg(
         F.sum(F.col("times") * (F.abs(F.col("share") - F.col("item_unused")) - apart)).alias("value"))
     rows = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "share", "unused"))).alias("path"))
-    tree = rows.groupBy("lang", "path").agg(F.count("*").alias("times")).repartitionByRange("lang", "path")
+    begins = [F.get("path", F.lit(i)) for i in (0, 1)]
+    tree = rows.groupBy("lang", "path").agg(F.count("*").alias("times")).repartitionByRange("lang", *begins, F.xxhash64("path"))
     two = tree_corrections(tree.sortWithinPartitions("lang", "path"))
     pairs = none.unionByName(one).unionByName(two).groupBy("lang", "a", "b").agg(
         F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
