@@ -34,12 +34,13 @@ LENGTH = 50
 GROUP = 16
 SLICE_BYTES = 4 << 20
 #: Text per part of the exchanged anchors and pieces, and per suffix array.
-PART_BYTES = 16 << 20
+PART_BYTES, LEAST_PARTS = 16 << 20, 64
 SORTED_BYTES = 1 << 18
 #: Below one open place in so many, only the intervals that began on the last level are looked at.
 SPARSE = 16
 #: What a part tells about a document: a row is a document's id with a hash of its text.
 FOUND = "key long, row long, found binary"
+PIECES = "part int, anchors binary, docs binary, which binary, places binary, texts binary"
 NO_DOC = np.iinfo(np.int64).max
 ODD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
@@ -163,6 +164,18 @@ def _numbers(lists: pa.Array, columns: int = 1) -> np.ndarray:
     return np.frombuffer(b"".join(x for row in lists.to_pylist() for x in row or ()), np.int64).reshape(-1, columns)
 
 
+def _numbered(names: np.ndarray) -> tuple[bytes, bytes]:
+    """Rows of 64-bit numbers as the distinct ones and, for each row, which of them it is."""
+    distinct, which = np.unique(names, axis=0, return_inverse=True)
+    return distinct.tobytes(), which.astype(np.int32).tobytes()
+
+
+def _named(names: pa.ChunkedArray, which: pa.ChunkedArray, columns: int) -> np.ndarray:
+    """The rows that _numbered has taken apart, of all lines of a group."""
+    return np.concatenate([np.frombuffer(n, np.int64).reshape(-1, columns)[np.frombuffer(w, np.int32)]
+                           for n, w in zip(names.to_pylist(), which.to_pylist())])
+
+
 def _parts(part: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     order = np.argsort(part, kind="stable")
     found, first = np.unique(part[order], return_index=True)
@@ -190,16 +203,16 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
         new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
         anchor, doc = anchor[new], doc[new]
         _, first, size = np.unique(anchor, return_index=True, return_counts=True)
-        rows = [(p, a.tobytes(), d.tobytes()) for p, (a, d) in
+        rows = [(p, a.tobytes(), *_numbered(d[:, None])) for p, (a, d) in
                 _parts((anchor[first] % np.uint64(parts)).astype(int), anchor[first], doc[first])]
         shared = np.repeat(size > 1, size)
         if shared.any():
-            rows.append((parts + int(keys[0]) % parts, anchor[shared].tobytes(), doc[shared].tobytes()))
-        return _rows(rows, "part anchors docs")
+            rows.append((parts + int(keys[0]) % parts, anchor[shared].tobytes(), *_numbered(doc[shared][:, None])))
+        return _rows(rows, "part anchors docs which")
 
     def meet(group: pa.Table) -> pa.Table:
         anchor = np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint64)
-        doc = np.frombuffer(b"".join(group["docs"].to_pylist()), np.int64)
+        doc = _named(group["docs"], group["which"], 1)[:, 0]
         if group["part"][0].as_py() < parts:
             order = np.lexsort((doc, anchor))
             anchor, doc = anchor[order], doc[order]
@@ -208,7 +221,7 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
             anchor, doc = anchor[several], doc[several]
         return _by_row(doc, np.zeros_like(doc), anchor.view(np.int64))
 
-    return docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), "part int, anchors binary, docs binary").groupBy(
+    return docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), "part int, anchors binary, docs binary, which binary").groupBy(
         "part").applyInArrow(meet, FOUND)
 
 
@@ -230,14 +243,16 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
         places, asks = np.stack([doc, row[text], start, strings + length - 1], axis=1), lowest == doc
         rows = []
         for p, (at, ) in _parts((anchor[asks] % np.uint64(parts)).astype(int), np.flatnonzero(asks)):
-            rows.append((p, anchor[at].tobytes(), places[at].tobytes(),
+            rows.append((p, anchor[at].tobytes(), *_numbered(places[at, :2]), places[at, 2:].astype(np.int32).tobytes(),
                          b"".join([own[i] for i in at.tolist()])))
         if not asks.all():
-            rows.append((parts + int(keys[0]) % parts, b"", places[~asks].tobytes(), b""))
-        return _rows(rows, "part anchors places texts")
+            rows.append((parts + int(keys[0]) % parts, b"", *_numbered(places[~asks, :2]),
+                         places[~asks, 2:].astype(np.int32).tobytes(), b""))
+        return _rows(rows, "part anchors docs which places texts")
 
     def meet(group: pa.Table) -> pa.Table:
-        places = np.frombuffer(b"".join(group["places"].to_pylist()), np.int64).reshape(-1, 4)
+        spans = np.frombuffer(b"".join(group["places"].to_pylist()), np.int32).reshape(-1, 2).astype(np.int64)
+        places = np.concatenate([_named(group["docs"], group["which"], 2), spans], axis=1)
         if group["part"][0].as_py() >= parts:
             return _by_row(*places.T)
         anchor = np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint64)
@@ -260,8 +275,7 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                                        edges[:, 1] - edges[:, 0] + length - 1], axis=1))
         return _by_row(*np.concatenate(spans).T)
 
-    return docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), "part int, anchors binary, places binary, texts binary"
-                           ).groupBy("part").applyInArrow(meet, FOUND)
+    return docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), PIECES).groupBy("part").applyInArrow(meet, FOUND)
 
 
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -278,7 +292,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     row = F.xxhash64(text)
     plain = docs.select(key.alias("key"), row.alias("row"), text.alias("text"))
     size = plain.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
+    parts = max(LEAST_PARTS, 1 + size // PART_BYTES)
     gathered = F.collect_list("found").alias("found")
     anchors = stored(shared_anchors(plain, length, parts), "shared-anchors").groupBy("key").agg(gathered)
     spans = stored(repeated_spans(plain.join(anchors, "key"), length, parts), "repeated-spans").groupBy("key", "row").agg(gathered)
