@@ -35,7 +35,7 @@ GROUP = 16
 SLICE_BYTES = 4 << 20
 #: Text per part of the exchanged anchors and pieces, and per suffix array.
 PART_BYTES, LEAST_PARTS = 16 << 20, 64
-SORTED_BYTES = 1 << 18
+SORTED_BYTES = 80_000
 #: Below one open place in so many, only the intervals that began on the last level are looked at.
 SPARSE = 16
 #: What a part tells about a document: a row is a document's id with a hash of its text.
@@ -99,16 +99,19 @@ def common_strings(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of ``text`` sorted by what follows, and where a new string of ``length`` bytes begins there."""
     padded = text + bytes(2 * length + 8)
     size = len(text) + length
-    bits, known = size.bit_length(), 5
-    order, new = _sorted(_words(padded, ">")[:size] >> np.uint64(24), 40)
+    bits = size.bit_length()
+    known, joined = max(1, (64 - bits) // 8), max(2, (64 - bits) // bits)
+    order, new = _sorted(_words(padded, ">")[:size] >> np.uint64(64 - 8 * known), 8 * known)
     while known < length:
         rank = np.empty(size, np.uint64)
         rank[order] = np.cumsum(new, dtype=np.uint64)
-        step = min(known, length - known)
-        pair = rank << np.uint64(bits)
-        pair[:-step] |= rank[step:]
-        order, new = _sorted(pair, 2 * bits)
-        known += step
+        several = rank
+        for i in range(1, joined):
+            step = min(i * known, length - known)
+            several = several << np.uint64(bits)
+            several[:-step] |= rank[step:]
+        order, new = _sorted(several, joined * bits)
+        known = min(joined * known, length)
     byte = np.frombuffer(padded, np.uint8)
     transform, starts = byte[order - 1], byte[order]
     # The k-th place that starts with a byte continues at the k-th place that this byte comes before.
@@ -164,10 +167,11 @@ def _numbers(lists: pa.Array, columns: int = 1) -> np.ndarray:
     return np.frombuffer(b"".join(x for row in lists.to_pylist() for x in row or ()), np.int64).reshape(-1, columns)
 
 
-def _numbered(names: np.ndarray) -> tuple[bytes, bytes]:
-    """Rows of 64-bit numbers as the distinct ones and, for each row, which of them it is."""
-    distinct, which = np.unique(names, axis=0, return_inverse=True)
-    return distinct.tobytes(), which.astype(np.int32).tobytes()
+def _numbered(text: np.ndarray, names: np.ndarray) -> tuple[bytes, bytes]:
+    """The names of the texts in use and, for each entry of ``text``, which of them it means."""
+    used = np.zeros(len(names), bool)
+    used[text] = True
+    return names[used].tobytes(), (np.cumsum(used, dtype=np.int32) - 1)[text].astype(np.int32).tobytes()
 
 
 def _named(names: pa.ChunkedArray, which: pa.ChunkedArray, columns: int) -> np.ndarray:
@@ -198,16 +202,16 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
         keys = batch.column("key").to_numpy()
         text, _, _, anchor = pieces(batch.column("text").to_pylist(), length)
         order = np.lexsort((keys[text], anchor))
-        anchor, doc = anchor[order], keys[text[order]]
+        anchor, text = anchor[order], text[order]
         new = np.ones(len(anchor), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-        anchor, doc = anchor[new], doc[new]
+        new[1:] = (anchor[1:] != anchor[:-1]) | (keys[text[1:]] != keys[text[:-1]])
+        anchor, text = anchor[new], text[new]
         _, first, size = np.unique(anchor, return_index=True, return_counts=True)
-        rows = [(p, a.tobytes(), *_numbered(d[:, None])) for p, (a, d) in
-                _parts((anchor[first] % np.uint64(parts)).astype(int), anchor[first], doc[first])]
+        rows = [(p, a.tobytes(), *_numbered(t, keys)) for p, (a, t) in
+                _parts((anchor[first] % np.uint64(parts)).astype(int), anchor[first], text[first])]
         shared = np.repeat(size > 1, size)
         if shared.any():
-            rows.append((parts + int(keys[0]) % parts, anchor[shared].tobytes(), *_numbered(doc[shared][:, None])))
+            rows.append((parts + int(keys[0]) % parts, anchor[shared].tobytes(), *_numbered(text[shared], keys)))
         return _rows(rows, "part anchors docs which")
 
     def meet(group: pa.Table) -> pa.Table:
@@ -221,8 +225,8 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
             anchor, doc = anchor[several], doc[several]
         return _by_row(doc, np.zeros_like(doc), anchor.view(np.int64))
 
-    return docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), "part int, anchors binary, docs binary, which binary").groupBy(
-        "part").applyInArrow(meet, FOUND)
+    asked = docs.mapInArrow(per_batch(tell, most_bytes=SLICE_BYTES), "part int, anchors binary, docs binary, which binary")
+    return asked.groupBy("part").applyInArrow(meet, FOUND)
 
 
 def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
@@ -240,14 +244,14 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
         holder: dict[bytes, int] = {}
         doc = keys[text]
         lowest = np.fromiter((holder.setdefault(p, d) for p, d in zip(own, doc.tolist())), np.int64, len(own))
-        places, asks = np.stack([doc, row[text], start, strings + length - 1], axis=1), lowest == doc
-        rows = []
+        places, asks = np.stack([start, strings + length - 1], axis=1).astype(np.int32), lowest == doc
+        rows, names = [], np.stack([keys, row], axis=1)
         for p, (at, ) in _parts((anchor[asks] % np.uint64(parts)).astype(int), np.flatnonzero(asks)):
-            rows.append((p, anchor[at].tobytes(), *_numbered(places[at, :2]), places[at, 2:].astype(np.int32).tobytes(),
+            rows.append((p, anchor[at].tobytes(), *_numbered(text[at], names), places[at].tobytes(),
                          b"".join([own[i] for i in at.tolist()])))
         if not asks.all():
-            rows.append((parts + int(keys[0]) % parts, b"", *_numbered(places[~asks, :2]),
-                         places[~asks, 2:].astype(np.int32).tobytes(), b""))
+            rows.append((parts + int(keys[0]) % parts, b"", *_numbered(text[~asks], names),
+                         places[~asks].tobytes(), b""))
         return _rows(rows, "part anchors docs which places texts")
 
     def meet(group: pa.Table) -> pa.Table:
