@@ -1,5 +1,6 @@
 import xxhash
 from corpus import documents, odd_texts, sentence
+from pyspark.sql import functions as F
 
 from tidewatch.llm import quality_classifier, simhash, toxicity
 from tidewatch.llm.components import components
@@ -30,6 +31,14 @@ def test_near_pairs_finds_every_pair_up_to_three_bits(spark):
     assert found == {(a, b) for i, a in enumerate(signed) for b in signed[i + 1:] if ((a ^ b) & mask).bit_count() <= 3}
 
 
+def test_search_keys_are_never_gathered_in_one_place(spark, scratch):
+    spark.range(5000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch}/fingerprints")
+    pairs = near_pairs(spark.read.parquet(f"{scratch}/fingerprints"))
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200), (200, 300)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

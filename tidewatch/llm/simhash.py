@@ -76,7 +76,9 @@ def _keys(i: int, flips: list[int]) -> Column:
 def near_pairs(fingerprints: DataFrame) -> DataFrame:
     """All pairs (a < b) of different fingerprints that differ in 1 to 3 bits.
 
-    ``fingerprints`` has one long column ``fingerprint`` without repeats.
+    ``fingerprints`` has one long column ``fingerprint`` without repeats. The join is a merge
+    join whatever the size of the table: it has 68 search keys for each fingerprint, which Spark
+    doesn't count when it judges whether a side is small enough to be sent to every executor.
     """
     flips = [0] + [1 << b for b in range(SEGMENT_BITS)]
     exact = fingerprints.select(F.inline(F.flatten(F.array(*[_keys(i, [0]) for i in range(SEGMENTS)]))),
@@ -88,7 +90,7 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     for i in range(SEGMENTS):
         third = F.bit_count(_segment(differ, i + 1)) + F.bit_count(_segment(differ, i + 2))
         chain = chain | ((F.col("start") == i) & (third <= 2))
-    return (near.join(exact, "key").where((F.col("a") < F.col("b")) & chain & (F.bit_count(differ) <= MAX_DISTANCE))
+    return (near.join(exact.hint("merge"), "key").where((F.col("a") < F.col("b")) & chain & (F.bit_count(differ) <= MAX_DISTANCE))
             .select("a", "b").distinct())
 
 
