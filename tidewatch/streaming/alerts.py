@@ -45,6 +45,20 @@ def alerts_of(minutes: DataFrame, policy: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def points_to_judge(store: DataFrame, batch_id: int) -> DataFrame:
+    """All stored points of the minutes that one batch touches.
+
+    The minutes of an hour are the bits of one number. A row per service and hour is small
+    enough to go to the stored points, which stay where they are.
+    """
+    hourly = store.withColumn("_hour", bucket_start("time", 3600))
+    key = ["date", "service", "_hour"]
+    touched = hourly.where(F.col("batch_id") == batch_id).groupBy(*key).agg(
+        F.bit_or(F.expr("shiftleft(1L, minute(time))")).alias("_minutes"))
+    return (hourly.join(F.broadcast(touched), key).where(F.getbit("_minutes", F.minute("time")) == 1)
+            .drop("_hour", "_minutes"))
+
+
 def update_alerts(points: DataFrame, batch_id: int, out: str, policy: DataFrame) -> None:
     """Store one batch of normalized points and correct the minutes and alerts that it changes.
 
@@ -54,10 +68,7 @@ def update_alerts(points: DataFrame, batch_id: int, out: str, policy: DataFrame)
     mine = f"{out}/points/batch_id={batch_id}"
     points.withColumn("date", utc_date("time")).write.mode("overwrite").partitionBy("date").parquet(mine)
     store = spark.read.schema(points.schema.add("batch_id", "long").add("date", "date")).parquet(f"{out}/points")
-    minute = bucket_start("time", MINUTE_S)
-    touched = store.where(F.col("batch_id") == batch_id).select("date", "service", minute.alias("_minute")).distinct()
-    again = store.withColumn("_minute", minute).join(touched, ["date", "service", "_minute"], "left_semi")
-    mon.latency_windows(ev.upsert(again), "service", MINUTE_S).write.mode("overwrite").parquet(
+    mon.latency_windows(ev.upsert(points_to_judge(store, batch_id)), "service", MINUTE_S).write.mode("overwrite").parquet(
         f"{out}/minutes/batch_id={batch_id}")
     newest = spark.read.parquet(f"{out}/minutes").groupBy("service", "window_start").agg(
         *[F.max_by(c, "batch_id").alias(c) for c in ("points", "p95_latency")])
