@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.sources import events as ev
@@ -141,3 +142,19 @@ def test_restarted_streams_equal_one_run(spark, scratch):
     for job in jobs:
         one, two = (sorted(map(tuple, job(spark, tables[n], os.path.join(scratch, n, job.__name__)).collect())) for n in tables)
         assert one == two and len({r[:2] for r in two}) == len(two)
+
+
+@pytest.mark.parametrize("job, checkpoint", [
+    (live.stream_scaling, "window-checkpoint"),
+])
+def test_backlog_of_small_files_is_read_in_one_batch(spark, scratch, job, checkpoint):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    for start in range(0, 200, 40):
+        _messages(spark, start, 40).coalesce(1).write.mode("append").parquet(os.path.join(tables, "request_events.parquet"))
+    policy = ("service string, capacity_rps double, scale_buffer double, deviation_tolerance double, min_replicas int, "
+              "max_replicas int, cooldown_s int, slo_p95_ms double, decision_period_s int, window_s int")
+    spark.createDataFrame([("svc", 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30)], policy).write.parquet(
+        os.path.join(tables, "scaling_policy.parquet"))
+    assert job(spark, tables, out).count() > 0
+    batches = [name for name in os.listdir(os.path.join(out, checkpoint, "commits")) if name.isdigit()]
+    assert len(batches) <= 2  # the messages, and the windows that they close
