@@ -41,6 +41,16 @@ def test_late_and_repeated_messages_correct_alerts(spark, scratch):
     assert _run(spark, tables, out) == [(1, 3, 2)]
 
 
+def test_backlog_is_judged_once(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    policy = read_table(spark, os.path.join(data_dir(), "sf0.001"), "scaling_policy")
+    policy.withColumn("slo_p95_ms", F.lit(100.0)).write.parquet(os.path.join(tables, "scaling_policy.parquet"))
+    for entry in range(4):
+        _messages(spark, [(entry, 0, 500)]).write.mode("append").parquet(os.path.join(tables, "request_events.parquet"))
+    assert _run(spark, tables, out) == [(0, None, 4)]
+    assert len([name for name in os.listdir(os.path.join(out, "minutes")) if name.startswith("batch_id=")]) == 1
+
+
 def test_alerts_match_sql(spark):
     for folder in ("sf0.001", "odd"):
         tables = os.path.join(data_dir(), folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.columns import bucket_start, utc_date
 from tidewatch.operators import monitor as mon
 from tidewatch.plans.monitor import POINT_UPSERT_SQL
-from tidewatch.session import path_exists, run_dir
+from tidewatch.session import path_exists, run_dir, stored
 from tidewatch.sources import events as ev
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming.live import message_stream
@@ -48,21 +48,23 @@ def alerts_of(minutes: DataFrame, policy: DataFrame) -> DataFrame:
 def points_to_judge(store: DataFrame, batch_id: int) -> DataFrame:
     """All stored points of the minutes that one batch touches.
 
-    The minutes of an hour are the bits of one number. A row per service and hour is small
-    enough to go to the stored points, which stay where they are.
+    The minutes of an hour are the bits of one number. The table with a row per service and
+    hour is stored, so Spark knows its size: a small one goes to the stored points, which
+    then stay where they are.
     """
     hourly = store.withColumn("_hour", bucket_start("time", 3600))
     key = ["date", "service", "_hour"]
-    touched = hourly.where(F.col("batch_id") == batch_id).groupBy(*key).agg(
-        F.bit_or(F.expr("shiftleft(1L, minute(time))")).alias("_minutes"))
-    return (hourly.join(F.broadcast(touched), key).where(F.getbit("_minutes", F.minute("time")) == 1)
-            .drop("_hour", "_minutes"))
+    touched = stored(hourly.where(F.col("batch_id") == batch_id).groupBy(*key).agg(
+        F.bit_or(F.expr("shiftleft(1L, minute(time))")).alias("_minutes")), "touched-minutes")
+    dates = touched.agg(F.min("date"), F.max("date")).first()
+    return (hourly.where(F.col("date").between(*dates)).join(touched, key)
+            .where(F.getbit("_minutes", F.minute("time")) == 1).drop("_hour", "_minutes"))
 
 
 def update_alerts(points: DataFrame, batch_id: int, out: str, policy: DataFrame) -> None:
     """Store one batch of normalized points and correct the minutes and alerts that it changes.
 
-    Stored points are partitioned by date, so only the dates that the batch touches are read.
+    Stored points are partitioned by date, so only the dates from the batch's first to its last are read.
     """
     spark = points.sparkSession
     mine = f"{out}/points/batch_id={batch_id}"
@@ -89,11 +91,13 @@ def stream_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Alerts for every run of minutes in which a service's p95 latency breaks its objective.
 
     Reads the message stream from its first entry, or from where an earlier run with the
-    same ``out_dir`` stopped. No message is too late to correct an alert.
+    same ``out_dir`` stopped. No message is too late to correct an alert. All waiting messages
+    are one batch: each batch judges its minutes anew from all their points, so with smaller
+    ones the same minutes would be judged again and again.
     """
     out = out_dir or run_dir(spark, "stream-alerts")
     policy = read_table(spark, tables_dir, "scaling_policy")
-    query = (ev.normalize(message_stream(spark, tables_dir)).writeStream
+    query = (ev.normalize(message_stream(spark, tables_dir, bytes_per_trigger=None)).writeStream
              .foreachBatch(lambda points, batch_id: update_alerts(points, batch_id, out, policy))
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
