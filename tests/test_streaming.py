@@ -148,6 +148,7 @@ def test_restarted_streams_equal_one_run(spark, scratch):
     (live.stream_scaling, "window-checkpoint"),
     (live.stream_sliding_load, "checkpoint"),
     (live.stream_tumbling_metrics, "checkpoint"),
+    (live.stream_status, "scaling/window-checkpoint"),
 ])
 def test_backlog_of_small_files_is_read_in_one_batch(spark, scratch, job, checkpoint):
     tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
