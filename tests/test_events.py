@@ -1,5 +1,7 @@
 import datetime as dt
+import time
 
+from tidewatch.functions.columns import live_endpoint, live_method
 from tidewatch.sources import events as ev
 
 UTC = dt.timezone.utc
@@ -46,3 +48,16 @@ def test_only_single_json_objects_count(spark):
     df = spark.createDataFrame([(i, "svc", RECEIVED, p) for i, p in enumerate(payloads)],
                                "entry_id bigint, service string, received_at timestamp, payload string")
     assert {r.entry_id: r.host for r in ev.normalize(df).collect()} == {9: "ok", 12: "unknown_host"}
+
+
+def test_request_tokens_take_time_in_proportion_to_the_request(spark):
+    # Requests made up for the test. Their white space is ASCII; others count as letters.
+    long = "GET" + " " * 400_000 + "/x"
+    requests = [" \tGET\n /x  HTTP/1.0 ", "GET /x", " GET ", "", None, "  ", "a b", "\x0bGET\x0cé\r", long]
+    df = spark.createDataFrame(list(enumerate(requests)), "id int, request string")
+    began = time.monotonic()
+    got = df.select("id", live_method("request"), live_endpoint("request")).collect()
+    none = ("UNKNOWN", "unknown_path")
+    assert [tuple(r)[1:] for r in sorted(got)] == [("GET", "/x"), ("GET", "/x"), none, none, none, none, none,
+                                                   ("GET", "é"), ("GET", "/x")]
+    assert time.monotonic() - began < 30
