@@ -1,6 +1,7 @@
 import os
 import zlib
 
+import numpy as np
 import pytest
 from corpus import documents, odd_texts, sentence
 from tokenizers import Tokenizer
@@ -94,3 +95,15 @@ def test_control_characters_keep_their_ids():
     own = Tokenizer.from_file(path)
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [
         [*own.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
+def test_spellings_of_a_word_are_encoded_once():
+    # Made-up texts, one of them with a special token's string in capitals.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Word, word WORD. wOrd! word.", "word,word", "<|ENDOFTEXT|> word"]
+    encoder, plain = token_store.WordEncoder(path, 1), Tokenizer.from_file(path)
+    encoder.encode(texts[:1])
+    assert len(encoder.place) <= 6  # the end of a text, nothing, the word and three marks
+    ids, ends = encoder.encode(texts)
+    expected = [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected

@@ -9,8 +9,9 @@ only, skips the rest.
 from __future__ import annotations
 
 import functools
+import string
 import zlib
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,14 @@ END_ID = 1
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 CACHED_WORDS = 500_000
-#: ASCII marks that may close a word; the apostrophe belongs to some endings.
-MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+LETTERS = string.ascii_letters
+#: ASCII marks that may follow a word; the apostrophe belongs to some endings.
+MARKS = string.punctuation.replace("'", "")
+#: The kind of each byte.
+SMALL, CAPITAL, MARK = 1, 2, 3
+KIND = np.zeros(256, np.uint8)
+for _kind, _chars in ((SMALL, string.ascii_lowercase), (CAPITAL, string.ascii_uppercase), (MARK, MARKS)):
+    KIND[list(_chars.encode())] = _kind
 BATCH_BYTES = 2 << 20
 SCHEMA = "part int, doc_id long, n_tokens long, before long, ids array<int>"
 
@@ -37,14 +44,16 @@ class WordEncoder:
 
     The ids of a text are then the ids of its words: the tokenizer encodes a word when it
     first turns up, and its ids are copied afterwards. If the tokenizer ignores case and
-    keeps marks apart from letters, which a probe tells, "Word," takes the ids of "word" and
-    of ",". Texts that may hold a special token's string are encoded whole.
+    keeps marks apart from letters, which a probe tells, "Word," is read as "word" and ",".
+    Texts that may hold a special token's string are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
         self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer_path), end_id
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parted = self._encoded("Letters?!") == self._letters("letters") + self._encoded("?!")
+        # Small letters can't turn a text into a special token's string that parting cuts.
+        self.parted = self._encoded("Letters?!") == self._letters("letters") + self._encoded("?!") and all(
+            any(x in LETTERS and y in MARKS for x, y in zip(s, s[1:])) for s in self.special)
         self._forget()
 
     def _encoded(self, word: str) -> list[int]:
@@ -56,56 +65,49 @@ class WordEncoder:
 
     def _forget(self) -> None:
         """Start with one known word, the line feed that stands for the end of a text."""
-        self.place: dict[str, int] = {"\n": 0}
+        self.place: dict[str, int] = {"\n ": 0}
         self.ids, self.ends = np.full(1 << 20, self.end_id, dtype=np.int32), np.arange(2)
 
-    def _copied(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words in a row, and where each ends."""
-        starts = self.ends[at]
-        sizes = self.ends[at + 1] - starts
-        stops = sizes.cumsum()
-        return self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(at) else 0)], stops
-
-    def _add(self, words: list[str], ids: np.ndarray, stops: np.ndarray) -> None:
-        first = int(self.ends[-1])
+    def _words(self, line: str) -> pa.DictionaryArray:
+        """The words of a line, each with the space that ends it."""
+        text = np.frombuffer(line.encode(), np.uint8)
+        if self.parted:
+            # A letter before a byte above 127 may be composed with a following accent.
+            capital = KIND[text] == CAPITAL
+            capital[:-1] &= text[1:] < 128
+            text = text + (capital.view(np.uint8) << 5)
+            kind = KIND[text]
+            text = np.insert(text, np.flatnonzero((kind[:-1] == SMALL) & (kind[1:] == MARK)) + 1, ord(" "))
+        offsets = np.concatenate([[0], np.flatnonzero(text == ord(" ")) + 1]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(text)).dictionary_encode()
+
+    def _learn(self, words: list[str]) -> None:
+        found = [self._letters(w[:-1]) if self.parted and w.isascii() and w[:-1].isalpha() else self._encoded(w[:-1])
+                 for w in words]
+        ids, first = np.fromiter(chain.from_iterable(found), np.int32), int(self.ends[-1])
         while first + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, self.ids])
         self.ids[first:first + len(ids)] = ids
         self.place.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        self.ends = np.concatenate([self.ends, first + stops])
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        """A word without its case and closing marks, and these marks; the word itself if in doubt."""
-        plain = word.lower() if word.isascii() else word
-        letters = plain.rstrip(MARKS)
-        return (letters, plain[len(letters):]) if letters[-1:].isalpha() and letters[-1:].islower() else (plain, "")
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {w: self._parts(w) for w in words} if self.parted else {w: (w, "") for w in words}
-        new = list({p for pair in parts.values() for p in pair if p not in self.place})
-        found = [self._letters(p) if self.parted and p.isascii() and p.isalpha() else self._encoded(p) for p in new]
-        self._add(new, np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([len(x) for x in found], dtype=np.int64))
-        whole = [w for w, (letters, _) in parts.items() if letters != w]
-        ids, stops = self._copied(np.fromiter((self.place[p] for w in whole for p in parts[w]), np.int64))
-        self._add(whole, ids, stops[1::2])
+        self.ends = np.concatenate([self.ends, first + np.cumsum([len(x) for x in found], dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with its end id, and where each text ends."""
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        plain = ["" if i in whole else t.replace("\n", " ") for i, t in enumerate(texts)] if whole else [
-            t.replace("\n", " ") for t in texts]
-        words = " \n ".join([*plain, ""]).split(" ")[:-1]
+        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        plain = ["" if i in whole else t.replace("\n", " ") for i, t in enumerate(texts)]
+        words = self._words(" \n ".join([*plain, ""]))
         if len(self.place) > CACHED_WORDS:
             self._forget()
-        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(at < 0).tolist()
-        if unknown:
-            self._learn({words[i] for i in unknown})
-            at[unknown] = [self.place[words[i]] for i in unknown]
-        ids, stops = self._copied(at)
+        distinct = words.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.place])
+        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        stops = sizes.cumsum()
+        ids = self.ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(at) else 0)]
         ends = stops[at == 0]
-        for i in whole:
-            own = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
+        for i in sorted(whole):
+            own = self._encoded(texts[i])
             ids = np.insert(ids, ends[i] - 1, own)
             ends[i:] += len(own)
         return ids, ends
