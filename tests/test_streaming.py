@@ -161,3 +161,19 @@ def test_backlog_of_small_files_is_read_in_one_batch(spark, scratch, job, checkp
     assert job(spark, tables, out).count() > 0
     batches = [name for name in os.listdir(os.path.join(out, checkpoint, "commits")) if name.isdigit()]
     assert len(batches) <= 2  # the messages, and the windows that they close
+
+
+def test_windows_are_closed_without_an_extra_batch_or_sorted_points(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    path = os.path.join(tables, "request_events.parquet")
+    _messages(spark, 0, 1500).coalesce(1).write.parquet(path)
+    before = spark.conf.get(live.CLOSING_BATCH)
+    for job in (live.stream_sliding_load, live.stream_tumbling_metrics):
+        rows = job(spark, tables, os.path.join(out, job.__name__))
+        assert rows.count() == rows.select("service", "window_end").distinct().count() >= 150
+        assert os.listdir(os.path.join(out, job.__name__, "checkpoint", "commits")).count("1") == 0
+    assert spark.conf.get(live.CLOSING_BATCH) == before
+    points = live.identity_points(spark.read.parquet(path), live.LOAD_SUMS)
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert points.columns == [*ev.IDENTITY, "latency"]
