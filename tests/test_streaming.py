@@ -177,3 +177,26 @@ def test_windows_are_closed_without_an_extra_batch_or_sorted_points(spark, scrat
     plan = points._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert points.columns == [*ev.IDENTITY, "latency"]
+
+
+@pytest.mark.parametrize("job, checkpoints", [
+    (live.stream_scaling, ["window-checkpoint", "checkpoint"]),
+    (live.stream_tumbling_metrics, ["checkpoint"]),
+])
+def test_state_has_few_partitions_in_a_session_with_many(spark, scratch, job, checkpoints):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    _messages(spark, 0, 1500).coalesce(1).write.parquet(os.path.join(tables, "request_events.parquet"))
+    policy = ("service string, capacity_rps double, scale_buffer double, deviation_tolerance double, min_replicas int, "
+              "max_replicas int, cooldown_s int, slo_p95_ms double, decision_period_s int, window_s int")
+    spark.createDataFrame([("svc", 0.5, 0.1, 0.15, 1, 10, 60, 300.0, 10, 30)], policy).write.parquet(
+        os.path.join(tables, "scaling_policy.parquet"))
+    before = spark.conf.get(live.PARTITIONS)
+    spark.conf.set(live.PARTITIONS, "40")
+    try:
+        assert job(spark, tables, out).count() > 0
+        assert spark.conf.get(live.PARTITIONS) == "40"
+    finally:
+        spark.conf.set(live.PARTITIONS, before)
+    for checkpoint in checkpoints:
+        partitions = [name for name in os.listdir(os.path.join(out, checkpoint, "state", "0")) if name.isdigit()]
+        assert 0 < len(partitions) <= live.STATE_PARTITIONS < 40
