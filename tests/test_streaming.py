@@ -182,6 +182,7 @@ def test_windows_are_closed_without_an_extra_batch_or_sorted_points(spark, scrat
 @pytest.mark.parametrize("job, checkpoints", [
     (live.stream_scaling, ["window-checkpoint", "checkpoint"]),
     (live.stream_tumbling_metrics, ["checkpoint"]),
+    (live.stream_status, ["scaling/window-checkpoint", "scaling/checkpoint", "checkpoint"]),
 ])
 def test_state_has_few_partitions_in_a_session_with_many(spark, scratch, job, checkpoints):
     tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
