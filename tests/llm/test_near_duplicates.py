@@ -39,6 +39,13 @@ def test_search_keys_are_never_gathered_in_one_place(spark, scratch):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_search_keys_are_shuffled_once(spark, scratch):
+    spark.range(500).withColumnRenamed("id", "fingerprint").write.parquet(f"{scratch}/fingerprints")
+    pairs = near_pairs(spark.read.parquet(f"{scratch}/fingerprints"))
+    pairs.collect()
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200), (200, 300)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

op1_simhash_near_dedup: search near fingerprints with 16 keys instead of 72

Symptom: Shuffled data grew faster than the corpus and came almost only from the search for near fingerprints.
Evidence: Each fingerprint was sent out under 68 keys, one for every bit that may differ, and again under 4 to meet them. Over 0.51 GB that was 16 million rows, 223 of 261 MB written; from 0.10 to 0.51 GB the shuffle grew with power 1.19.
Fix: A segment that differs in one bit still agrees on three of its quarters. Both sides of the join now use these 16 keys, so one shuffle serves both. The chains of segments still prune the candidates.
Effect: at 0.6 GB of input CPU 390 -> 364 s, shuffle 0.42 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 206 -> 134 MB; at 6 GB of input CPU 1872 -> 1512 s, shuffle 4.33 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.24 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 311 -> 303 MB; with hot keys, at 0.6 GB of input CPU 287 -> 239 s, shuffle 0.34 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 208 -> 136 MB.

@@ -4,8 +4,8 @@ Two 64-bit fingerprints within 3 bits of each other are cut into four segments t
 a ring. Spread over four segments, three differing bits leave at least one segment from
 which every chain of 1, 2, 3 and 4 consecutive segments differs in at most 0, 1, 2 and 3
 bits: its proportional share of the budget. Candidates must therefore agree on one whole
-segment and all but one bit of the next, which a join on 32 bits finds; the longer chains
-prune what is left before the full comparison.
+segment and all but one bit of the next, so also on three quarters of that one, which a join
+on 28 bits finds; the chains prune what is left before the full comparison.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tidewatch.session import stored
 
 SEGMENTS = 4
 SEGMENT_BITS = 16
+QUARTERS = 4
 MAX_DISTANCE = 3
 
 
@@ -64,34 +65,40 @@ def _segment(value: Column, i: int) -> Column:
     return F.shiftrightunsigned(value, SEGMENT_BITS * (i % SEGMENTS)).bitwiseAND((1 << SEGMENT_BITS) - 1)
 
 
-def _keys(i: int, flips: list[int]) -> Column:
-    """Search keys of chain start ``i``: its number, its segment and the next one with each flip."""
-    value = F.col("fingerprint")
-    head = F.shiftleft(_segment(value, i), SEGMENT_BITS) + F.lit(i << 2 * SEGMENT_BITS)
-    return F.transform(F.array(*[F.lit(x) for x in flips]),
-                       lambda x: F.struct(F.lit(i).alias("start"),
-                                          (head + _segment(value, i + 1).bitwiseXOR(x.cast("long"))).alias("key")))
+def _with_keys(fingerprints: DataFrame, name: str) -> DataFrame:
+    """Each fingerprint, as column ``name``, with its 16 search keys in the column ``key``.
+
+    From the top, a key holds the segment that a chain starts with, by number, the quarter of the
+    next segment that it leaves out, and both segments' bits, those of the quarter cleared.
+    """
+    value, width = F.col("fingerprint"), SEGMENT_BITS // QUARTERS
+    keys = []
+    for start in range(SEGMENTS):
+        whole = F.shiftleft(_segment(value, start), SEGMENT_BITS)
+        for quarter in range(QUARTERS):
+            rest = ((1 << SEGMENT_BITS) - 1) ^ ((1 << width) - 1 << quarter * width)
+            keys.append(whole + _segment(value, start + 1).bitwiseAND(rest)
+                        + F.lit(start * QUARTERS + quarter << 2 * SEGMENT_BITS))
+    return fingerprints.select(F.explode(F.array(*keys)).alias("key"), value.alias(name))
 
 
 def near_pairs(fingerprints: DataFrame) -> DataFrame:
     """All pairs (a < b) of different fingerprints that differ in 1 to 3 bits.
 
-    ``fingerprints`` has one long column ``fingerprint`` without repeats. The join is a merge
-    join whatever the size of the table: it has 68 search keys for each fingerprint, which Spark
-    doesn't count when it judges whether a side is small enough to be sent to every executor.
+    ``fingerprints`` has one long column ``fingerprint`` without repeats. Both sides of the join
+    have the same keys, so one shuffle serves both. It is a merge join whatever the size of the
+    table: Spark doesn't count the 16 search keys of each fingerprint when it judges whether a
+    side is small enough to be sent to every executor.
     """
-    flips = [0] + [1 << b for b in range(SEGMENT_BITS)]
-    exact = fingerprints.select(F.inline(F.flatten(F.array(*[_keys(i, [0]) for i in range(SEGMENTS)]))),
-                                F.col("fingerprint").alias("b"))
-    near = fingerprints.select(F.inline(F.flatten(F.array(*[_keys(i, flips) for i in range(SEGMENTS)]))),
-                               F.col("fingerprint").alias("a")).drop("start")
-    differ = F.col("a").bitwiseXOR(F.col("b"))
+    number, differ = F.shiftright("key", 2 * SEGMENT_BITS), F.col("a").bitwiseXOR(F.col("b"))
     chain = F.lit(False)
-    for i in range(SEGMENTS):
-        third = F.bit_count(_segment(differ, i + 1)) + F.bit_count(_segment(differ, i + 2))
-        chain = chain | ((F.col("start") == i) & (third <= 2))
-    return (near.join(exact.hint("merge"), "key").where((F.col("a") < F.col("b")) & chain & (F.bit_count(differ) <= MAX_DISTANCE))
-            .select("a", "b").distinct())
+    for i in range(SEGMENTS * QUARTERS):
+        second, third = (F.bit_count(_segment(differ, i // QUARTERS + n)) for n in (1, 2))
+        # Equal next segments agree whichever quarter is left out; they count for the first.
+        within = second.between(0 if i % QUARTERS == 0 else 1, 1) & (second + third <= 2)
+        chain = F.when(number == i, within).otherwise(chain)
+    near = _with_keys(fingerprints, "a").join(_with_keys(fingerprints, "b").hint("merge"), "key")
+    return near.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= MAX_DISTANCE) & chain).select("a", "b").distinct()
 
 
 def duplicate_groups(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
