@@ -49,6 +49,35 @@ def test_cooldown_resumes_from_state(spark):
     assert [r.action for r in out] == ["held"] * 9 + ["down"]
 
 
+def test_strategies_replay_like_single_counts(spark):
+    ticks = _ticks(spark, [3, 2, 1, 5, 1, 1, 1, 1, 1, 1, 1, 4, 4]).withColumns({"eager": F.col("desired") * 2, "fixed": F.lit(3)})
+    both = cap.replay_cooldown(ticks, "deployment", "tick_at", strategies=("eager", "fixed")).orderBy("tick_id").collect()
+    for name in ("eager", "fixed"):
+        alone = cap.replay_cooldown(ticks.withColumn("desired", F.col(name)), "deployment", "tick_at").orderBy("tick_id").collect()
+        assert [r[name] for r in both] == [r.replicas for r in alone]
+
+
+def test_backtest_of_odd_ticks(spark, scratch):
+    # A made-up controller log: repeated ticks, an unknown rate, a service without policy and a deployment with one tick.
+    t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rates = [5.0, 9.0, 2.0, None, 20.0, 0.0, 1.0, 6.0]
+    ticks = [(i, "d", "s", t0 + dt.timedelta(minutes=i), rate, 10.0, 1) for i, rate in enumerate(rates)]
+    ticks += [*ticks[2:5], (90, "e", "none", t0, 1.0, 1.0, 1), (91, "e", "none", t0, 1.0, 1.0, 1), (92, "f", "s", t0, 1.0, 1.0, 1)]
+    spark.createDataFrame(ticks, "tick_id bigint, deployment string, service string, tick_at timestamp, window_rps double, "
+                                 "mean_latency_ms double, replicas_running int").write.parquet(f"{scratch}/controller_ticks.parquet")
+    spark.createDataFrame([("s", 1.0, 0.1, 0.5, 1, 12, 90, 300.0, 10, 30)],
+                          "service string, capacity_rps double, scale_buffer double, deviation_tolerance double, min_replicas int, "
+                          "max_replicas int, cooldown_s int, slo_p95_ms double, decision_period_s int, window_s int"
+                          ).write.parquet(f"{scratch}/scaling_policy.parquet")
+    backtest = capacity.scaling_backtest(spark, scratch)
+    got = {r.strategy: [r.ticks, round(r.replica_hours * 60), r.short_ticks, r.unserved, r.changes] for r in backtest.collect()}
+    assert got == {"naive": [5, 34, 2, 1320.0, 3], "baseline": [5, 38, 1, 840.0, 2], "reactive": [5, 35, 2, 780.0, 2],
+                   "static": [5, 60, 1, 480.0, 0]}
+    # A tick's four strategies are replayed in one row, which becomes four only afterwards.
+    plan = backtest._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("FlatMapGroupsInPandas")
+
+
 def test_health_rules(spark):
     df = spark.createDataFrame([(120.0, 2, 600.0), (90.0, 2, 250.0), (20.0, 2, None), (60.0, 2, 10.0)],
                                "rps double, r int, lat double")

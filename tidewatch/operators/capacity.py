scaling_backtest: replay all strategies in one row per tick

Symptom: The backtest shuffled far more than it read.
Evidence: Every tick became four rows, one for each strategy, before the replay, and these were shuffled twice: 35 and 35 of 109 MB written over ten times the sf0.1 ticks. The load after a tick cost one more shuffle of all ticks.
Fix: The cooldown replay takes the desired counts of several strategies side by side, so a tick becomes four rows only when they are summed up. The next tick's load is read in the same pass as the previous one's.
Effect: at 1 GB of input CPU 313 -> 263 s, shuffle 1.10 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 901 -> 519 s, shuffle 6.66 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 2584 -> 2584 MB; with hot keys, at 1 GB of input CPU 354 -> 273 s, shuffle 1.10 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -105,21 +105,12 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def replay_rows(pdf: pd.DataFrame, start: int, carry: tuple[str, ...]) -> pd.DataFrame:
-    """The cooldown rule on the ticks of one key, see :func:`replay_cooldown`."""
-    pdf = pdf.sort_values(["tick_us", "tick_id"], kind="stable")
-    desired = pdf["desired"].to_numpy()
-    times = pdf["tick_us"].to_numpy()
-    cool = pdf["cooldown_us"].to_numpy()
-    n = len(pdf)
+def held_counts(desired: np.ndarray, times: np.ndarray, cool: np.ndarray, count: int,
+                last_down: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Replica count and action at each tick under the cooldown rule, see :func:`replay_cooldown`."""
+    n = len(desired)
     replicas = np.empty(n, dtype=np.int64)
     actions = np.empty(n, dtype=object)
-    count = start
-    last_down = None
-    if n and "start_replicas" in pdf.columns and pd.notna(pdf["start_replicas"].iloc[0]):
-        count = int(pdf["start_replicas"].iloc[0])
-        first_down = pdf["start_last_down_us"].iloc[0]
-        last_down = None if pd.isna(first_down) else int(first_down)
     for i in range(n):
         d = int(desired[i])
         if d > count:
@@ -133,18 +124,37 @@ def replay_rows(pdf: pd.DataFrame, start: int, carry: tuple[str, ...]) -> pd.Dat
             act = "none"
         replicas[i] = count
         actions[i] = act
+    return replicas.astype(np.int32), actions
+
+
+def replay_rows(pdf: pd.DataFrame, start: int, carry: tuple[str, ...], strategies: tuple[str, ...] = ()) -> pd.DataFrame:
+    """The cooldown rule on the ticks of one key, see :func:`replay_cooldown`."""
+    pdf = pdf.sort_values(["tick_us", "tick_id"], kind="stable")
+    times = pdf["tick_us"].to_numpy()
+    cool = pdf["cooldown_us"].to_numpy()
+    count = start
+    last_down = None
+    if len(pdf) and "start_replicas" in pdf.columns and pd.notna(pdf["start_replicas"].iloc[0]):
+        count = int(pdf["start_replicas"].iloc[0])
+        first_down = pdf["start_last_down_us"].iloc[0]
+        last_down = None if pd.isna(first_down) else int(first_down)
+    if strategies:
+        counts = {name: held_counts(pdf[name].to_numpy(), times, cool, count, last_down)[0] for name in strategies}
+    else:
+        desired = pdf["desired"].to_numpy()
+        replicas, actions = held_counts(desired, times, cool, count, last_down)
+        counts = {"desired": desired.astype(np.int32), "replicas": replicas, "action": actions}
     return pd.DataFrame({
         "tick_id": pdf["tick_id"].to_numpy(),
         "key": pdf["key"].to_numpy(),
         "tick_us": times,
-        "desired": desired.astype(np.int32),
-        "replicas": replicas.astype(np.int32),
-        "action": actions,
+        **counts,
         **{f"carry_{name}": pdf[f"carry_{name}"].to_numpy() for name in carry},
     })
 
 
-def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
+def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carry: tuple[str, ...] = (),
+                    strategies: tuple[str, ...] = ()) -> DataFrame:
     """Replay the replica count per ``key`` in time order.
 
     Input columns: tick_id, ``key``, ``time_col``, desired, cooldown_s. Scale-ups
@@ -154,6 +164,9 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carr
     when the input carries them, at ``start_replicas`` with the last scale-down at
     ``start_last_down`` (the state left by an earlier replay). The columns in ``carry``
     stay with their rows.
+
+    ``strategies`` names columns of desired counts to compare, in place of ``desired``. Each
+    is replayed on its own, and its column then holds the replica count instead.
     """
     extra = []
     if "start_replicas" in df.columns:
@@ -165,20 +178,19 @@ def replay_cooldown(df: DataFrame, key: str, time_col: str, start: int = 1, carr
         F.col("tick_id").cast("bigint").alias("tick_id"),
         F.col(key).alias("key"),
         F.unix_micros(F.col(time_col)).alias("tick_us"),
-        F.col("desired").cast("int").alias("desired"),
+        *[F.col(name).cast("int").alias(name) for name in strategies or ("desired",)],
         (F.col("cooldown_s").cast("bigint") * F.lit(1_000_000)).alias("cooldown_us"),
         *extra,
         *[F.col(name).alias(f"carry_{name}") for name in carry],
     )
-    schema = T.StructType([*REPLAY_SCHEMA.fields, *[prepared.schema[f"carry_{name}"] for name in carry]])
-    out = prepared.groupBy("key").applyInPandas(lambda pdf: replay_rows(pdf, start, carry), schema)
+    counts = [T.StructField(name, T.IntegerType()) for name in strategies] or REPLAY_SCHEMA.fields[3:]
+    schema = T.StructType([*REPLAY_SCHEMA.fields[:3], *counts, *[prepared.schema[f"carry_{name}"] for name in carry]])
+    out = prepared.groupBy("key").applyInPandas(lambda pdf: replay_rows(pdf, start, carry, strategies), schema)
     return out.select(
         "tick_id",
         F.col("key").alias(key),
         F.timestamp_micros("tick_us").alias(time_col),
-        "desired",
-        "replicas",
-        "action",
+        *[field.name for field in counts],
         *[F.col(f"carry_{name}").alias(name) for name in carry],
     )
 

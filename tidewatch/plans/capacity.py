@@ -68,24 +68,28 @@ def scaling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ticks, policy = _inputs(spark, tables_dir)
     along = Window.partitionBy("deployment").orderBy("tick_at", "tick_id")
-    series = cap.unique_ticks(ticks).withColumn("pos", F.row_number().over(along) - 1).withColumn(
-        "previous", F.lag("window_rps").over(along))
     next_at = F.lead("tick_at").over(along)
-    rows = (with_baseline(series, ["deployment"], "window_rps").select(
-        "*", F.lead("window_rps").over(along).alias("load"),
+    series = cap.unique_ticks(ticks).select(
+        "*", (F.row_number().over(along) - 1).alias("pos"), F.lag("window_rps").over(along).alias("previous"),
+        F.lead("window_rps").over(along).alias("load"),
         ((F.unix_micros(next_at) - F.unix_micros("tick_at")) / F.lit(1e6)).alias("seconds"))
-        .where("pos > 0").withColumnRenamed("window_rps", "demand").join(policy, "service"))
+    rows = (with_baseline(series, ["deployment"], "window_rps")
+            .where("pos > 0").withColumnRenamed("window_rps", "demand").join(policy, "service"))
     rows = cap.with_desired(rows, forecast="previous").withColumn("naive", F.col("desired"))
     rows = cap.with_desired(rows, forecast="baseline").withColumn("by_baseline", F.col("desired"))
     strategies = {"naive": F.col("naive"), "baseline": F.col("by_baseline"), "static": F.col("max_replicas"),
                   "reactive": F.greatest("min_replicas", F.least("reactive", "max_replicas"))}
-    runs = rows.select("tick_id", "tick_at", "deployment", "cooldown_s", "capacity_rps", "load", "seconds", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("strategy"), want.cast("int").alias("desired")) for name, want in strategies.items()])))
-    replay = cap.replay_cooldown(runs.withColumn("run", F.concat_ws(":", "strategy", "deployment")), "run", "tick_at",
-                                 carry=("deployment", "strategy", "capacity_rps", "load", "seconds")).where("load is not null")
-    before = F.lag("replicas").over(Window.partitionBy("deployment", "strategy").orderBy("tick_at", "tick_id"))
+    wanted = rows.select("tick_id", "tick_at", "deployment", "cooldown_s", "capacity_rps", "load", "seconds",
+                         *[want.alias(name) for name, want in strategies.items()])
+    replay = cap.replay_cooldown(wanted, "deployment", "tick_at", carry=("capacity_rps", "load", "seconds"),
+                                 strategies=tuple(strategies)).where("load is not null")
+    # A tick stays one row until its strategies are summed up: only then does it become four.
+    changed = replay.withColumns({f"{name}_changed": F.col(name) != F.lag(name).over(along) for name in strategies})
+    judged = changed.select("deployment", "capacity_rps", "load", "seconds", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("strategy"), F.col(name).alias("replicas"), F.col(f"{name}_changed").alias("changed"))
+        for name in strategies])))
     missing = F.col("load") - F.col("replicas") * F.col("capacity_rps")
-    return replay.withColumn("changed", F.col("replicas") != before).groupBy("deployment", "strategy").agg(
+    return judged.groupBy("deployment", "strategy").agg(
         F.count(F.lit(1)).alias("ticks"), (F.sum(F.col("replicas") * F.col("seconds")) / 3600).alias("replica_hours"),
         F.count_if(missing > 0).alias("short_ticks"), F.sum(F.greatest(missing, F.lit(0.0)) * F.col("seconds")).alias("unserved"),
         F.count_if("changed").alias("changes"))
