@@ -24,6 +24,31 @@ def test_visits_split_only_after_longer_pauses(spark, scratch):
     assert [(r.client, r.requests, r.errors, r.bytes) for r in got] == [("host.example", 3, 1, 10), ("host.example", 2, 0, 8)]
 
 
+def test_visits_of_odd_rows(spark, scratch):
+    # Requests made up for the test: no host, no time, no status or size, a repeated row and one from before 1970.
+    t0 = dt.datetime(2024, 3, 1, 0, 20, 0, 250, tzinfo=UTC)
+    late = t0 + dt.timedelta(seconds=1800, microseconds=1)
+    rows = [("a", t0, "", None, None, "shop"), ("a", late, "", 500, 3, "shop"), ("a", late, "", 500, 3, "shop"), ("a", None, "", 404, 2, "shop"),
+            ("a", None, "", 200, 2, "shop"), (None, t0, "", 200, 1, "shop"), ("A", t0, "", 200, 1, None),
+            ("a", dt.datetime(1969, 12, 31, 23, 59, tzinfo=UTC), "", 200, 1, "shop")]
+    schema = read_table(spark, os.path.join(data_dir(), "sf0.001"), "access_log").schema
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "access_log.parquet"))
+    visits = demand.client_sessions(spark, scratch)
+    got = {(r.site, r.client, r.year): tuple(r)[3:] for r in visits.where("started_at is null or year(started_at) < 2024").select(
+        "site", "client", F.year("started_at").alias("year"), "requests", "errors", "bytes").collect()}
+    assert got == {("shop", "a", None): (2, 1, 4), ("shop", "a", 1969): (1, 0, 1)}
+    times = F.unix_micros("ended_at") - F.lit(int(t0.timestamp()) * 1_000_000)
+    got = visits.where("year(started_at) = 2024").select("site", "client", times, "requests", "errors", "bytes").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("shop", "a", 250, 1, 0, 0), ("shop", "a", 1_800_000_251, 2, 2, 6), ("shop", None, 250, 1, 0, 1), (None, "a", 250, 1, 0, 1)]))
+
+
+def test_visits_send_on_only_what_they_need(spark):
+    plan = demand.client_sessions(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    windows = [line for line in plan.toString().splitlines() if "Window [" in line]
+    assert len(windows) == 2 and not any("_bucket" in line or "_to" in line for line in windows)
+
+
 def test_weekly_forecast_beats_repeating_last_week(spark):
     tables = os.path.join(data_dir(), "sf0.01")
     rows = demand.weekly_load_forecast(spark, tables).toPandas()

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import bucket_index, bucket_start, seconds_between, utc_date
+from tidewatch.functions.columns import MICROS, bucket_index, bucket_start, seconds_between, utc_date
 from tidewatch.plans.access import access_log
 from tidewatch.sources.tables import read_table
 
@@ -25,14 +25,18 @@ def client_sessions(spark: SparkSession, tables_dir: str, pause_s: int = 1800) -
     """
     log = access_log(spark, tables_dir)
     client = F.translate("host", UPPER, LOWER).alias("client")
+    first, last = F.min("timestamp"), F.max("timestamp")
+    # These rows are shuffled again by client: a length, never above the pause, packs better than an end.
     parts = log.groupBy("site", client, bucket_index("timestamp", pause_s).alias("_bucket")).agg(
-        F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"), F.count(F.lit(1)).alias("_requests"),
-        F.count_if(F.col("status") >= 400).alias("_errors"), F.sum(F.greatest("bytes", F.lit(0))).alias("_bytes"))
-    order = Window.partitionBy("site", "client").orderBy("_bucket")
-    starts = F.coalesce(seconds_between("_from", F.lag("_to").over(order)) > pause_s, F.lit(True))
+        first.alias("_from"), (F.unix_micros(last) - F.unix_micros(first)).alias("_length"), F.count(F.lit(1)).alias("_requests"),
+        F.count_if(F.col("status") >= 400).alias("_errors"), F.sum(F.greatest("bytes", F.lit(0))).alias("_bytes")).drop("_bucket")
+    order = Window.partitionBy("site", "client").orderBy("_from")
+    since_last = F.unix_micros("_from") - F.unix_micros(F.lag("_from").over(order)) - F.lag("_length").over(order)
+    starts = F.coalesce(since_last > pause_s * MICROS, F.lit(True))
     visits = parts.withColumn("_starts", starts.cast("int")).withColumn("_visit", F.sum("_starts").over(order))
+    ended = F.max(F.timestamp_micros(F.unix_micros("_from") + F.col("_length")))
     return visits.groupBy("site", "client", "_visit").agg(
-        F.min("_from").alias("started_at"), F.max("_to").alias("ended_at"), F.sum("_requests").alias("requests"),
+        F.min("_from").alias("started_at"), ended.alias("ended_at"), F.sum("_requests").alias("requests"),
         F.sum("_errors").alias("errors"), F.sum("_bytes").cast("bigint").alias("bytes")).drop("_visit")
 
 
